@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow import preset
@@ -32,20 +32,25 @@ class ClickModel:
     n_train_positive: int = 0
     objective_history: list[float] = field(default_factory=list)
 
-    def index(self, cleaned: DataFrame, keep_source: bool = True) -> DataFrame:
-        """Add the ``<feature>Indexed`` columns with the saved vocabularies."""
-        return apply_vocabulary(cleaned, self.vocabulary, self.sizes, keep_source=keep_source)
+    def index(self, cleaned: DataFrame, keep_source: bool = True, suffix: str = "Indexed") -> DataFrame:
+        """Add the ``<feature><suffix>`` columns with the saved vocabularies."""
+        return apply_vocabulary(cleaned, self.vocabulary, self.sizes, keep_source=keep_source,
+                                suffix=suffix)
+
+    def probability(self, suffix: str = "Indexed") -> Column:
+        """Click probability of an indexed row, as a native expression."""
+        inputs = [f"{f}{suffix}" for f in preset.CATEGORICAL_FEATURES] + [preset.NUMERIC_FEATURE]
+        return probability(margin(self.intercept, self.coefficients, inputs))
 
     def score_indexed(self, indexed: DataFrame, p: str = "probability",
-                      prediction: str = "prediction") -> DataFrame:
+                      prediction: str = "prediction", suffix: str = "Indexed") -> DataFrame:
         """Add click probability and the predicted class (1.0 when p > 0.5)."""
-        prob = probability(margin(self.intercept, self.coefficients))
-        return indexed.withColumn(p, prob).withColumn(
+        return indexed.withColumn(p, self.probability(suffix)).withColumn(
             prediction, F.when(F.col(p) > preset.DECISION_THRESHOLD, 1.0).otherwise(0.0))
 
-    def score(self, cleaned: DataFrame, keep_source: bool = True) -> DataFrame:
+    def score(self, cleaned: DataFrame, keep_source: bool = True, suffix: str = "Indexed") -> DataFrame:
         """Index and score cleaned rows; each row's score depends on that row only."""
-        return self.score_indexed(self.index(cleaned, keep_source))
+        return self.score_indexed(self.index(cleaned, keep_source, suffix), suffix=suffix)
 
 
 def fit_classifier(train: DataFrame, label: str = preset.LABEL, weight: str = "weight",

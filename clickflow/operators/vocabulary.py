@@ -65,8 +65,8 @@ def apply_vocabulary(df: DataFrame, vocabulary: DataFrame, sizes: dict[str, int]
                      features: list[str] = preset.CATEGORICAL_FEATURES,
                      keep_source: bool = False,
                      broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                     hot_values: int = HOT_VALUES) -> DataFrame:
-    """Add ``<feature>Indexed`` (double) for each feature; null or unseen -> K.
+                     hot_values: int = HOT_VALUES, suffix: str = "Indexed") -> DataFrame:
+    """Add ``<feature><suffix>`` (double) for each feature; null or unseen -> K.
 
     Matching is exact on the value as text. Features with at most
     ``broadcast_limit`` values join by broadcast. Larger ones broadcast their
@@ -98,7 +98,7 @@ def apply_vocabulary(df: DataFrame, vocabulary: DataFrame, sizes: dict[str, int]
             out = out.join(cold, probe, "left")
             idx = F.coalesce(F.col(hot_idx), F.col(cold_idx), F.lit(k))
             drop = [key, hot_idx, probe, cold_idx]
-        out = out.withColumn(f"{f}Indexed", idx.cast("double")).drop(*drop)
+        out = out.withColumn(f"{f}{suffix}", idx.cast("double")).drop(*drop)
         if not keep_source:
             out = out.drop(f)
     return out

@@ -1,0 +1,32 @@
+"""Tables written one folder per micro-batch, for exactly-once stream outputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class BatchTable:
+    """A table stored as ``<path>/batch_id=<n>`` folders.
+
+    ``write`` replaces a batch's folder, so re-running a batch after a failure
+    leaves no duplicate; ``read`` can stop before a batch to ignore its own
+    earlier partial output.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        # An empty first folder, so the table is readable before any batch.
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{self.path}/batch_id=-1")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        cols = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
+        df.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self, before: int | None = None, only: int | None = None) -> DataFrame:
+        df = self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(self.path)
+        if before is not None:
+            df = df.where(F.col("batch_id") < before)
+        if only is not None:
+            df = df.where(F.col("batch_id") == only)
+        return df.drop("batch_id")
