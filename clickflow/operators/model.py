@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,11 +62,19 @@ def fit_classifier(train: DataFrame, label: str = preset.LABEL, weight: str = "w
     Minimizes sum(w * logloss) / sum(w) (+ reg_param / 2 * |beta_std|^2) with
     an intercept, standardized features, at most ``max_iter`` iterations.
     """
-    assembled = assemble_features(train.select(*FEATURE_INPUTS, label, weight))
-    lr = LogisticRegression(featuresCol="features", labelCol=label, weightCol=weight,
-                            maxIter=max_iter, tol=tol, regParam=reg_param, elasticNetParam=0.0,
-                            fitIntercept=True, standardization=True, family="binomial")
-    return lr.fit(assembled)
+    # The solver passes over the rows once per iteration: keep the assembled
+    # vectors in memory (spilling to local disk) instead of re-running the
+    # lookups for each pass.
+    assembled = assemble_features(train.select(*FEATURE_INPUTS, label, weight)).select(
+        "features", label, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        assembled.count()
+        lr = LogisticRegression(featuresCol="features", labelCol=label, weightCol=weight,
+                                maxIter=max_iter, tol=tol, regParam=reg_param, elasticNetParam=0.0,
+                                fitIntercept=True, standardization=True, family="binomial")
+        return lr.fit(assembled)
+    finally:
+        assembled.unpersist()
 
 
 def objective_history(classifier: LogisticRegressionModel) -> list[float]:

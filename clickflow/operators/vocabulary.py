@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from clickflow import preset
 from clickflow.operators.ranking import position_in_group
-from clickflow.session import BROADCAST_ROW_LIMIT
+from clickflow.session import BROADCAST_ROW_LIMIT, materialize
 
 VOCABULARY_SCHEMA = "feature string, value string, n bigint, idx bigint"
 # Values of a large feature broadcast as hot keys; the rest are shuffle-joined.
@@ -43,8 +43,9 @@ def rank_values(counts: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(df: DataFrame, features: list[str] = preset.CATEGORICAL_FEATURES) -> DataFrame:
-    """Vocabulary of each feature: ``(feature, value, n, idx)``."""
-    return rank_values(value_counts(df, features))
+    """Vocabulary of each feature: ``(feature, value, n, idx)``, stored in the
+    checkpoint folder so that every later lookup reads a plain table."""
+    return materialize(rank_values(value_counts(df, features)))
 
 
 def vocabulary_sizes(vocabulary: DataFrame, features: list[str] = preset.CATEGORICAL_FEATURES) -> DataFrame:
