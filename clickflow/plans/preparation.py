@@ -149,9 +149,9 @@ def class_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLASS_BALANCE_SQL = """
-SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count_if(label IS NULL) AS BIGINT) AS n_null_label,
-  CAST(count_if(NOT label) AS BIGINT) AS n_negative, CAST(count_if(label) AS BIGINT) AS n_positive,
-  CASE WHEN count(label) = 0 THEN NULL ELSE CAST(count_if(label) AS DOUBLE) / count(label) END AS ratio
+SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE label IS NULL) AS BIGINT) AS n_null_label,
+  CAST(count(*) FILTER (WHERE NOT label) AS BIGINT) AS n_negative, CAST(count(*) FILTER (WHERE label) AS BIGINT) AS n_positive,
+  CASE WHEN count(label) = 0 THEN NULL ELSE CAST(count(*) FILTER (WHERE label) AS DOUBLE) / count(label) END AS ratio
 FROM impressions"""
 
 
@@ -162,7 +162,7 @@ def add_class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ADD_CLASS_WEIGHTS_SQL = """
-WITH r AS (SELECT CAST(count_if(label) AS DOUBLE) / count(label) AS ratio FROM impressions)
+WITH r AS (SELECT CAST(count(*) FILTER (WHERE label) AS DOUBLE) / count(label) AS ratio FROM impressions)
 SELECT impid, CAST(label AS DOUBLE) AS label,
   CASE WHEN label THEN 1.0 - r.ratio ELSE r.ratio END AS weight
 FROM impressions, r WHERE label IS NOT NULL"""
@@ -196,9 +196,9 @@ SPLIT_SUMMARY_SQL = f"""
 WITH s AS (SELECT CASE WHEN {SPLIT_HASH_SQL} < 8000 THEN 'train' ELSE 'test' END AS side, label
            FROM impressions WHERE impid IS NOT NULL),
      sides AS (SELECT * FROM (VALUES ('train'), ('test')) v(side))
-SELECT sides.side, CAST(count(s.side) AS BIGINT) AS rows, CAST(count_if(s.label) AS BIGINT) AS positives,
-  CAST(count_if(NOT s.label) AS BIGINT) AS negatives,
-  CAST(count_if(s.side IS NOT NULL AND s.label IS NULL) AS BIGINT) AS null_labels
+SELECT sides.side, CAST(count(s.side) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE s.label) AS BIGINT) AS positives,
+  CAST(count(*) FILTER (WHERE NOT s.label) AS BIGINT) AS negatives,
+  CAST(count(*) FILTER (WHERE s.side IS NOT NULL AND s.label IS NULL) AS BIGINT) AS null_labels
 FROM sides LEFT JOIN s ON s.side = sides.side GROUP BY sides.side"""
 
 

@@ -105,10 +105,10 @@ def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LABEL_CONFLICTS_SQL = """
-SELECT impid, CAST(count(*) AS BIGINT) AS rows, CAST(count_if(label) AS BIGINT) AS clicks,
-  CAST(count_if(NOT label) AS BIGINT) AS non_clicks
+SELECT impid, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE label) AS BIGINT) AS clicks,
+  CAST(count(*) FILTER (WHERE NOT label) AS BIGINT) AS non_clicks
 FROM impressions WHERE impid IS NOT NULL GROUP BY impid
-HAVING count_if(label) > 0 AND count_if(NOT label) > 0"""
+HAVING count(*) FILTER (WHERE label) > 0 AND count(*) FILTER (WHERE NOT label) > 0"""
 
 
 def os_raw_value_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,9 +35,9 @@ INTERESTS_SQL = ("array_to_string(list_filter(string_split(regexp_replace(coales
 PUBLISHER_SQL = "CASE WHEN publisher IS NULL OR publisher = 'null' THEN 'N/A' ELSE publisher END"
 TYPE_SQL = "CASE WHEN type IS NULL OR type = 'null' THEN 'N/A' ELSE type END"
 CLICKS_SQL = """CAST(count(*) AS BIGINT) AS impressions,
-  CAST(count_if(label) AS BIGINT) AS clicks,
+  CAST(count(*) FILTER (WHERE label) AS BIGINT) AS clicks,
   CAST(count(label) AS BIGINT) AS labelled,
-  CASE WHEN count(label) = 0 THEN NULL ELSE CAST(count_if(label) AS DOUBLE) / count(label) END AS ctr"""
+  CASE WHEN count(label) = 0 THEN NULL ELSE CAST(count(*) FILTER (WHERE label) AS DOUBLE) / count(label) END AS ctr"""
 
 
 def click_rate_by_os_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,8 +143,8 @@ def bidfloor_stats_by_exchange(spark: SparkSession, folder: str) -> DataFrame:
 
 BIDFLOOR_STATS_BY_EXCHANGE_SQL = """
 SELECT exchange, CAST(count(*) AS BIGINT) AS rows,
-  CAST(count_if(bidfloor IS NOT NULL AND NOT isnan(bidfloor)) AS BIGINT) AS priced,
-  CAST(count_if(bidfloor IS NOT NULL AND NOT isnan(bidfloor) AND bidfloor = 0) AS BIGINT) AS zero,
+  CAST(count(*) FILTER (WHERE bidfloor IS NOT NULL AND NOT isnan(bidfloor)) AS BIGINT) AS priced,
+  CAST(count(*) FILTER (WHERE bidfloor IS NOT NULL AND NOT isnan(bidfloor) AND bidfloor = 0) AS BIGINT) AS zero,
   min(bidfloor) FILTER (WHERE NOT isnan(bidfloor)) AS min_floor,
   max(bidfloor) FILTER (WHERE NOT isnan(bidfloor)) AS max_floor,
   avg(bidfloor) FILTER (WHERE NOT isnan(bidfloor)) AS mean_floor
@@ -183,7 +183,7 @@ def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 USER_ACTIVITY_PROFILE_SQL = """
-SELECT "user", CAST(count(*) AS BIGINT) AS impressions, CAST(count_if(label) AS BIGINT) AS clicks,
+SELECT "user", CAST(count(*) AS BIGINT) AS impressions, CAST(count(*) FILTER (WHERE label) AS BIGINT) AS clicks,
   min("timestamp") AS first_ts, max("timestamp") AS last_ts,
   CAST(count(DISTINCT publisher) AS BIGINT) AS publishers
 FROM impressions WHERE "user" IS NOT NULL GROUP BY ALL"""
