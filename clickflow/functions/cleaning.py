@@ -85,9 +85,18 @@ def filter_interest_tags(c: Column | str, whole_suffix: bool = False) -> Column:
     commas. Order, duplicates and inner spaces survive; empty tokens vanish.
     """
     stripped = strip_subcategories(fill_text(c), whole_suffix)
-    tokens = F.split(stripped, preset.INTEREST_SEPARATOR)
-    kept = F.filter(tokens, lambda t: t.contains(preset.INTEREST_MARKER))
-    return F.array_join(kept, preset.INTEREST_SEPARATOR)
+    # Each match is one whole comma-free token holding the marker; unlike a
+    # split-and-filter lambda this stays inside whole-stage code generation.
+    sep = preset.INTEREST_SEPARATOR
+    kept = F.regexp_extract_all(stripped, F.lit(f"[^{sep}]*\\Q{preset.INTEREST_MARKER}\\E[^{sep}]*"), 0)
+    return F.array_join(kept, sep)
+
+
+def interest_tags(c: Column | str) -> Column:
+    """Distinct tags of a cleaned interest list, each trimmed of surrounding
+    white space; empty tokens give no tag."""
+    tokens = F.regexp_extract_all(_col(c), F.lit(r"[^,\s](?:[^,]*[^,\s])?"), 0)
+    return F.array_distinct(tokens)
 
 
 def encode_label(c: Column | str) -> Column:

@@ -84,8 +84,7 @@ def click_rate_by_interest_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Click rate of each content-category code of the cleaned interest lists;
     a row counts once per distinct tag it holds."""
     df = read_impressions(spark, folder)
-    tags = F.array_distinct(F.filter(F.transform(F.split(fn.filter_interest_tags("interests"), ","),
-                                                 lambda t: F.trim(t)), lambda t: t != ""))
+    tags = fn.interest_tags(fn.filter_interest_tags("interests"))
     exploded = df.select(F.explode(tags).alias("tag"), "label")
     return click_rates(exploded, [F.col("tag")])
 
