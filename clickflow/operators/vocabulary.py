@@ -9,7 +9,7 @@ shuffle-joining the long tail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,15 @@ def sizes_dict(sizes: DataFrame) -> dict[str, int]:
     return {r["feature"]: int(r["k"]) for r in sizes.collect()}
 
 
+KEY_SEPARATOR = "\u0001"
+
+
+def _tagged_key(feature: Column | str, value: Column) -> Column:
+    """Lookup key 'feature<SEP>value' (null when the value is null)."""
+    feature = F.lit(feature) if isinstance(feature, str) else feature
+    return F.concat(feature, F.lit(KEY_SEPARATOR), value)
+
+
 def apply_vocabulary(df: DataFrame, vocabulary: DataFrame, sizes: dict[str, int],
                      features: list[str] = preset.CATEGORICAL_FEATURES,
                      keep_source: bool = False,
@@ -69,39 +78,46 @@ def apply_vocabulary(df: DataFrame, vocabulary: DataFrame, sizes: dict[str, int]
                      hot_values: int = HOT_VALUES, suffix: str = "Indexed") -> DataFrame:
     """Add ``<feature><suffix>`` (double) for each feature; null or unseen -> K.
 
-    Matching is exact on the value as text. Features with at most
-    ``broadcast_limit`` values join by broadcast. Larger ones broadcast their
-    ``hot_values`` most frequent values (where skew lives) and shuffle-join the
-    rest; rows that cannot match a cold value (null, or already matched) get a
-    unique salted key so they spread evenly instead of piling on one task.
+    Matching is exact on the value as text. The features whose vocabularies
+    together hold at most ``broadcast_limit`` values share one broadcast table
+    keyed by feature and value, so the lookups cost one broadcast. A larger
+    feature broadcasts its ``hot_values`` most frequent values (where skew
+    lives) and shuffle-joins the rest; rows that cannot match a cold value
+    (null, or already matched) get a unique salted key so they spread evenly
+    instead of piling on one task.
     """
+    small, total = [], 0
+    for f in sorted(features, key=lambda f: sizes.get(f, 0)):
+        if total + sizes.get(f, 0) <= broadcast_limit:
+            small.append(f)
+            total += sizes.get(f, 0)
     out = df
-    for f in features:
+    if small:
+        shared = F.broadcast(vocabulary.where(F.col("feature").isin(small)).select(
+            _tagged_key(F.col("feature"), F.col("value")).alias("__vk"), F.col("idx").alias("__vi")))
+        for f in [f for f in features if f in small]:
+            out = out.withColumn("__vk", _tagged_key(f, F.col(f).cast("string")))
+            out = out.join(shared, "__vk", "left").withColumn(
+                f"{f}{suffix}", F.coalesce(F.col("__vi"), F.lit(sizes.get(f, 0))).cast("double")).drop(
+                "__vk", "__vi")
+    for f in [f for f in features if f not in small]:
         k = sizes.get(f, 0)
-        key, hot_idx, cold_idx = f"__{f}_key", f"__{f}_hot", f"__{f}_cold"
+        key, hot_idx, cold_idx, probe = f"__{f}_key", f"__{f}_hot", f"__{f}_cold", f"__{f}_probe"
         entries = vocabulary.where(F.col("feature") == f)
         out = out.withColumn(key, F.col(f).cast("string"))
-        if k <= broadcast_limit:
-            lookup = entries.select(F.col("value").alias(key), F.col("idx").alias(hot_idx))
-            out = out.join(F.broadcast(lookup), key, "left")
-            idx = F.coalesce(F.col(hot_idx), F.lit(k))
-            drop = [key, hot_idx]
-        else:
-            hot = entries.where(F.col("idx") < hot_values).select(
-                F.col("value").alias(key), F.col("idx").alias(hot_idx))
-            out = out.join(F.broadcast(hot), key, "left")
-            probe = f"__{f}_probe"
-            needs_lookup = F.col(hot_idx).isNull() & F.col(key).isNotNull()
-            salt = F.concat(F.lit("s"), F.rand().cast("string"), F.spark_partition_id().cast("string"))
-            out = out.withColumn(probe, F.when(needs_lookup, F.concat(F.lit("v"), F.col(key))).otherwise(salt))
-            cold = entries.where(F.col("idx") >= hot_values).select(
-                F.concat(F.lit("v"), F.col("value")).alias(probe), F.col("idx").alias(cold_idx))
-            out = out.join(cold, probe, "left")
-            idx = F.coalesce(F.col(hot_idx), F.col(cold_idx), F.lit(k))
-            drop = [key, hot_idx, probe, cold_idx]
-        out = out.withColumn(f"{f}{suffix}", idx.cast("double")).drop(*drop)
-        if not keep_source:
-            out = out.drop(f)
+        hot = entries.where(F.col("idx") < hot_values).select(
+            F.col("value").alias(key), F.col("idx").alias(hot_idx))
+        out = out.join(F.broadcast(hot), key, "left")
+        needs_lookup = F.col(hot_idx).isNull() & F.col(key).isNotNull()
+        salt = F.concat(F.lit("s"), F.rand().cast("string"), F.spark_partition_id().cast("string"))
+        out = out.withColumn(probe, F.when(needs_lookup, F.concat(F.lit("v"), F.col(key))).otherwise(salt))
+        cold = entries.where(F.col("idx") >= hot_values).select(
+            F.concat(F.lit("v"), F.col("value")).alias(probe), F.col("idx").alias(cold_idx))
+        out = out.join(cold, probe, "left")
+        idx = F.coalesce(F.col(hot_idx), F.col(cold_idx), F.lit(k))
+        out = out.withColumn(f"{f}{suffix}", idx.cast("double")).drop(key, hot_idx, probe, cold_idx)
+    if not keep_source:
+        out = out.drop(*features)
     return out
 
 
