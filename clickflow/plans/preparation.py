@@ -257,6 +257,8 @@ def clean_and_store_impressions(spark: SparkSession, folder: str, out: str | Non
     out = out or work_path(spark, "cleaned-impressions")
     cleaned = clean_rows(read_impressions(spark, folder), labelled=True).select(
         *cleaned_columns(True), utc_date("timestamp").alias("event_date"))
-    cleaned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("event_date").parquet(out)
+    # Rebalance on the day: each day's rows go to few writers (few files per
+    # folder) while adaptive execution splits an oversized day across tasks.
+    cleaned.hint("rebalance", "event_date").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out)
     return spark.read.parquet(out).select(*cleaned_columns(True), F.col("event_date").cast("date"))

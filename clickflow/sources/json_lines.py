@@ -61,21 +61,39 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     field present with the wrong JSON type). Unknown keys are ignored; a
     missing key or JSON null gives null.
     """
+    known = [n.lower() for n in FIELD_KINDS]
     m = F.from_json(F.col(line), "map<string,variant>")
-    parsed = lines.withColumn("__m", m)
+    parsed = lines.withColumn("__m", F.map_filter(
+        m, lambda k, v: F.array_contains(F.array(*[F.lit(n) for n in known]), F.lower(k))))
+    # Keys lower-cased once; a line whose known keys collide after lower-casing
+    # (bidfloor and bidFloor both present) takes the first one, found by a scan.
+    lowered_keys = F.transform(F.map_keys(F.col("__m")), lambda k: F.lower(k))
+    collide = F.size(F.array_distinct(lowered_keys)) < F.size(lowered_keys)
+    parsed = parsed.withColumns({
+        "__collide": collide,
+        "__lm": F.when(~collide, F.transform_keys(F.col("__m"), lambda k, v: F.lower(k))),
+    })
+    # One column per field, so each lookup and type check runs once a line.
+    parsed = parsed.withColumns({
+        f"__v_{name}": F.when(F.col("__collide"), _field(F.col("__m"), name)).otherwise(
+            F.col("__lm").getItem(name.lower()))
+        for name in FIELD_KINDS})
+    parsed = parsed.withColumns({
+        f"__t_{name}": F.when(~F.is_variant_null(F.col(f"__v_{name}")), F.schema_of_variant(F.col(f"__v_{name}")))
+        for name in FIELD_KINDS})
     values, oks = {}, []
     for name, kind in FIELD_KINDS.items():
-        v = _field(F.col("__m"), name)
-        present = v.isNotNull() & ~F.is_variant_null(v)
-        oks.append(~present | _type_ok(kind, F.schema_of_variant(v)))
-        values[name] = F.when(present, F.try_variant_get(v, "$", SPARK_TYPES[kind]))
+        t = F.col(f"__t_{name}")
+        oks.append(t.isNull() | _type_ok(kind, t))
+        values[name] = F.when(t.isNotNull(), F.try_variant_get(F.col(f"__v_{name}"), "$", SPARK_TYPES[kind]))
     all_ok = oks[0]
     for ok in oks[1:]:
         all_ok = all_ok & ok
     reason = (F.when(F.col(line).isNull() | F.col(line).rlike(r"^\s*$"), F.lit("empty"))
               .when(F.col("__m").isNull(), F.lit("not_json"))
               .when(~all_ok, F.lit("bad_type")))
-    return parsed.withColumns({**values, "reason": reason}).drop("__m")
+    scratch = ["__m", "__lm", "__collide"] + [f"__{x}_{n}" for n in FIELD_KINDS for x in "vt"]
+    return parsed.withColumns({**values, "reason": reason}).drop(*scratch)
 
 
 def feed_of(file: Column | str) -> Column:
