@@ -262,3 +262,69 @@ def clean_and_store_impressions(spark: SparkSession, folder: str, out: str | Non
     cleaned.hint("rebalance", "event_date").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out)
     return spark.read.parquet(out).select(*cleaned_columns(True), F.col("event_date").cast("date"))
+
+
+# SQL statements over the raw tables for the vocabulary jobs. The vocabulary
+# is built as common table expressions over a cleaned source.
+_FEATURE_LIST_SQL = ", ".join(f"('{f}')" for f in preset.CATEGORICAL_FEATURES)
+
+
+def vocabulary_ctes(source: str, prefix: str = "") -> str:
+    """CTEs `<prefix>voc(feature, value, n, idx)` and `<prefix>ks(feature, k)`
+    over a cleaned CTE named ``source``."""
+    values = "\n    UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CAST(\"{f}\" AS VARCHAR) AS value FROM {source}"
+        for f in preset.CATEGORICAL_FEATURES)
+    return f"""{prefix}vals AS ({values}),
+  {prefix}cnt AS (SELECT feature, value, CAST(count(*) AS BIGINT) AS n FROM {prefix}vals
+                  WHERE value IS NOT NULL GROUP BY ALL),
+  {prefix}voc AS (SELECT feature, value, n,
+                  CAST(row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) - 1 AS BIGINT) AS idx
+                  FROM {prefix}cnt),
+  {prefix}ks AS (SELECT f.feature, CAST(count({prefix}voc.value) AS BIGINT) AS k
+                 FROM (VALUES {_FEATURE_LIST_SQL}) f(feature) LEFT JOIN {prefix}voc USING (feature)
+                 GROUP BY f.feature)"""
+
+
+TRAINING_ROWS_CTE = f"""cl AS (SELECT {CLEANED_SQL_COLUMNS}, CAST(label AS DOUBLE) AS label FROM impressions),
+  tr AS (SELECT * FROM cl WHERE label IS NOT NULL AND impid IS NOT NULL AND {SPLIT_HASH_SQL} < 8000)"""
+REQUESTS_CTE = f"rq AS (SELECT {CLEANED_SQL_COLUMNS} FROM bid_requests)"
+
+_INDEX_JOINS_SQL = "\n".join(
+    f"LEFT JOIN voc AS v_{f} ON v_{f}.feature = '{f}' AND v_{f}.value = CAST(rq.\"{f}\" AS VARCHAR)"
+    for f in preset.CATEGORICAL_FEATURES)
+_INDEX_COLUMNS_SQL = ",\n  ".join(
+    f"CAST(coalesce(v_{f}.idx, (SELECT k FROM ks WHERE feature = '{f}')) AS DOUBLE) AS {f}Indexed"
+    for f in preset.CATEGORICAL_FEATURES)
+APPLY_VOCABULARY_SQL = f"""
+WITH {TRAINING_ROWS_CTE},
+  {vocabulary_ctes("tr")},
+  {REQUESTS_CTE}
+SELECT rq.impid,
+  {_INDEX_COLUMNS_SQL}
+FROM rq
+{_INDEX_JOINS_SQL}"""
+
+VOCABULARY_SIZES_SQL = f"""
+WITH cl AS (SELECT {CLEANED_SQL_COLUMNS}, CAST(label AS DOUBLE) AS label FROM impressions),
+  {vocabulary_ctes("cl")},
+  nulls AS ({" UNION ALL ".join(
+      f"SELECT '{f}' AS feature, CAST(count(*) FILTER (WHERE \"{f}\" IS NULL) AS BIGINT) AS n_null FROM cl"
+      for f in preset.CATEGORICAL_FEATURES)})
+SELECT ks.feature, ks.k, nulls.n_null, top.value AS top_value, CAST(coalesce(top.n, 0) AS BIGINT) AS top_n
+FROM ks JOIN nulls USING (feature) LEFT JOIN (SELECT * FROM voc WHERE idx = 0) top USING (feature)"""
+
+INCREMENTAL_VOCABULARY_UPDATE_SQL = f"""
+WITH cl AS (SELECT {CLEANED_SQL_COLUMNS}, CAST(label AS DOUBLE) AS label FROM impressions),
+  {vocabulary_ctes("cl")},
+  {REQUESTS_CTE},
+  {vocabulary_ctes("rq", "b_")},
+  known AS (SELECT voc.feature, voc.value, CAST(voc.n + coalesce(b_cnt.n, 0) AS BIGINT) AS n, voc.idx
+            FROM voc LEFT JOIN b_cnt USING (feature, value)),
+  fresh AS (SELECT b_cnt.feature, b_cnt.value, b_cnt.n FROM b_cnt
+            LEFT JOIN voc USING (feature, value) WHERE voc.idx IS NULL)
+SELECT * FROM known
+UNION ALL
+SELECT fresh.feature, fresh.value, fresh.n,
+  CAST(ks.k + row_number() OVER (PARTITION BY fresh.feature ORDER BY fresh.n DESC, fresh.value) - 1 AS BIGINT)
+FROM fresh JOIN ks USING (feature)"""

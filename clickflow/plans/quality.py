@@ -11,6 +11,7 @@ from clickflow import preset
 from clickflow.functions import cleaning as fn
 from clickflow.operators.cleaning import clean_impressions
 from clickflow.operators.vocabulary import value_counts
+from clickflow.plans.preparation import CLEANED_SQL_COLUMNS, REQUESTS_CTE, TRAINING_ROWS_CTE, vocabulary_ctes
 from clickflow.plans.reports import OS_FAMILY_SQL
 from clickflow.plans.training import trained
 from clickflow.sources.tables import read_impressions, read_requests
@@ -181,3 +182,66 @@ def category_share_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+
+
+def _profile_sql(table: str, schema: T.StructType) -> str:
+    parts = []
+    for field in schema.fields:
+        c = f'"{field.name}"'
+        text = isinstance(field.dataType, T.StringType)
+        flt = isinstance(field.dataType, T.DoubleType)
+        lst = isinstance(field.dataType, T.ArrayType)
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls, "
+            f"CAST({f'count(*) FILTER (WHERE {c} = {chr(39)}null{chr(39)})' if text else '0'} AS BIGINT) AS null_text, "
+            f"CAST({f'count(*) FILTER (WHERE {c} = {chr(39)}{chr(39)})' if text else '0'} AS BIGINT) AS empty, "
+            f"CAST({f'count(*) FILTER (WHERE isnan({c}))' if flt else '0'} AS BIGINT) AS nan, "
+            f"CAST({f'count(*) FILTER (WHERE len({c}) = 0)' if lst else '0'} AS BIGINT) AS empty_list "
+            f"FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_NULL_PROFILE_SQL = (_profile_sql("impressions", preset.LABELLED_SCHEMA) + "\nUNION ALL "
+                           + _profile_sql("bid_requests", preset.IMPRESSION_SCHEMA))
+
+DUPLICATE_IMPRESSIONS_REPORT_SQL = """
+WITH w AS (SELECT *, count(*) AS copies FROM impressions GROUP BY ALL),
+  p AS (SELECT impid, sum(copies) AS rows, count(*) AS variants FROM w WHERE impid IS NOT NULL GROUP BY impid)
+SELECT CAST((SELECT sum(copies) FROM w) AS BIGINT) AS rows,
+  CAST((SELECT coalesce(sum(copies), 0) FROM w WHERE impid IS NULL) AS BIGINT) AS null_impid,
+  CAST((SELECT count(*) FROM p) AS BIGINT) AS distinct_impid,
+  CAST((SELECT count(*) FROM p WHERE rows > 1) AS BIGINT) AS repeated_impid,
+  CAST((SELECT sum(copies) FROM w) - (SELECT count(*) FROM w) AS BIGINT) AS extra_copies,
+  CAST((SELECT count(*) FROM p WHERE variants > 1) AS BIGINT) AS conflicting_impid"""
+
+
+def _drift_sql() -> str:
+    return f"""
+WITH cl AS (SELECT {CLEANED_SQL_COLUMNS} FROM impressions),
+  {vocabulary_ctes("cl", "t_")},
+  rq AS (SELECT {CLEANED_SQL_COLUMNS} FROM bid_requests),
+  {vocabulary_ctes("rq", "s_")}
+SELECT feature, value, CAST(coalesce(t_cnt.n, 0) AS BIGINT) AS train_n, CAST(coalesce(s_cnt.n, 0) AS BIGINT) AS score_n,
+  coalesce(t_cnt.n, 0) / (SELECT count(*) FROM impressions) AS train_share,
+  coalesce(s_cnt.n, 0) / (SELECT count(*) FROM bid_requests) AS score_share
+FROM t_cnt FULL OUTER JOIN s_cnt USING (feature, value)"""
+
+
+def _unseen_sql() -> str:
+    per = "\n  UNION ALL ".join(
+        f"SELECT '{f}' AS feature, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count(*) FILTER (WHERE rq.\"{f}\" IS NULL) AS BIGINT) AS nulls, "
+        f"CAST(count(*) FILTER (WHERE rq.\"{f}\" IS NOT NULL AND v.value IS NULL) AS BIGINT) AS unseen "
+        f"FROM rq LEFT JOIN voc v ON v.feature = '{f}' AND v.value = CAST(rq.\"{f}\" AS VARCHAR)"
+        for f in preset.CATEGORICAL_FEATURES)
+    return f"""
+WITH {TRAINING_ROWS_CTE},
+  {vocabulary_ctes("tr")},
+  {REQUESTS_CTE},
+  per AS ({per})
+SELECT feature, rows, nulls, unseen, CASE WHEN rows = 0 THEN NULL ELSE unseen / rows END AS unseen_share FROM per"""
+
+
+CATEGORY_SHARE_DRIFT_SQL = _drift_sql()
+UNSEEN_VALUE_RATE_SQL = _unseen_sql()

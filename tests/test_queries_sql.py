@@ -7,8 +7,8 @@ import math
 import duckdb
 import pytest
 
+from clickflow.plans import prediction, quality, reports
 from clickflow.plans import preparation as prep
-from clickflow.plans import quality, reports
 
 CASES = [
     (reports.click_rate_by_os_channel, reports.CLICK_RATE_BY_OS_CHANNEL_SQL),
@@ -41,7 +41,14 @@ CASES = [
     (quality.label_conflicts, quality.LABEL_CONFLICTS_SQL),
     (quality.os_raw_value_audit, quality.OS_RAW_VALUE_AUDIT_SQL),
     (quality.interest_tag_audit, quality.INTEREST_TAG_AUDIT_SQL),
+    (quality.column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
+    (quality.duplicate_impressions_report, quality.DUPLICATE_IMPRESSIONS_REPORT_SQL),
+    (quality.category_share_drift, quality.CATEGORY_SHARE_DRIFT_SQL),
+    (quality.unseen_value_rate, quality.UNSEEN_VALUE_RATE_SQL),
+    (prep.vocabulary_sizes, prep.VOCABULARY_SIZES_SQL),
+    (prep.apply_vocabulary, prep.APPLY_VOCABULARY_SQL),
 ]
+CASES.append((prediction.incremental_vocabulary_update, prep.INCREMENTAL_VOCABULARY_UPDATE_SQL))
 
 
 def _norm(v):
