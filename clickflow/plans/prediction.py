@@ -28,6 +28,7 @@ from clickflow.operators.vocabulary import (
 from clickflow.plans.training import trained
 from clickflow.session import work_path
 from clickflow.sources.csv_export import read_predictions, write_predictions
+from clickflow.sources.json_lines import read_json_impressions
 from clickflow.sources.model_store import load_model
 from clickflow.sources.tables import read_impressions, read_requests
 
@@ -58,8 +59,10 @@ def predict_job(spark: SparkSession, input_path: str, model_path: str, output_pa
     """Batch predict mode: score the impressions at ``input_path`` with the model
     folder and write the export CSV folder (replacing its previous content).
     Returns the export rows as read back from ``output_path``."""
-    reader = spark.read.schema(preset.IMPRESSION_SCHEMA)
-    requests = reader.json(input_path) if input_format == "json" else reader.parquet(input_path)
+    if input_format == "json":
+        requests = read_json_impressions(spark, input_path)[0].drop(preset.LABEL)
+    else:
+        requests = spark.read.schema(preset.IMPRESSION_SCHEMA).parquet(input_path)
     model = load_model(spark, model_path)
     write_predictions(export_rows(score_requests(model, requests)), output_path, single_file)
     return read_predictions(spark, output_path)

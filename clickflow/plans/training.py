@@ -26,6 +26,7 @@ from clickflow.operators.split import is_train
 from clickflow.operators.vocabulary import fit_vocabulary, sizes_dict, vocabulary_sizes
 from clickflow.operators.weighting import class_weight, click_ratio
 from clickflow.session import work_path
+from clickflow.sources.json_lines import read_json_impressions
 from clickflow.sources.model_store import save_model
 from clickflow.sources.tables import read_impressions
 
@@ -139,8 +140,10 @@ def train_job(spark: SparkSession, input_path: str, model_path: str, parity: boo
     """Batch learn mode: read labelled impressions at ``input_path`` (Parquet,
     or JSON lines with the declared schema), fit, save the model folder
     (replacing the previous one) and return the holdout metrics table."""
-    reader = spark.read.schema(preset.LABELLED_SCHEMA)
-    impressions = reader.json(input_path) if input_format == "json" else reader.parquet(input_path)
+    if input_format == "json":
+        impressions = read_json_impressions(spark, input_path)[0]
+    else:
+        impressions = spark.read.schema(preset.LABELLED_SCHEMA).parquet(input_path)
     return metrics_table(train(impressions, model_path, parity=parity))
 
 

@@ -122,3 +122,18 @@ def first_deliveries(lines: DataFrame, small_files_limit: int | None = None) ->
     firsts = lines.groupBy("file").agg(F.min("arrived_at").alias("arrived_at"))
     firsts = small_side(firsts, small_files_limit or BROADCAST_ROW_LIMIT)
     return lines.join(firsts, ["file", "arrived_at"], "left_semi")
+
+
+def read_json_impressions(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read JSON-lines files at ``path`` as (accepted impressions, rejects).
+
+    Keys match without regard to case and every field is type-checked, so a
+    file spelling ``bidFloor`` reads its prices, and malformed lines are
+    returned as rejects instead of becoming rows of nulls.
+    """
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(None).cast("timestamp").alias("arrived_at"), F.col("value").alias("line"))
+    parsed = parse_lines(text)
+    accepted = parsed.where(F.col("reason").isNull()).select(*preset.RAW_COLUMNS, preset.LABEL)
+    return accepted, parsed.where(F.col("reason").isNotNull()).select("file", "line", "reason")

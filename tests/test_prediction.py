@@ -62,3 +62,26 @@ def test_training_on_odd_rows(spark, odd):
     result = training.trained(spark, odd)
     assert result.counts["n_excluded"] > 0
     assert len(result.model.coefficients) == 12
+
+
+def test_json_learn_and_predict_jobs(spark, tmp_path):
+    import json
+
+    from clickflow.plans.prediction import predict_job
+    from clickflow.plans.training import train_job
+    # Made-up labelled impressions, some spelling the price key bidFloor.
+    rows = []
+    for i in range(400):
+        obj = {"impid": f"i{i}", "appOrSite": "app" if i % 3 else "site", "os": "iOS" if i % 2 else "Android",
+               "size": [320, 50], "timestamp": 1790000000 + i, "label": i % 7 == 0, "user": f"u{i % 40}"}
+        obj["bidFloor" if i % 2 else "bidfloor"] = (i % 10) / 10
+        rows.append(json.dumps(obj))
+    rows.append('{"impid": "broken"')
+    src = tmp_path / "in.json"
+    src.write_text("\n".join(rows) + "\n")
+    metrics = {r.metric: r.value for r in train_job(spark, str(src), str(tmp_path / "model"),
+                                                     input_format="json").collect()}
+    assert metrics["n_train"] + metrics["n_test"] == 400
+    out = predict_job(spark, str(src), str(tmp_path / "model"), str(tmp_path / "out"), input_format="json")
+    assert out.count() == 400
+    assert out.where(F.col("bidFloor").isNull()).count() == 0
