@@ -121,6 +121,29 @@ def apply_vocabulary(df: DataFrame, vocabulary: DataFrame, sizes: dict[str, int]
     return out
 
 
+def lookup_cells(cells: DataFrame, vocabulary: DataFrame, hot_values: int = HOT_VALUES) -> DataFrame:
+    """Add ``idx`` to long-format cells ``(..., feature, value)`` (null when
+    the value is null or unseen).
+
+    Each feature's ``hot_values`` most frequent values (a table bounded by
+    features x hot_values) are matched by broadcast, so the hot keys of a
+    long table (a channel code, a shared device id) never meet in one task;
+    the remaining cells shuffle-join the long tail, and cells that cannot match
+    it get a unique salted key.
+    """
+    key = _tagged_key(F.col("feature"), F.col("value"))
+    hot = F.broadcast(vocabulary.where(F.col("idx") < hot_values).select(
+        key.alias("__ck"), F.col("idx").alias("__hot")))
+    out = cells.withColumn("__ck", key).join(hot, "__ck", "left")
+    needs_lookup = F.col("__hot").isNull() & F.col("__ck").isNotNull()
+    salt = F.concat(F.lit("s"), F.rand().cast("string"), F.spark_partition_id().cast("string"))
+    out = out.withColumn("__cp", F.when(needs_lookup, F.concat(F.lit("v"), F.col("__ck"))).otherwise(salt))
+    cold = vocabulary.where(F.col("idx") >= hot_values).select(
+        F.concat(F.lit("v"), key).alias("__cp"), F.col("idx").alias("__cold"))
+    out = out.join(cold, "__cp", "left")
+    return out.withColumn("idx", F.coalesce("__hot", "__cold")).drop("__ck", "__hot", "__cp", "__cold")
+
+
 def empty_vocabulary(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], VOCABULARY_SCHEMA)
 

@@ -20,6 +20,7 @@ from clickflow.operators.rows import add_row_id, keep_raw, raw
 from clickflow.operators.upsert import KeyedTable
 from clickflow.operators.vocabulary import (
     fit_vocabulary,
+    lookup_cells,
     sizes_dict,
     update_vocabulary,
     value_counts,
@@ -125,7 +126,7 @@ def batch_independence_check(spark: SparkSession, folder: str) -> DataFrame:
     feats = preset.CATEGORICAL_FEATURES
     entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in feats])
     cells = cleaned.select("row_id", F.inline(entries))
-    looked = cells.join(model.vocabulary.select("feature", "value", "idx"), ["feature", "value"], "left")
+    looked = lookup_cells(cells, model.vocabulary)
     sizes = spark.createDataFrame(sorted(model.sizes.items()), "feature string, k bigint")
     looked = looked.join(F.broadcast(sizes), "feature").withColumn(
         "x", F.coalesce("idx", "k").cast("double"))

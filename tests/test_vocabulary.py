@@ -12,6 +12,7 @@ from clickflow.operators.ranking import position_in_group
 from clickflow.operators.vocabulary import (
     apply_vocabulary,
     fit_vocabulary,
+    lookup_cells,
     sizes_dict,
     update_vocabulary,
     value_counts,
@@ -101,3 +102,15 @@ def test_update_keeps_old_indices_and_appends(spark):
     batch = value_counts(spark.createDataFrame([("ios",), ("webos",), ("bada",), ("bada",)], "os string"), ["os"])
     got = {(r["value"]): (r["n"], r["idx"]) for r in update_vocabulary(old, batch, ["os"]).collect()}
     assert got == {"android": (5, 0), "ios": (4, 1), "bada": (2, 2), "webos": (1, 3)}
+
+
+def test_long_lookup_equals_row_lookup(spark):
+    cleaned = clean_impressions(dirty_frame(spark))
+    vocab = fit_vocabulary(cleaned)
+    cells = cleaned.select("impid", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in ("os", "user")])))
+    for hot in (100, 1):
+        got = {(r.impid, r.feature): r.idx for r in lookup_cells(cells, vocab, hot_values=hot).collect()}
+        want = {(r.impid, r.feature): r.idx for r in cells.join(
+            vocab, ["feature", "value"], "left").select("impid", "feature", "idx").collect()}
+        assert got == want
