@@ -1,10 +1,17 @@
 """Structured Streaming jobs over landed JSON-lines files.
 
-Each job reads the landing folder as a file stream in arrival order and
-processes every micro-batch with ``foreachBatch``. Progress lives in the
-stream's checkpoint; what the jobs remember across batches (paths already
-ingested, impression ids already kept, running counts) lives in tables made of
-one folder per batch id. A batch that runs again after a failure rewrites
-exactly its own folders and reads only earlier batches' folders, so every
-output row lands exactly once however often the job stops and restarts.
+Two stages, each one streaming query with its own checkpoint:
+
+1. :func:`~clickflow.streaming.landing.start_landing` reads landed line
+   records as a file stream, keeps each path's first delivery with per-path
+   state (``applyInPandasWithState``), parses every line and appends it,
+   accepted or with its reject reason, to the landed-lines table through
+   Spark's exactly-once file sink.
+2. The jobs of :mod:`clickflow.streaming.jobs` read that table as a stream
+   (only committed files) and maintain their outputs: windowed click rates
+   with a watermark, running class counts, first arrivals per impression id,
+   scores, and unseen-publisher rates.
+
+Restarting any query resumes from its checkpoint; no line is lost or counted
+twice.
 """

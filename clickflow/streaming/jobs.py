@@ -1,199 +1,152 @@
-"""Streaming jobs over landed lines: ingest, score, dedupe and running reports.
+"""Stage two: streaming jobs over the landed-lines table.
 
-``run_lines_stream`` drives a handler over the landing folder; the handlers
-below keep their memory in :class:`BatchTable` folders under an output root.
+Each ``start_*`` function starts one streaming query over the rows committed
+to the landed-lines table so far (``availableNow``) and returns it; each
+``read_*`` function reads the job's output table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-from pyspark import StorageLevel
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow import preset
 from clickflow.functions.time import utc_date, valid_epoch_seconds
 from clickflow.operators.aggregates import click_counts, with_ctr
 from clickflow.operators.cleaning import clean_impressions
 from clickflow.operators.model import ClickModel
-from clickflow.operators.weighting import class_balance
-from clickflow.plans.ingest import ACCEPTED_SCHEMA
+from clickflow.operators.upsert import KeyedTable
 from clickflow.session import small_side
-from clickflow.sources.json_lines import ACCEPTED_COLUMNS, QUARANTINE_COLUMNS, accepted_rows, parse_lines, quarantined_rows
-from clickflow.sources.tables import LINE_SCHEMA
-from clickflow.streaming.state import BatchTable
-
-Handler = Callable[[DataFrame, int], None]
-
+from clickflow.streaming.landing import accepted, landed_stream
 
-def run_lines_stream(spark: SparkSession, landing: str, checkpoint: str, handler: Handler,
-                     max_files_per_trigger: int = 1) -> None:
-    """Process every file landed so far, in arrival order, then stop.
-
-    Landed files hold line records (file, line_no, arrived_at, line). The
-    checkpoint records which files were processed, so a later call resumes
-    with the files landed since.
-    """
-    stream = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-class Deliveries:
-    """Remembers ingested paths so that a redelivered path adds nothing."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.registry = BatchTable(spark, f"{root}/paths", "file string, arrived_at timestamp")
-
-    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Lines of the batch that belong to each new path's earliest delivery."""
-        firsts = batch.groupBy("file").agg(F.min("arrived_at").alias("arrived_at"))
-        seen = self.registry.read(before=batch_id).select("file")
-        self.registry.write(firsts.join(seen, "file", "left_anti"), batch_id)
-        new = small_side(self.registry.read(only=batch_id))
-        return batch.join(new, ["file", "arrived_at"], "left_semi")
-
-
-def _accepted(lines: DataFrame) -> DataFrame:
-    return accepted_rows(parse_lines(lines))
-
-
-class IngestHandler:
-    """Accepted rows to one table, rejected lines to the quarantine table."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.deliveries = Deliveries(spark, root)
-        self.accepted = BatchTable(spark, f"{root}/accepted", ACCEPTED_SCHEMA)
-        self.quarantine = BatchTable(
-            spark, f"{root}/quarantine",
-            "file string, line_no bigint, arrived_at timestamp, line string, reason string")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        parsed = parse_lines(self.deliveries.fresh(batch, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
-        self.accepted.write(accepted_rows(parsed).select(*ACCEPTED_COLUMNS, "arrived_at"), batch_id)
-        self.quarantine.write(quarantined_rows(parsed).select(*QUARANTINE_COLUMNS), batch_id)
-        parsed.unpersist()
-        batch.unpersist()
-
-
-class ScoreHandler:
-    """Scores accepted predict-feed lines with a saved model."""
-
-    def __init__(self, spark: SparkSession, root: str, model: ClickModel):
-        self.deliveries = Deliveries(spark, root)
-        self.model = model
-        self.scored = BatchTable(spark, f"{root}/scored",
-                                 "file string, line_no bigint, impid string, probability double, label boolean")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = _accepted(self.deliveries.fresh(batch, batch_id)).where(F.col("feed") == "predict")
-        cleaned = clean_impressions(rows.withColumn("__impid", F.col("impid")), labelled=False,
-                                    whole_suffix=self.model.whole_suffix)
-        scored = self.model.score(cleaned, keep_source=False).select(
-            "file", "line_no", F.col("__impid").alias("impid"), "probability",
-            (F.col("probability") > preset.DECISION_THRESHOLD).alias("label"))
-        self.scored.write(scored, batch_id)
-        batch.unpersist()
-
-
-class HourlyClickRateHandler:
-    """Per-batch click counts of UTC event hours; every row counts however late."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.deliveries = Deliveries(spark, root)
-        self.partials = BatchTable(spark, f"{root}/hourly",
-                                   "window_start timestamp, impressions bigint, clicks bigint, labelled bigint")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = _accepted(self.deliveries.fresh(batch, batch_id)).where(
-            (F.col("feed") == "learn") & valid_epoch_seconds("timestamp"))
-        start = F.timestamp_seconds(F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(3600)))
-        self.partials.write(rows.groupBy(start.alias("window_start")).agg(*click_counts()), batch_id)
-        batch.unpersist()
-
-    def result(self) -> DataFrame:
-        """The windows as of the last processed batch."""
-        totals = self.partials.read().groupBy("window_start").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "labelled")])
-        return with_ctr(totals)
-
-
-class DedupeHandler:
-    """Keeps the first arrival of each impression id across all batches."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.deliveries = Deliveries(spark, root)
-        self.kept = BatchTable(spark, f"{root}/kept",
-                               "impid string, file string, line_no bigint, timestamp bigint, label boolean")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = _accepted(self.deliveries.fresh(batch, batch_id)).where(
-            (F.col("feed") == "learn") & F.col("impid").isNotNull())
-        order = F.struct("arrived_at", "file", "line_no")
-        first = rows.groupBy("impid").agg(F.min_by(F.struct("file", "line_no", "timestamp", "label"), order).alias("k"))
-        first = first.select("impid", "k.*")
-        seen = self.kept.read(before=batch_id).select("impid")
-        self.kept.write(first.join(seen, "impid", "left_anti"), batch_id)
-        batch.unpersist()
-
-
-class ClassBalanceHandler:
+# Event-time lateness a window waits for: longer than any delivery delay, so
+# no row is dropped; state is kept for this long after the newest event.
+ALLOWED_LATENESS = "30 days"
+
+
+def _run(stream_writer, checkpoint: str) -> StreamingQuery:
+    return stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _upsert_into(table: KeyedTable, key: str):
+    """foreachBatch sink: the batch's rows replace those of the same key."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), key, [F.col("batch_id")])
+    return sink
+
+
+HOURLY_SCHEMA = "window_start timestamp, impressions bigint, clicks bigint, labelled bigint, batch_id bigint"
+
+
+def start_hourly_click_rate(spark: SparkSession, table: str, out: str, checkpoint: str,
+                            allowed_lateness: str = ALLOWED_LATENESS) -> StreamingQuery:
+    """Hourly UTC event-time windows of the labelled feed, updated as rows land."""
+    rows = accepted(landed_stream(spark, table), "learn").where(valid_epoch_seconds("timestamp"))
+    windows = (rows.withColumn("event_time", F.timestamp_seconds("timestamp"))
+               .withWatermark("event_time", allowed_lateness)
+               .groupBy(F.window("event_time", "1 hour").alias("w"))
+               .agg(*click_counts())
+               .select(F.col("w.start").alias("window_start"), "impressions", "clicks", "labelled"))
+    sink = _upsert_into(KeyedTable(spark, out, HOURLY_SCHEMA), "window_start")
+    return _run(windows.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+
+def read_hourly_click_rate(spark: SparkSession, out: str) -> DataFrame:
+    return with_ctr(KeyedTable(spark, out, HOURLY_SCHEMA).read().drop("batch_id"))
+
+
+BALANCE_SCHEMA = ("scope string, n_rows bigint, n_null_label bigint, n_negative bigint, n_positive bigint, "
+                  "batch_id bigint")
+
+
+def start_class_balance(spark: SparkSession, table: str, out: str, checkpoint: str) -> StreamingQuery:
     """Running class counts of the labelled feed."""
+    rows = accepted(landed_stream(spark, table), "learn")
+    counts = rows.groupBy(F.lit("all").alias("scope")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label").isNull()).alias("n_null_label"),
+        F.count_if(~F.col("label")).alias("n_negative"), F.count_if(F.col("label")).alias("n_positive"))
+    sink = _upsert_into(KeyedTable(spark, out, BALANCE_SCHEMA), "scope")
+    return _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+
+def read_class_balance(spark: SparkSession, out: str) -> DataFrame:
+    spark_rows = KeyedTable(spark, out, BALANCE_SCHEMA).read()
+    totals = spark_rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+                              for c in ("n_rows", "n_null_label", "n_negative", "n_positive")])
+    return totals.withColumn("ratio", F.try_divide(F.col("n_positive").cast("double"),
+                                                   F.col("n_positive") + F.col("n_negative")))
+
+
+KEPT_SCHEMA = "impid string, file string, line_no bigint, timestamp bigint, label boolean"
+
+
+def _keep_first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of one impression id in this micro-batch: emit the first arrival
+    (earliest arrived_at, then file, then line) unless the id was kept before."""
+    if state.exists:
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    first = pdf.sort_values(["arrived_at", "file", "line_no"], kind="mergesort").head(1)
+    state.update((True,))
+    yield first[["impid", "file", "line_no", "timestamp", "label"]]
+
+
+def start_dedupe(spark: SparkSession, table: str, out: str, checkpoint: str) -> StreamingQuery:
+    """First arrival of each impression id of the labelled feed, appended once."""
+    rows = accepted(landed_stream(spark, table), "learn").where(F.col("impid").isNotNull())
+    kept = rows.select("impid", "file", "line_no", "arrived_at", "timestamp", "label").groupBy(
+        "impid").applyInPandasWithState(_keep_first_arrival, KEPT_SCHEMA, "seen boolean", "append",
+                                        GroupStateTimeout.NoTimeout)
+    return _run(kept.writeStream.format("parquet").option("path", out), checkpoint)
+
+
+def read_dedupe(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(KEPT_SCHEMA).parquet(out)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.deliveries = Deliveries(spark, root)
-        self.partials = BatchTable(spark, f"{root}/balance",
-                                   "n_rows bigint, n_null_label bigint, n_negative bigint, n_positive bigint")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = _accepted(self.deliveries.fresh(batch, batch_id)).where(F.col("feed") == "learn")
-        self.partials.write(class_balance(rows), batch_id)
-        batch.unpersist()
+SCORED_SCHEMA = "file string, line_no bigint, impid string, probability double, label boolean"
 
-    def result(self) -> DataFrame:
-        t = self.partials.read().agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                                       for c in ("n_rows", "n_null_label", "n_negative", "n_positive")])
-        return t.withColumn("ratio", F.try_divide(F.col("n_positive").cast("double"),
-                                                  F.col("n_positive") + F.col("n_negative")))
 
+def start_scoring(spark: SparkSession, table: str, out: str, checkpoint: str, model: ClickModel) -> StreamingQuery:
+    """Scores of accepted predict-feed lines with a saved model, appended once.
+    The vocabulary lookups are stream-static joins against the model's tables."""
+    rows = accepted(landed_stream(spark, table), "predict")
+    cleaned = clean_impressions(rows.withColumn("__impid", F.col("impid")).drop(preset.LABEL), labelled=False,
+                                whole_suffix=model.whole_suffix)
+    scored = model.score(cleaned, keep_source=False).select(
+        "file", "line_no", F.col("__impid").alias("impid"), "probability",
+        (F.col("probability") > preset.DECISION_THRESHOLD).alias("label"))
+    return _run(scored.writeStream.format("parquet").option("path", out), checkpoint)
 
-class UnseenPublisherHandler:
-    """Per landing day: requests whose cleaned publisher the vocabulary lacks."""
 
-    def __init__(self, spark: SparkSession, root: str, vocabulary: DataFrame):
-        self.deliveries = Deliveries(spark, root)
-        # Loaded once; the publisher vocabulary is bounded by the publishers seen in training.
-        known = vocabulary.where(F.col("feature") == "publisher").select(F.col("value").alias("publisher"))
-        self.known = small_side(known.persist(StorageLevel.MEMORY_AND_DISK))
-        self.partials = BatchTable(spark, f"{root}/unseen", "day date, rows bigint, unseen bigint")
+def read_scoring(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(SCORED_SCHEMA).parquet(out)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        rows = _accepted(self.deliveries.fresh(batch, batch_id)).where(F.col("feed") == "predict")
-        cleaned = clean_impressions(rows, labelled=False).select("arrived_at", "publisher")
-        flagged = cleaned.join(self.known.withColumn("__seen", F.lit(True)), "publisher", "left")
-        per_day = flagged.groupBy(utc_date(F.unix_seconds("arrived_at")).alias("day")).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("__seen").isNull()).alias("unseen"))
-        self.partials.write(per_day, batch_id)
-        batch.unpersist()
 
-    def result(self) -> DataFrame:
-        t = self.partials.read().groupBy("day").agg(F.sum("rows").cast("bigint").alias("rows"),
-                                                    F.sum("unseen").cast("bigint").alias("unseen"))
-        return t.withColumn("unseen_share", F.try_divide(F.col("unseen").cast("double"), F.col("rows")))
+UNSEEN_SCHEMA = "day date, rows bigint, unseen bigint, batch_id bigint"
 
 
-def accepted_table(handler: IngestHandler) -> DataFrame:
-    return handler.accepted.read()
+def start_unseen_publishers(spark: SparkSession, table: str, out: str, checkpoint: str,
+                            vocabulary: DataFrame) -> StreamingQuery:
+    """Per UTC landing day: requests and those whose cleaned publisher the
+    training vocabulary lacks. The publisher vocabulary is read once and
+    joined to the stream (broadcast when its checked size allows)."""
+    known = small_side(vocabulary.where(F.col("feature") == "publisher").select(
+        F.col("value").alias("publisher"), F.lit(True).alias("__seen")))
+    rows = accepted(landed_stream(spark, table), "predict").drop(preset.LABEL)
+    cleaned = clean_impressions(rows, labelled=False).select("arrived_at", "publisher")
+    flagged = cleaned.join(known, "publisher", "left")
+    per_day = flagged.groupBy(utc_date(F.unix_seconds("arrived_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("__seen").isNull()).alias("unseen"))
+    sink = _upsert_into(KeyedTable(spark, out, UNSEEN_SCHEMA), "day")
+    return _run(per_day.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
-__all__ = ["run_lines_stream", "Deliveries", "IngestHandler", "ScoreHandler", "HourlyClickRateHandler",
-           "DedupeHandler", "ClassBalanceHandler", "UnseenPublisherHandler", "accepted_table"]
+def read_unseen_publishers(spark: SparkSession, out: str) -> DataFrame:
+    t = KeyedTable(spark, out, UNSEEN_SCHEMA).read().drop("batch_id")
+    return t.withColumn("unseen_share", F.try_divide(F.col("unseen").cast("double"), F.col("rows")))

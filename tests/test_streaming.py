@@ -8,13 +8,8 @@ import json
 from pyspark.sql import functions as F
 
 from clickflow.plans.ingest import ingest_job
-from clickflow.streaming.jobs import (
-    ClassBalanceHandler,
-    DedupeHandler,
-    HourlyClickRateHandler,
-    IngestHandler,
-    run_lines_stream,
-)
+from clickflow.streaming import jobs
+from clickflow.streaming.landing import accepted, landed_table, rejected, start_landing
 
 SCHEMA = "file string, line_no bigint, arrived_at timestamp, line string"
 
@@ -42,24 +37,19 @@ def _deliveries():
     ]
 
 
-def _land(spark, landing, rows):
-    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-
-
-def _run_in_steps(spark, tmp_path, make_handler, cut_points=(1, 3)):
+def _run_in_steps(spark, tmp_path, start_job=None, cut_points=(1, 3)):
     deliveries = _deliveries()
-    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
-    handler = make_handler(spark, str(tmp_path / "out"))
+    landing, table, out = str(tmp_path / "landing"), str(tmp_path / "landed"), str(tmp_path / "out")
     start = 0
-    for stop in list(cut_points) + [len(deliveries)]:
+    for stop in list(cut_points) + [len(deliveries), len(deliveries)]:
         for d in deliveries[start:stop]:
-            _land(spark, landing, d)
+            spark.createDataFrame(d, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         # Each run stops when the landed files are done; the next one restarts.
-        run_lines_stream(spark, landing, ckpt, handler)
+        start_landing(spark, landing, table, str(tmp_path / "ck-landing")).awaitTermination()
+        if start_job is not None:
+            start_job(spark, table, out, str(tmp_path / "ck-job")).awaitTermination()
         start = stop
-    # A run with nothing new adds nothing.
-    run_lines_stream(spark, landing, ckpt, handler)
-    return handler
+    return table, out
 
 
 def _batch_rows(spark):
@@ -67,22 +57,30 @@ def _batch_rows(spark):
 
 
 def test_stream_ingest_equals_batch_ingest(spark, tmp_path):
-    h = _run_in_steps(spark, tmp_path, IngestHandler)
+    table, _ = _run_in_steps(spark, tmp_path)
     acc, quar = ingest_job(_batch_rows(spark), str(tmp_path / "b_acc"), str(tmp_path / "b_q"))
     key = ["file", "line_no", "arrived_at", "impid", "timestamp", "label"]
-    assert sorted(h.accepted.read().select(*key).collect()) == sorted(acc.select(*key).collect())
-    assert sorted(h.quarantine.read().collect()) == sorted(quar.collect())
-    assert h.accepted.read().count() == 12
+    landed = landed_table(spark, table)
+    assert sorted(accepted(landed).select(*key).collect()) == sorted(acc.select(*key).collect())
+    assert sorted(rejected(landed).collect()) == sorted(quar.collect())
+    assert accepted(landed).count() == 12
 
 
 def test_stream_dedupe_keeps_first_arrival(spark, tmp_path):
-    kept = {r.impid: (r.file, r.line_no) for r in _run_in_steps(spark, tmp_path, DedupeHandler).kept.read().collect()}
+    _, out = _run_in_steps(spark, tmp_path, jobs.start_dedupe)
+    kept = {r.impid: (r.file, r.line_no) for r in jobs.read_dedupe(spark, out).collect()}
     assert kept["dup"] == ("learn/2026-10-01/a.json", 4)
     assert set(kept) == {"a1", "a2", "a3", "dup", "b1", "b3", "c1", "c2"}
 
 
 def test_stream_counts_equal_batch_counts(spark, tmp_path):
-    bal = _run_in_steps(spark, tmp_path / "bal", ClassBalanceHandler).result().first()
+    _, out = _run_in_steps(spark, tmp_path / "bal", jobs.start_class_balance)
+    bal = jobs.read_class_balance(spark, out).first()
     assert (bal.n_rows, bal.n_positive) == (10, 3)
-    hourly = _run_in_steps(spark, tmp_path / "hour", HourlyClickRateHandler).result()
+    _, out = _run_in_steps(spark, tmp_path / "hour", jobs.start_hourly_click_rate)
+    hourly = jobs.read_hourly_click_rate(spark, out)
     assert hourly.agg(F.sum("impressions")).first()[0] == 10
+    # Late rows count in their own event hours, days before the newest event.
+    assert hourly.count() == len({(1790000000 + 600 * i - late) // 3600
+                                  for i, late in [(1, 0), (2, 0), (3, 0), (4, 0), (1, 0), (2, 0), (3, 0),
+                                                  (1, 259200), (2, 259200), (3, 259200)]})
