@@ -23,7 +23,8 @@ _BEFORE = "__before"
 
 
 def position_in_group(df: DataFrame, group: list[str], order: list[Column],
-                      out: str = "position", spread_ties: bool = False) -> DataFrame:
+                      out: str = "position", spread_ties: bool = False,
+                      unique_order: bool = False) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group under ``order``.
 
     ``group`` (non-null keys) may be empty for a position over the whole
@@ -31,13 +32,20 @@ def position_in_group(df: DataFrame, group: list[str], order: list[Column],
     consecutive positions in no fixed order. With ``spread_ties`` a random
     tie-breaker joins the sort key, so one heavily repeated key is range-split
     over many tasks instead of landing in one.
+
+    The tagged rows are written to the checkpoint folder before the offsets
+    are added, so ids never change between the two reads. With
+    ``unique_order`` (no two rows share a sort key) a recomputed sort yields
+    the same ids, and the caller materializes the result instead.
     """
     sort_key = [F.col(g) for g in group] + list(order)
     if spread_ties:
         df = df.withColumn("__tie", F.rand(17))
         sort_key.append(F.col("__tie"))
     ordered = df.orderBy(*sort_key)
-    tagged = materialize(ordered.withColumn(_ROW, F.monotonically_increasing_id()))
+    tagged = ordered.withColumn(_ROW, F.monotonically_increasing_id())
+    if not unique_order:
+        tagged = materialize(tagged)
     tagged = tagged.withColumn(_PART, F.shiftright(F.col(_ROW), 33))
     keys = [_PART] + group
     # One row per (partition, group): bounded by partitions + groups.

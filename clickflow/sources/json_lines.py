@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow import preset
-from clickflow.session import BROADCAST_ROW_LIMIT, small_side
 
 # Known fields and the JSON type each must have when present and not null.
 FIELD_KINDS = {
@@ -113,14 +112,14 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def first_deliveries(lines: DataFrame, small_files_limit: int | None = None) -> DataFrame:
+def first_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of each path's earliest delivery only.
 
-    The earliest arrival per path is a small aggregate (one row per file); it
-    is broadcast when its checked size allows, else shuffle-joined.
+    The earliest arrival per path is an aggregate with one row per file.
+    Adaptive execution measures it after its shuffle and broadcasts it when
+    small, else sort-merge joins; no extra pass counts it first.
     """
     firsts = lines.groupBy("file").agg(F.min("arrived_at").alias("arrived_at"))
-    firsts = small_side(firsts, small_files_limit or BROADCAST_ROW_LIMIT)
     return lines.join(firsts, ["file", "arrived_at"], "left_semi")
 
 
