@@ -1,6 +1,6 @@
 """Command line for the two batch modes.
 
-    spark-submit ... -m clickflow learn INPUT MODEL_DIR [--format json|parquet] [--parity]
+    spark-submit ... -m clickflow learn INPUT MODEL_DIR [--format json|parquet] [--before-split]
     spark-submit ... -m clickflow predict INPUT MODEL_DIR OUTPUT_DIR [--format json|parquet] [--single-file]
 
 learn prints the holdout metrics table; predict writes the export CSV folder.
@@ -23,8 +23,8 @@ def main(argv: list[str] | None = None) -> None:
     learn.add_argument("input")
     learn.add_argument("model")
     learn.add_argument("--format", default="parquet", choices=["parquet", "json"])
-    learn.add_argument("--parity", action="store_true",
-                       help="fit weights and vocabularies before the split, as the original did")
+    learn.add_argument("--before-split", action="store_true",
+                       help="fit weights and vocabularies on all labelled rows before the split")
     predict = sub.add_parser("predict", help="score impressions and write the CSV export")
     predict.add_argument("input")
     predict.add_argument("model")
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"clickflow-{args.mode}").getOrCreate()
     if args.mode == "learn":
-        train_job(spark, args.input, args.model, parity=args.parity, input_format=args.format).show(truncate=False)
+        train_job(spark, args.input, args.model, before_split=args.before_split, input_format=args.format).show(truncate=False)
     else:
         predict_job(spark, args.input, args.model, args.output, input_format=args.format,
                     single_file=args.single_file)

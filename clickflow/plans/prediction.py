@@ -69,9 +69,9 @@ def predict_job(spark: SparkSession, input_path: str, model_path: str, output_pa
     return read_predictions(spark, output_path)
 
 
-def _saved_model(spark: SparkSession, folder: str, parity: bool = False) -> ClickModel:
+def _saved_model(spark: SparkSession, folder: str) -> ClickModel:
     """The model of a table folder as loaded back from its saved folder."""
-    return load_model(spark, trained(spark, folder, parity).model_path)
+    return load_model(spark, trained(spark, folder).model_path)
 
 
 def predict_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def predict_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return export_rows(score_requests(_saved_model(spark, folder), read_requests(spark, folder)))
 
 
-def reference_parity_predict(spark: SparkSession, folder: str) -> DataFrame:
+def predict_with_batch_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows with vocabularies refitted on the scored batch itself, so a
     row's index (and prediction) depends on its batch."""
     model = trained(spark, folder).model

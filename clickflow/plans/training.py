@@ -3,8 +3,8 @@
 Rows with a null label or a null impid are excluded and counted. The split
 is the md5 split of :mod:`clickflow.operators.split`; class weights and
 vocabularies are fitted on training rows only, so the holdout stays unseen
-(``parity=True`` instead fits them on all rows before the split, as the
-original application did).
+(``before_split=True`` instead fits them on all labelled rows before the
+split, letting them see the holdout).
 
 The cleaned rows are persisted once and read from memory or local disk by the
 count, the vocabulary fit, the solver passes and the holdout scoring.
@@ -82,7 +82,7 @@ def _counts(rows: DataFrame) -> dict:
     ).first().asDict()
 
 
-def train(impressions: DataFrame, model_path: str | None = None, parity: bool = False,
+def train(impressions: DataFrame, model_path: str | None = None, before_split: bool = False,
           reg_param: float = 0.0, whole_suffix: bool = False, max_iter: int = preset.MAX_ITER,
           rows: DataFrame | None = None) -> TrainResult:
     """Fit the click model on labelled impressions and optionally save it.
@@ -95,7 +95,7 @@ def train(impressions: DataFrame, model_path: str | None = None, parity: bool =
     counts = _counts(rows)
     usable = F.col("usable")
     train_rows = rows.where(usable & F.col("is_train"))
-    if parity:
+    if before_split:
         basis = rows.where(usable)
         ratio = click_ratio(counts["all_pos"], counts["all_neg"])
     else:
@@ -135,7 +135,7 @@ def metrics_table(result: TrainResult) -> DataFrame:
     return head.unionByName(wp).unionByName(wr).unionByName(cells)
 
 
-def train_job(spark: SparkSession, input_path: str, model_path: str, parity: bool = False,
+def train_job(spark: SparkSession, input_path: str, model_path: str, before_split: bool = False,
               input_format: str = "parquet") -> DataFrame:
     """Batch learn mode: read labelled impressions at ``input_path`` (Parquet,
     or JSON lines with the declared schema), fit, save the model folder
@@ -144,7 +144,7 @@ def train_job(spark: SparkSession, input_path: str, model_path: str, parity: boo
         impressions = read_json_impressions(spark, input_path)[0]
     else:
         impressions = spark.read.schema(preset.LABELLED_SCHEMA).parquet(input_path)
-    return metrics_table(train(impressions, model_path, parity=parity))
+    return metrics_table(train(impressions, model_path, before_split=before_split))
 
 
 # Fitted models of this session, by table folder and variant, so the reports
@@ -152,12 +152,12 @@ def train_job(spark: SparkSession, input_path: str, model_path: str, parity: boo
 _FITTED: dict[tuple, TrainResult] = {}
 
 
-def trained(spark: SparkSession, folder: str, parity: bool = False) -> TrainResult:
+def trained(spark: SparkSession, folder: str, before_split: bool = False) -> TrainResult:
     """The click model of a table folder's impressions, fitted once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), parity)
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), before_split)
     if key not in _FITTED:
-        path = work_path(spark, "model-parity" if parity else "model")
-        _FITTED[key] = train(read_impressions(spark, folder), path, parity=parity)
+        path = work_path(spark, "model-before-split" if before_split else "model")
+        _FITTED[key] = train(read_impressions(spark, folder), path, before_split=before_split)
     return _FITTED[key]
 
 
@@ -166,9 +166,10 @@ def train_click_model(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_table(trained(spark, folder))
 
 
-def reference_parity_train(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn mode with weights and vocabularies fitted before the split."""
-    return metrics_table(trained(spark, folder, parity=True))
+def train_before_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn mode with weights and vocabularies fitted on all labelled rows
+    before the split, so they see the holdout rows."""
+    return metrics_table(trained(spark, folder, before_split=True))
 
 
 def fit_classifier_terms(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,7 @@ OS_CONTAINS_LOWER = ["bada", "rim", "symbian", "webos", "blackberry"]
 # Interest lists: codes of the IAB content taxonomy are kept.
 INTEREST_MARKER = "IAB"
 INTEREST_SEPARATOR = ","
-# A sub-category suffix as originally stripped (hyphen and one digit) and in full.
+# A sub-category suffix: a hyphen and one digit (the default rule), or the whole suffix.
 SUBCATEGORY_ONE_DIGIT = "-[0-9]"
 SUBCATEGORY_WHOLE = "-[0-9]+"
 
