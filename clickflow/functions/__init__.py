@@ -8,6 +8,7 @@ from clickflow.functions.cleaning import (
     encode_label,
     fill_text,
     filter_interest_tags,
+    interest_tags,
     normalize_os,
     replace_null_literal,
     strip_subcategories,
@@ -18,6 +19,6 @@ from clickflow.functions.time import utc_date, utc_hour, valid_epoch_seconds
 
 __all__ = [
     "clean_bidfloor", "decode_label", "encode_channel", "encode_label", "fill_text",
-    "filter_interest_tags", "normalize_os", "replace_null_literal", "strip_subcategories",
+    "filter_interest_tags", "interest_tags", "normalize_os", "replace_null_literal", "strip_subcategories",
     "stringify_size", "split_bucket", "utc_date", "utc_hour", "valid_epoch_seconds",
 ]

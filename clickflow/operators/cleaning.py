@@ -7,7 +7,6 @@ shuffles or reorders rows, so it fuses into the scan's code-generated stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickflow import preset
 from clickflow.functions import cleaning as fn

@@ -32,8 +32,3 @@ def add_row_id(df: DataFrame, out: str = "row_id") -> DataFrame:
     after a lost executor) yields the same ids.
     """
     return materialize(df.withColumn(out, F.monotonically_increasing_id()))
-
-
-def attach_by_row_id(raw_rows: DataFrame, scores: DataFrame, row_id: str = "row_id") -> DataFrame:
-    """Inner join raw rows to scores on a unique row id: one output row per id."""
-    return raw_rows.join(scores, row_id, "inner")

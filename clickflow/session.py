@@ -47,8 +47,3 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     to a shuffle join. The count is one small job over the lookup table."""
     n = df.count()
     return F.broadcast(df) if n <= limit else df
-
-
-def broadcast_if_at_most(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when its known row count is within ``limit``."""
-    return F.broadcast(df) if n_rows <= limit else df
