@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickflow import preset
 from clickflow.functions.cleaning import stringify_size
+from clickflow.functions.time import utc_date, valid_epoch_seconds
 from clickflow.operators.cleaning import clean_impressions
 from clickflow.operators.model import ClickModel
 from clickflow.operators.rows import add_row_id, keep_raw, raw
@@ -91,6 +92,22 @@ def predict_with_batch_vocabulary(spark: SparkSession, folder: str) -> DataFrame
     return export_rows(batch_model.score(cleaned, keep_source=False))
 
 
+def score_distribution_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC event day of the requests (null for unusable timestamps): rows,
+    mean probability, its approximate 10th, 50th and 90th percentiles, and the
+    share predicted as clicks, to catch scoring drift before labels arrive.
+    Percentiles come from mergeable sketches, so each day costs one pass."""
+    scored = score_requests(_saved_model(spark, folder), read_requests(spark, folder))
+    ts = raw("timestamp")
+    day = F.when(valid_epoch_seconds(ts), utc_date(ts))
+    q = F.percentile_approx("probability", [0.1, 0.5, 0.9], 10000)
+    out = scored.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("probability").alias("mean_p"), q.alias("q"),
+        F.avg((F.col("probability") > preset.DECISION_THRESHOLD).cast("double")).alias("click_share"))
+    return out.select("day", "rows", "mean_p", F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"),
+                      F.col("q")[2].alias("p90"), "click_share")
+
+
 def prediction_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the export CSV folder and read it back with every column as text."""
     out = work_path(spark, "predictions")

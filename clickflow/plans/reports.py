@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import cleaning as fn
-from clickflow.functions.time import utc_date, utc_hour, valid_epoch_seconds
+from clickflow.functions.time import utc_date, utc_hour, utc_week_start, valid_epoch_seconds
 from clickflow.operators.aggregates import click_counts, click_rates, with_ctr
 from clickflow.sources.tables import read_impressions
 
@@ -186,3 +186,32 @@ SELECT "user", CAST(count(*) AS BIGINT) AS impressions, CAST(count(*) FILTER (WH
   min("timestamp") AS first_ts, max("timestamp") AS last_ts,
   CAST(count(DISTINCT publisher) AS BIGINT) AS publishers
 FROM impressions WHERE "user" IS NOT NULL GROUP BY ALL"""
+
+
+def publisher_click_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly click rate of each cleaned publisher ('N/A' left out) beside the
+    previous week's, to flag publishers whose traffic quality shifts. Weeks
+    start on Monday (UTC); rows without a usable timestamp are left out. The
+    window runs over one publisher's weeks, a small group even for the
+    largest publisher."""
+    df = read_impressions(spark, folder).where(valid_epoch_seconds("timestamp"))
+    pub = fn.replace_null_literal(fn.fill_text("publisher"))
+    weekly = click_rates(df.withColumn("publisher", pub).where(F.col("publisher") != "N/A"),
+                         [F.col("publisher"), utc_week_start("timestamp").alias("week_start")])
+    w = Window.partitionBy("publisher").orderBy("week_start")
+    prev = F.lag("ctr").over(w)
+    return weekly.select("publisher", "week_start", "impressions", "clicks", "labelled", "ctr",
+                         prev.alias("prev_ctr"), (F.col("ctr") - prev).alias("ctr_change"))
+
+
+PUBLISHER_CLICK_TREND_SQL = f"""
+WITH w AS (
+  SELECT {PUBLISHER_SQL} AS publisher,
+    CAST(to_timestamp((floor((floor("timestamp" / 86400) + 3) / 7) * 7 - 3) * 86400) AT TIME ZONE 'UTC' AS DATE)
+      AS week_start,
+    {CLICKS_SQL}
+  FROM impressions WHERE "timestamp" IS NOT NULL AND "timestamp" < 100000000000 GROUP BY ALL)
+SELECT publisher, week_start, impressions, clicks, labelled, ctr,
+  lag(ctr) OVER (PARTITION BY publisher ORDER BY week_start) AS prev_ctr,
+  ctr - lag(ctr) OVER (PARTITION BY publisher ORDER BY week_start) AS ctr_change
+FROM w WHERE publisher <> 'N/A'"""

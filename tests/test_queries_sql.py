@@ -21,6 +21,7 @@ CASES = [
     (reports.bidfloor_stats_by_exchange, reports.BIDFLOOR_STATS_BY_EXCHANGE_SQL),
     (reports.top_publishers, reports.TOP_PUBLISHERS_SQL),
     (reports.user_activity_profile, reports.USER_ACTIVITY_PROFILE_SQL),
+    (reports.publisher_click_trend, reports.PUBLISHER_CLICK_TREND_SQL),
     (prep.clean_impressions, prep.CLEAN_IMPRESSIONS_SQL),
     (prep.clean_requests, prep.CLEAN_REQUESTS_SQL),
     (prep.fill_defaults, prep.FILL_DEFAULTS_SQL),
