@@ -32,14 +32,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/clickflow-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a DataFrame reading it.
-
-    Cuts the lineage, so values computed once (row ids, ranks) stay fixed and a
-    lost executor re-reads them instead of recomputing them differently.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and return
+    a DataFrame reading it.
+
+    Cuts the lineage, so values computed once (row ids, ranks) stay fixed and
+    a lost executor re-reads them instead of recomputing them differently.
+    One job computes and writes the rows; later scans read only the columns
+    they use.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
