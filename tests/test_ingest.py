@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from clickflow.plans.ingest import ingest_job, lateness_report
 from clickflow.sources.json_lines import accepted_rows, first_deliveries, parse_lines
 
@@ -65,3 +67,58 @@ def test_ingest_of_table_folder_partitions_lines(spark, sf001):
     distinct = lines.select("file", "line_no").distinct().count()
     assert ingest.ingest_impression_files(spark, sf001).count() + \
         ingest.quarantine_bad_lines(spark, sf001).count() == distinct
+
+
+def _python_verdict(line: str):
+    """The acceptance rules, applied line by line with Python's json module."""
+    import json
+    import math
+
+    from clickflow.sources.json_lines import FIELD_KINDS
+    if line is None or line.strip() == "":
+        return "empty", None
+    try:
+        obj = json.loads(line)
+    except ValueError:
+        return "not_json", None
+    if not isinstance(obj, dict):
+        return "not_json", None
+    values = {}
+    for name, kind in FIELD_KINDS.items():
+        keys = [k for k in obj if k.lower() == name.lower()]
+        v = obj[keys[0]] if keys else None
+        if v is None:
+            values[name] = None
+            continue
+        ok = {
+            "string": isinstance(v, str),
+            "number": isinstance(v, (int, float)) and not isinstance(v, bool),
+            "integer": isinstance(v, int) and not isinstance(v, bool),
+            "boolean": isinstance(v, bool),
+            "integer_list": isinstance(v, list) and all(
+                x is None or (isinstance(x, int) and not isinstance(x, bool)) for x in v),
+        }[kind]
+        if not ok:
+            return "bad_type", None
+        values[name] = "NaN" if isinstance(v, float) and math.isnan(v) else v
+    return None, values
+
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_parse_matches_line_by_line_rules(spark, data_dir, folder_name):
+    from clickflow.sources.tables import read_lines
+    lines = read_lines(spark, f"{data_dir}/{folder_name}")
+    got = {(r.file, r.line_no, r.arrived_at): r for r in parse_lines(lines).collect()}
+    for key, r in got.items():
+        reason, values = _python_verdict(r.line)
+        assert r.reason == reason, (key, r.line[:200])
+        if values is not None:
+            for name, v in values.items():
+                mine = r[name]
+                if v == "NaN":
+                    assert mine != mine
+                elif isinstance(v, float) or name == "bidfloor":
+                    assert mine == pytest.approx(v)
+                else:
+                    assert mine == v, (name, mine, v)
