@@ -109,3 +109,28 @@ def test_thresholds_against_brute_force(spark):
         pred = [y for p, y in rows if p > r.threshold]
         assert r.predicted == len(pred)
         assert r.true_pos == int(sum(pred))
+
+
+def test_expression_scores_equal_mllib_scores(spark, sf0001):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
+
+    from clickflow.operators.features import assemble_features
+    from clickflow.plans.training import trained
+    result = trained(spark, sf0001)
+    scored = result.holdout()
+    ours = assemble_features(scored).select(
+        F.col("probability").alias("p_ours"), F.col("prediction").alias("pred_ours"), "label", "features")
+    both = result.model.classifier.transform(ours).select(
+        "p_ours", "pred_ours", vector_to_array("probability")[1].alias("p_mllib"),
+        F.col("prediction").alias("pred_mllib"))
+    rows = both.collect()
+    assert rows
+    assert max(abs(r.p_ours - r.p_mllib) for r in rows) < 1e-12
+    assert all(r.pred_ours == r.pred_mllib for r in rows if abs(r.p_ours - 0.5) > 1e-9)
+    cm = ev.confusion_matrix(scored)
+    for metric, mine in (("weightedPrecision", ev.weighted_precision(cm)), ("weightedRecall", ev.weighted_recall(cm))):
+        theirs = MulticlassClassificationEvaluator(metricName=metric, labelCol="label",
+                                                   predictionCol="prediction").evaluate(
+            scored.select("label", "prediction"))
+        assert mine.first().value == pytest.approx(theirs, abs=1e-12)
