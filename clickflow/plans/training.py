@@ -144,7 +144,11 @@ def train_job(spark: SparkSession, input_path: str, model_path: str, before_spli
         impressions = read_json_impressions(spark, input_path)[0]
     else:
         impressions = spark.read.schema(preset.LABELLED_SCHEMA).parquet(input_path)
-    return metrics_table(train(impressions, model_path, before_split=before_split))
+    result = train(impressions, model_path, before_split=before_split)
+    # Nine metric rows: computed now, so the cached training rows can go.
+    metrics = spark.createDataFrame(metrics_table(result).collect(), "metric string, value double")
+    result.rows.unpersist()
+    return metrics
 
 
 # Fitted models of this session, by table folder and variant, so the reports
