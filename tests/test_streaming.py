@@ -84,3 +84,16 @@ def test_stream_counts_equal_batch_counts(spark, tmp_path):
     assert hourly.count() == len({(1790000000 + 600 * i - late) // 3600
                                   for i, late in [(1, 0), (2, 0), (3, 0), (4, 0), (1, 0), (2, 0), (3, 0),
                                                   (1, 259200), (2, 259200), (3, 259200)]})
+
+
+def test_stream_scores_equal_batch_scores(spark, tmp_path, sf0001):
+    from clickflow.operators.cleaning import clean_impressions
+    from clickflow.plans.training import trained
+    from clickflow.sources.model_store import load_model
+    model = load_model(spark, trained(spark, sf0001).model_path)
+    _, out = _run_in_steps(spark, tmp_path, lambda s, t, o, c: jobs.start_scoring(s, t, o, c, model))
+    streamed = {(r.file, r.line_no): r.probability for r in jobs.read_scoring(spark, out).collect()}
+    lines = accepted(landed_table(spark, str(tmp_path / "landed")), "predict").drop("label")
+    batch = model.score(clean_impressions(lines, labelled=False), keep_source=False)
+    want = {(r.file, r.line_no): r.probability for r in batch.collect()}
+    assert streamed == want and len(want) == 2
