@@ -261,7 +261,7 @@ def clean_and_store_impressions(spark: SparkSession, folder: str, out: str | Non
     # folder) while adaptive execution splits an oversized day across tasks.
     cleaned.hint("rebalance", "event_date").write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(out)
-    return spark.read.parquet(out).select(*cleaned_columns(True), F.col("event_date").cast("date"))
+    return spark.read.schema(cleaned.schema).parquet(out).select(*cleaned_columns(True), "event_date")
 
 
 # SQL statements over the raw tables for the vocabulary jobs. The vocabulary

@@ -85,22 +85,27 @@ def read_class_balance(spark: SparkSession, out: str) -> DataFrame:
 KEPT_SCHEMA = "impid string, file string, line_no bigint, timestamp bigint, label boolean"
 
 
-def _keep_first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows of one impression id in this micro-batch: emit the first arrival
-    (earliest arrived_at, then file, then line) unless the id was kept before."""
-    if state.exists:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    first = pdf.sort_values(["arrived_at", "file", "line_no"], kind="mergesort").head(1)
-    state.update((True,))
-    yield first[["impid", "file", "line_no", "timestamp", "label"]]
+def _first_arrival_filter():
+    """The per-id state function, built here so that it travels to the Python
+    workers by value and needs only pandas there."""
+    def keep_first_arrival(key: tuple, batches: Iterator[pd.DataFrame],
+                           state: GroupState) -> Iterator[pd.DataFrame]:
+        # Rows of one impression id in this micro-batch: emit the first arrival
+        # (earliest arrived_at, then file, then line) unless the id was kept before.
+        if state.exists:
+            return
+        pdf = pd.concat(list(batches), ignore_index=True)
+        first = pdf.sort_values(["arrived_at", "file", "line_no"], kind="mergesort").head(1)
+        state.update((True,))
+        yield first[["impid", "file", "line_no", "timestamp", "label"]]
+    return keep_first_arrival
 
 
 def start_dedupe(spark: SparkSession, table: str, out: str, checkpoint: str) -> StreamingQuery:
     """First arrival of each impression id of the labelled feed, appended once."""
     rows = accepted(landed_stream(spark, table), "learn").where(F.col("impid").isNotNull())
     kept = rows.select("impid", "file", "line_no", "arrived_at", "timestamp", "label").groupBy(
-        "impid").applyInPandasWithState(_keep_first_arrival, KEPT_SCHEMA, "seen boolean", "append",
+        "impid").applyInPandasWithState(_first_arrival_filter(), KEPT_SCHEMA, "seen boolean", "append",
                                         GroupStateTimeout.NoTimeout)
     return _run(kept.writeStream.format("parquet").option("path", out), checkpoint)
 

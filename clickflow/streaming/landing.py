@@ -21,16 +21,21 @@ LANDED_SCHEMA = (
     "type string, user string, label boolean")
 
 
-def _keep_first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Lines of one path in this micro-batch: keep those of the path's first
-    delivery (the earliest arrival ever seen for it), drop redeliveries."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        first = pd.Timestamp(state.get[0])
-    else:
-        first = pdf["arrived_at"].min()
-        state.update((first.to_pydatetime(),))
-    yield pdf[pdf["arrived_at"] == first]
+def _first_delivery_filter():
+    """The per-path state function. It is built inside this factory so that it
+    travels to the Python workers by value and needs only pandas there."""
+    def keep_first_delivery(key: tuple, batches: Iterator[pd.DataFrame],
+                            state: GroupState) -> Iterator[pd.DataFrame]:
+        # Lines of one path in this micro-batch: keep those of the path's first
+        # delivery (the earliest arrival ever seen for it), drop redeliveries.
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            first = pd.Timestamp(state.get[0])
+        else:
+            first = pdf["arrived_at"].min()
+            state.update((first.to_pydatetime(),))
+        yield pdf[pdf["arrived_at"] == first]
+    return keep_first_delivery
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     adds nothing; the lines of one path group together within a micro-batch,
     so two deliveries landing together still keep the earlier one."""
     return lines.groupBy("file").applyInPandasWithState(
-        _keep_first_delivery, LINE_SCHEMA, "first_at timestamp", "append", GroupStateTimeout.NoTimeout)
+        _first_delivery_filter(), LINE_SCHEMA, "first_at timestamp", "append", GroupStateTimeout.NoTimeout)
 
 
 def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -93,3 +93,22 @@ def test_cleaning_plan_has_no_shuffle_or_python(spark):
     plan = clean_impressions(dirty_frame(spark))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_clean_and_store_partitions_by_day(spark, sf0001, tmp_path):
+    from clickflow.plans.preparation import clean_and_store_impressions
+    from clickflow.sources.tables import read_impressions
+    out = str(tmp_path / "cleaned")
+    stored = clean_and_store_impressions(spark, sf0001, out)
+    raw = read_impressions(spark, sf0001)
+    assert stored.count() == raw.count()
+    # Dates compared as text: millisecond timestamps give dates past year 9999.
+    bad = stored.where(~F.col("event_date").cast("string").eqNullSafe(
+        F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")).cast("string")))
+    assert bad.count() == 0
+    # A rerun replaces the partitions it writes and keeps the others.
+    folders_before = {p.name for p in (tmp_path / "cleaned").iterdir() if p.name.startswith("event_date=")}
+    clean_and_store_impressions(spark, sf0001, out)
+    folders_after = {p.name for p in (tmp_path / "cleaned").iterdir() if p.name.startswith("event_date=")}
+    assert folders_before == folders_after
+    assert spark.read.parquet(out).count() == raw.count()
