@@ -92,12 +92,19 @@ def _first_arrival_filter():
                            state: GroupState) -> Iterator[pd.DataFrame]:
         # Rows of one impression id in this micro-batch: emit the first arrival
         # (earliest arrived_at, then file, then line) unless the id was kept before.
+        # The rows arrive in Arrow chunks; only the best row so far is held, so
+        # a heavily repeated id costs constant memory.
         if state.exists:
+            for _ in batches:
+                pass
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        first = pdf.sort_values(["arrived_at", "file", "line_no"], kind="mergesort").head(1)
+        order = ["arrived_at", "file", "line_no"]
+        best = None
+        for pdf in batches:
+            candidates = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
+            best = candidates.sort_values(order, kind="mergesort").head(1)
         state.update((True,))
-        yield first[["impid", "file", "line_no", "timestamp", "label"]]
+        yield best[["impid", "file", "line_no", "timestamp", "label"]]
     return keep_first_arrival
 
 
