@@ -61,28 +61,30 @@ def weighted_recall(cm: DataFrame) -> DataFrame:
                                  F.col("total")).alias("value"))
 
 
-def roc_auc(scored: DataFrame, label: str = LABEL, p: str = P) -> DataFrame:
-    """One row ``auc``: chance that a random click outscores a random non-click,
-    ties counting one half; null when a class is absent.
-
-    Exact, from mid-ranks: rows are globally ranked by p (ties spread over
-    tasks), each distinct p gets the mean of its rank range, and
-    auc = (sum of click mid-ranks - P(P+1)/2) / (P N).
+def roc_auc(scored: DataFrame, label: str = LABEL, p: str = P, by: list[str] | None = None) -> DataFrame:
+    """``auc``: chance that a random click outscores a random non-click, ties
+    counting one half; null when a class is absent. One row, or one row per
+    group of ``by`` (non-null keys).
+
+    Exact, from mid-ranks: rows are ranked by p within their group by a
+    distributed sort (ties spread over tasks), each distinct p gets the mean
+    of its rank range, and auc = (sum of click mid-ranks - P(P+1)/2) / (P N).
     """
-    rows = scored.select(F.col(p).alias("p"), F.col(label).cast("double").alias("y"))
-    ranked = position_in_group(rows, [], [F.col("p").asc()], "pos", spread_ties=True)
-    per_score = ranked.groupBy("p").agg(
+    by = by or []
+    rows = scored.select(*by, F.col(p).alias("p"), F.col(label).cast("double").alias("y"))
+    ranked = position_in_group(rows, by, [F.col("p").asc()], "pos", spread_ties=True)
+    per_score = ranked.groupBy(*by, "p").agg(
         F.min("pos").alias("lo"), F.max("pos").alias("hi"),
         F.count_if(F.col("y") == 1.0).alias("pos_n"), F.count_if(F.col("y") == 0.0).alias("neg_n"))
     mid = (F.col("lo") + F.col("hi")) / 2.0 + 1.0
-    totals = per_score.agg(
-        F.sum(F.col("pos_n") * mid).alias("rank_sum"),
-        F.sum("pos_n").cast("double").alias("npos"),
-        F.sum("neg_n").cast("double").alias("nneg"))
+    sums = [F.sum(F.col("pos_n") * mid).alias("rank_sum"),
+            F.sum("pos_n").cast("double").alias("npos"),
+            F.sum("neg_n").cast("double").alias("nneg")]
+    totals = per_score.groupBy(*by).agg(*sums) if by else per_score.agg(*sums)
     auc = F.when((F.col("npos") > 0) & (F.col("nneg") > 0),
                  (F.col("rank_sum") - F.col("npos") * (F.col("npos") + 1) / 2.0)
                  / (F.col("npos") * F.col("nneg")))
-    return totals.select(auc.alias("auc"))
+    return totals.select(*by, auc.alias("auc"))
 
 
 def roc_auc_binned(scored: DataFrame, bins: int = 1000, label: str = LABEL, p: str = P) -> DataFrame:

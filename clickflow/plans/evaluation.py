@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.operators import evaluation as ev
 from clickflow.plans.training import trained
@@ -46,3 +47,20 @@ def lift_by_score_decile(spark: SparkSession, folder: str) -> DataFrame:
 
 def precision_recall_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return ev.precision_recall_by_threshold(_holdout(spark, folder))
+
+
+def holdout_metrics_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel and OS family of the holdout: rows, clicks, ROC area and
+    log loss, to see where the model ranks and calibrates worst. The ROC area
+    ranks each segment's scores with the distributed sort, so a segment
+    holding most of the traffic still spans many tasks."""
+    scored = trained(spark, folder).holdout().select(
+        F.col("appOrSite").alias("channel"), F.col("os").alias("os_family"), "label", "probability")
+    by = ["channel", "os_family"]
+    auc = ev.roc_auc(scored, by=by)
+    y = F.col("label")
+    pc = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1.0 - 1e-15))
+    loss = scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(y == 1.0).alias("clicks"),
+        F.avg(-(y * F.log(pc) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - pc))).alias("log_loss"))
+    return loss.join(auc, by).select(*by, "rows", "clicks", "auc", "log_loss")

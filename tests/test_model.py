@@ -134,3 +134,12 @@ def test_expression_scores_equal_mllib_scores(spark, sf0001):
                                                    predictionCol="prediction").evaluate(
             scored.select("label", "prediction"))
         assert mine.first().value == pytest.approx(theirs, abs=1e-12)
+
+
+def test_grouped_auc_equals_per_group_brute_force(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.choice(["a", "b", "c"]), round(rnd.random(), 1), float(rnd.random() < 0.3)) for _ in range(900)]
+    df = spark.createDataFrame(rows, "g string, probability double, label double")
+    got = {r.g: r.auc for r in ev.roc_auc(df, by=["g"]).collect()}
+    for g in "abc":
+        assert got[g] == pytest.approx(_brute_auc([(p, y) for gg, p, y in rows if gg == g]), abs=1e-12)
