@@ -197,6 +197,7 @@ def describe_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_loss_history(spark: SparkSession, folder: str) -> DataFrame:
-    """(iteration, objective): the solver's objective after each iteration."""
+    """(iteration, objective): the solver's objective at the start (iteration
+    0) and after each iteration."""
     hist = trained(spark, folder).model.objective_history
     return spark.createDataFrame(list(enumerate(hist)), "iteration int, objective double")
