@@ -63,6 +63,14 @@ def sizes_dict(sizes: DataFrame) -> dict[str, int]:
     return {r["feature"]: int(r["k"]) for r in sizes.collect()}
 
 
+def vocabulary_k(vocabulary: DataFrame, features: list[str] = preset.CATEGORICAL_FEATURES) -> dict[str, int]:
+    """K of each feature (0 when it has no values), from one aggregate over the
+    vocabulary; at most one row per feature reaches the driver."""
+    found = {r["feature"]: int(r["k"]) for r in
+             vocabulary.groupBy("feature").agg(F.count(F.lit(1)).alias("k")).collect()}
+    return {f: found.get(f, 0) for f in features}
+
+
 KEY_SEPARATOR = "\u0001"
 
 

@@ -22,10 +22,9 @@ from clickflow.operators.upsert import KeyedTable
 from clickflow.operators.vocabulary import (
     fit_vocabulary,
     lookup_cells,
-    sizes_dict,
     update_vocabulary,
     value_counts,
-    vocabulary_sizes,
+    vocabulary_k,
 )
 from clickflow.plans.training import trained
 from clickflow.session import work_path
@@ -88,7 +87,7 @@ def predict_with_batch_vocabulary(spark: SparkSession, folder: str) -> DataFrame
     cleaned = clean_impressions(keep_raw(requests), labelled=False)
     vocabulary = fit_vocabulary(cleaned)
     batch_model = ClickModel(model.intercept, model.coefficients, vocabulary,
-                             sizes_dict(vocabulary_sizes(vocabulary)))
+                             vocabulary_k(vocabulary))
     return export_rows(batch_model.score(cleaned, keep_source=False))
 
 

@@ -23,7 +23,7 @@ from clickflow.operators.cleaning import clean_impressions
 from clickflow.operators.evaluation import confusion_matrix, weighted_precision, weighted_recall
 from clickflow.operators.model import ClickModel, fit_classifier, objective_history
 from clickflow.operators.split import is_train
-from clickflow.operators.vocabulary import fit_vocabulary, sizes_dict, vocabulary_sizes
+from clickflow.operators.vocabulary import fit_vocabulary, vocabulary_k
 from clickflow.operators.weighting import class_weight, click_ratio
 from clickflow.session import work_path
 from clickflow.sources.json_lines import read_json_impressions
@@ -102,7 +102,7 @@ def train(impressions: DataFrame, model_path: str | None = None, before_split: b
         basis = train_rows
         ratio = click_ratio(counts["train_pos"], counts["train_neg"])
     vocabulary = fit_vocabulary(basis)
-    sizes = sizes_dict(vocabulary_sizes(vocabulary))
+    sizes = vocabulary_k(vocabulary)
     draft = ClickModel(0.0, [], vocabulary, sizes, whole_suffix)
     weighted = draft.index(train_rows.withColumn("weight", class_weight(LABEL, ratio)), keep_source=False)
     classifier = fit_classifier(weighted, reg_param=reg_param, max_iter=max_iter)
