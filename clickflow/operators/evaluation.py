@@ -136,6 +136,8 @@ def precision_recall_by_threshold(scored: DataFrame, thresholds: list[float] | N
     y = F.col(label).cast("double")
     hist = scored.groupBy(exceeded.alias("j")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(y == 1.0).alias("clicks"))
+    # At most len(thresholds) + 1 rows: computed once, then used twice below.
+    hist = spark.createDataFrame(hist.collect(), "j int, n bigint, clicks bigint")
     grid = spark.createDataFrame([(i + 1, t) for i, t in enumerate(ts)], "i int, threshold double")
     # A row exceeding j thresholds is predicted a click at thresholds 1..j.
     joined = grid.crossJoin(F.broadcast(hist)).where(F.col("j") >= F.col("i"))
@@ -160,7 +162,8 @@ def lift_by_decile(scored: DataFrame, key: str = "impid", label: str = LABEL, p:
     rows = scored.select(F.col(p).alias("p"), F.col(key).alias("k"), F.col(label).cast("double").alias("y"))
     ranked = position_in_group(rows, [], [F.col("p").desc(), F.col("k").asc_nulls_last()], "pos",
                                spread_ties=True)
-    total = rows.agg(F.count(F.lit(1)).alias("N"), F.count_if(F.col("y") == 1.0).alias("all_clicks"))
+    # Totals from the stored ranked rows, so the input is not computed again.
+    total = ranked.agg(F.count(F.lit(1)).alias("N"), F.count_if(F.col("y") == 1.0).alias("all_clicks"))
     with_n = ranked.crossJoin(F.broadcast(total))
     decile = (F.floor(F.col("pos") * groups / F.col("N")) + 1).cast("int")
     per = with_n.groupBy(decile.alias("decile")).agg(

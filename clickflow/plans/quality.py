@@ -55,26 +55,24 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_impressions_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated rows and repeated impression ids of the labelled log.
 
-    Whole rows are grouped first (null equals null, NaN equals NaN), then the
-    distinct rows are grouped by impid; both aggregates combine map-side.
+    One chain of aggregates: whole rows are grouped first (null equals null,
+    NaN equals NaN), the distinct rows are grouped by impid (nulls form one
+    group), and one final aggregate sums those groups. Each step combines
+    map-side, so copies of one row or one id are reduced before a shuffle.
     """
     df = read_impressions(spark, folder)
     whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_id = whole.where(F.col("impid").isNotNull()).groupBy("impid").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("variants"))
-    id_stats = per_id.agg(
-        F.count(F.lit(1)).alias("distinct_impid"),
-        F.count_if(F.col("rows") > 1).alias("repeated_impid"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_impid"))
-    row_stats = whole.agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(F.col("impid").isNull(), F.col("copies")).otherwise(0)).alias("null_impid"))
-    return row_stats.crossJoin(id_stats).select(
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("null_impid", F.lit(0)).cast("bigint").alias("null_impid"),
-        "distinct_impid", "repeated_impid",
-        (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("extra_copies"),
-        "conflicting_impid")
+    per_id = whole.groupBy("impid").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("variants"))
+    has_id = F.col("impid").isNotNull()
+    totals = per_id.agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(~has_id, F.col("rows")).otherwise(0)).alias("null_impid"),
+        F.count("impid").alias("distinct_impid"),
+        F.count_if(has_id & (F.col("rows") > 1)).alias("repeated_impid"),
+        (F.sum("rows") - F.sum("variants")).alias("extra_copies"),
+        F.count_if(has_id & (F.col("variants") > 1)).alias("conflicting_impid"))
+    return totals.select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (
+        "rows", "null_impid", "distinct_impid", "repeated_impid", "extra_copies", "conflicting_impid")])
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
