@@ -10,42 +10,52 @@ from clickflow.plans.training import trained
 
 
 def _holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored holdout rows of the folder's click model."""
     return trained(spark, folder).holdout().select("impid", "label", "probability", "prediction")
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout rows by actual and predicted class, all four cells."""
     return ev.confusion_matrix(_holdout(spark, folder))
 
 
 def weighted_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout precision averaged over classes by their share of actual rows."""
     return ev.weighted_precision(ev.confusion_matrix(_holdout(spark, folder)))
 
 
 def weighted_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout recall averaged over classes by their share of actual rows."""
     return ev.weighted_recall(ev.confusion_matrix(_holdout(spark, folder)))
 
 
 def holdout_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact holdout ROC area, ties counting one half."""
     return ev.roc_auc(_holdout(spark, folder))
 
 
 def holdout_roc_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout ROC area from a 1,000-bin histogram, one pass without sorting."""
     return ev.roc_auc_binned(_holdout(spark, folder))
 
 
 def holdout_log_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout mean log loss and Brier score."""
     return ev.log_loss(_holdout(spark, folder))
 
 
 def calibration_by_bin(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean probability beside observed click rate per tenth of probability."""
     return ev.calibration_by_bin(_holdout(spark, folder))
 
 
 def lift_by_score_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Click rate, lift and cumulative recall per holdout score decile."""
     return ev.lift_by_decile(_holdout(spark, folder))
 
 
 def precision_recall_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall at thresholds 0.05 to 0.95."""
     return ev.precision_recall_by_threshold(_holdout(spark, folder))
 
 
