@@ -71,6 +71,7 @@ FROM impressions"""
 
 
 def encode_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """impid, raw appOrSite and its channel code (1.0 app, 0.0 site, -1.0 else)."""
     return read_impressions(spark, folder).select(
         "impid", "appOrSite", fn.encode_channel("appOrSite").alias("channel"))
 
@@ -79,6 +80,7 @@ ENCODE_CHANNEL_SQL = f"SELECT impid, appOrSite, {CHANNEL_SQL} AS channel FROM im
 
 
 def normalize_os(spark: SparkSession, folder: str) -> DataFrame:
+    """impid, raw os and its OS family."""
     return read_impressions(spark, folder).select("impid", "os", fn.normalize_os("os").alias("os_family"))
 
 
@@ -86,6 +88,7 @@ NORMALIZE_OS_SQL = f"SELECT impid, os, {OS_FAMILY_SQL} AS os_family FROM impress
 
 
 def stringify_size(spark: SparkSession, folder: str) -> DataFrame:
+    """impid and the creative size as category text."""
     return read_impressions(spark, folder).select("impid", fn.stringify_size("size").alias("size_text"))
 
 
@@ -93,6 +96,7 @@ STRINGIFY_SIZE_SQL = f"SELECT impid, {SIZE_TEXT_SQL} AS size_text FROM impressio
 
 
 def replace_null_literals(spark: SparkSession, folder: str) -> DataFrame:
+    """impid, publisher, type and user with the text 'null' replaced by 'N/A'."""
     return read_impressions(spark, folder).select(
         "impid", *[fn.replace_null_literal(c).alias(c) for c in ("publisher", "type", "user")])
 
@@ -106,6 +110,7 @@ FROM impressions"""
 
 
 def strip_subcategories(spark: SparkSession, folder: str) -> DataFrame:
+    """impid and interests with each hyphen-and-digit deleted."""
     return read_impressions(spark, folder).select("impid", fn.strip_subcategories("interests").alias("interests"))
 
 
@@ -113,6 +118,7 @@ STRIP_SUBCATEGORIES_SQL = "SELECT impid, regexp_replace(interests, '-[0-9]', '',
 
 
 def strip_subcategories_whole(spark: SparkSession, folder: str) -> DataFrame:
+    """impid and interests with each hyphen and all its digits deleted."""
     return read_impressions(spark, folder).select(
         "impid", fn.strip_subcategories("interests", whole_suffix=True).alias("interests"))
 
@@ -122,6 +128,7 @@ STRIP_SUBCATEGORIES_WHOLE_SQL = ("SELECT impid, regexp_replace(interests, '-[0-9
 
 
 def filter_interest_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """impid and the cleaned interest list: IAB codes only."""
     return read_impressions(spark, folder).select("impid", fn.filter_interest_tags("interests").alias("interests"))
 
 
@@ -129,6 +136,7 @@ FILTER_INTEREST_TAGS_SQL = f"SELECT impid, {INTERESTS_SQL} AS interests FROM imp
 
 
 def encode_label(spark: SparkSession, folder: str) -> DataFrame:
+    """impid, raw label and its numeric code."""
     return read_impressions(spark, folder).select("impid", "label", fn.encode_label("label").alias("label_code"))
 
 
@@ -136,6 +144,7 @@ ENCODE_LABEL_SQL = "SELECT impid, label, CAST(label AS DOUBLE) AS label_code FRO
 
 
 def decode_label(spark: SparkSession, folder: str) -> DataFrame:
+    """impid and the label decoded back from its numeric code."""
     return read_impressions(spark, folder).select(
         "impid", fn.decode_label(fn.encode_label("label")).alias("decoded"))
 
