@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 from pyspark.sql import functions as F
@@ -89,10 +91,20 @@ def test_fill_defaults_leaves_mistyped_defaults(spark):
     assert rows["b"]["os"] == "iOS" and not math.isnan(rows["b"]["bidfloor"])
 
 
-def test_cleaning_plan_has_no_shuffle_or_python(spark):
-    plan = clean_impressions(dirty_frame(spark))._jdf.queryExecution().executedPlan().toString()
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
+
+
+def test_cleaning_plan_has_no_shuffle_or_python(spark, sf0001):
+    from clickflow.sources.tables import read_impressions
+    plan = _plan(clean_impressions(read_impressions(spark, sf0001)))
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    # The whole cleaning projection is code-generated, fused with the scan.
+    assert "* Project" in plan
 
 
 def test_clean_and_store_partitions_by_day(spark, sf0001, tmp_path):
