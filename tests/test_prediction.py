@@ -85,3 +85,15 @@ def test_json_learn_and_predict_jobs(spark, tmp_path):
     out = predict_job(spark, str(src), str(tmp_path / "model"), str(tmp_path / "out"), input_format="json")
     assert out.count() == 400
     assert out.where(F.col("bidFloor").isNull()).count() == 0
+
+
+def test_scoring_plan_has_no_shuffle_or_python(spark, sf0001):
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        prediction.predict_clicks(spark, sf0001).explain(mode="formatted")
+    plan = out.getvalue()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "(" in line]
+    assert exchanges and all("BroadcastExchange" in line for line in exchanges)
+    assert "Python" not in plan
