@@ -20,17 +20,29 @@ from clickflow.session import BROADCAST_ROW_LIMIT, materialize
 HOT_VALUES = 100_000
 
 
-def value_counts(df: DataFrame, features: list[str] = preset.CATEGORICAL_FEATURES) -> DataFrame:
-    """(feature, value, n): rows per non-null value of each feature, values as text."""
-    entries = F.array(*[
+def _cells(features: list[str]) -> Column:
+    """Each row's (feature, value-as-text) pairs, to be expanded with inline."""
+    return F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value"))
         for f in features
     ])
-    pairs = df.select(F.inline(entries))
+
+
+def value_counts(df: DataFrame, features: list[str] = preset.CATEGORICAL_FEATURES) -> DataFrame:
+    """(feature, value, n): rows per non-null value of each feature, values as text."""
+    pairs = df.select(F.inline(_cells(features)))
     return pairs.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(
         F.count(F.lit(1)).alias("n"))
 
 
+def value_counts_by(df: DataFrame, key: str, features: list[str] = preset.CATEGORICAL_FEATURES) -> DataFrame:
+    """(key, feature, value, n): value counts per value of ``key`` (such as a
+    cross-validation fold), from one aggregate."""
+    pairs = df.select(key, F.inline(_cells(features)))
+    return pairs.where(F.col("value").isNotNull()).groupBy(key, "feature", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def rank_values(counts: DataFrame) -> DataFrame:
     """Number values of each feature from 0 by falling n, ties by ascending value.
 

@@ -84,11 +84,13 @@ def _counts(rows: DataFrame) -> dict:
 
 def train(impressions: DataFrame, model_path: str | None = None, before_split: bool = False,
           reg_param: float = 0.0, whole_suffix: bool = False, max_iter: int = preset.MAX_ITER,
-          rows: DataFrame | None = None) -> TrainResult:
+          rows: DataFrame | None = None, vocabulary: DataFrame | None = None,
+          ratio: float | None = None) -> TrainResult:
     """Fit the click model on labelled impressions and optionally save it.
 
     Raises TrainingDataError when the training rows are empty or hold one
-    class. ``rows`` reuses already prepared rows (see :func:`prepare_labelled`).
+    class. ``rows`` reuses already prepared rows (see :func:`prepare_labelled`);
+    ``vocabulary`` and ``ratio`` reuse ones already fitted on the training side.
     """
     if rows is None:
         rows = prepare_labelled(impressions, whole_suffix).persist(StorageLevel.MEMORY_AND_DISK)
@@ -97,11 +99,12 @@ def train(impressions: DataFrame, model_path: str | None = None, before_split: b
     train_rows = rows.where(usable & F.col("is_train"))
     if before_split:
         basis = rows.where(usable)
-        ratio = click_ratio(counts["all_pos"], counts["all_neg"])
+        fitted_ratio = click_ratio(counts["all_pos"], counts["all_neg"])
     else:
         basis = train_rows
-        ratio = click_ratio(counts["train_pos"], counts["train_neg"])
-    vocabulary = fit_vocabulary(basis)
+        fitted_ratio = click_ratio(counts["train_pos"], counts["train_neg"])
+    ratio = fitted_ratio if ratio is None else ratio
+    vocabulary = fit_vocabulary(basis) if vocabulary is None else vocabulary
     sizes = vocabulary_k(vocabulary)
     draft = ClickModel(0.0, [], vocabulary, sizes, whole_suffix)
     weighted = draft.index(train_rows.withColumn("weight", class_weight(LABEL, ratio)), keep_source=False)

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import evaluation as ev
 from clickflow.operators.split import fold_of
+from clickflow.operators.vocabulary import rank_values, value_counts_by
+from clickflow.operators.weighting import click_ratio
 from clickflow.plans.training import prepare_labelled, train, trained
+from clickflow.session import materialize
 from clickflow.sources.tables import read_impressions
 
 PENALTIES = [0.0, 0.001, 0.01, 0.1, 1.0]
@@ -22,13 +25,26 @@ PENALTIES = [0.0, 0.001, 0.01, 0.1, 1.0]
 def cross_validated_metrics(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """Per fold: holdout size, ROC area, weighted precision and recall of a
     model whose weights, vocabularies and coefficients were fitted on the
-    other folds."""
+    other folds.
+
+    One aggregate counts every (fold, feature, value) and every (fold, class);
+    each fold's vocabulary and class ratio come from summing the other folds'
+    counts, so the rows are read once for all vocabularies, not once a fold.
+    """
     base = prepare_labelled(read_impressions(spark, folder)).withColumn("fold", fold_of("impid", folds=folds))
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    usable = base.where(F.col("usable"))
+    counts = materialize(value_counts_by(usable, "fold"), "fold-counts")
+    classes = {(r.fold, r.label): r.n for r in
+               usable.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
     frames = []
     for k in range(folds):
         rows = base.withColumn("is_train", F.col("fold") != k)
-        result = train(None, rows=rows)
+        pos = sum(n for (f, y), n in classes.items() if f != k and y == 1.0)
+        neg = sum(n for (f, y), n in classes.items() if f != k and y == 0.0)
+        others = counts.where(F.col("fold") != k).groupBy("feature", "value").agg(F.sum("n").alias("n"))
+        vocabulary = materialize(rank_values(others), "vocabulary")
+        result = train(None, rows=rows, vocabulary=vocabulary, ratio=click_ratio(pos, neg))
         scored = result.holdout().select("label", "probability", "prediction")
         cm = ev.confusion_matrix(scored)
         # Each fold's metrics are one row; collect them so the fold's rows
