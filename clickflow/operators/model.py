@@ -62,17 +62,27 @@ def fit_classifier(train: DataFrame, label: str = preset.LABEL, weight: str = "w
     Minimizes sum(w * logloss) / sum(w) (+ reg_param / 2 * |beta_std|^2) with
     an intercept, standardized features, at most ``max_iter`` iterations.
     """
+    return fit_classifiers(train, [reg_param], label, weight, max_iter, tol)[0]
+
+
+def fit_classifiers(train: DataFrame, reg_params: list[float], label: str = preset.LABEL,
+                    weight: str = "weight", max_iter: int = preset.MAX_ITER,
+                    tol: float = preset.TOLERANCE) -> list[LogisticRegressionModel]:
+    """One fit per penalty, all on one cached copy of the assembled rows."""
     # The solver passes over the rows once per iteration: keep the assembled
     # vectors in memory (spilling to local disk) instead of re-running the
-    # lookups for each pass.
+    # lookups for each pass and each penalty.
     assembled = assemble_features(train.select(*FEATURE_INPUTS, label, weight)).select(
         "features", label, weight).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         assembled.count()
-        lr = LogisticRegression(featuresCol="features", labelCol=label, weightCol=weight,
-                                maxIter=max_iter, tol=tol, regParam=reg_param, elasticNetParam=0.0,
-                                fitIntercept=True, standardization=True, family="binomial")
-        return lr.fit(assembled)
+        models = []
+        for reg_param in reg_params:
+            lr = LogisticRegression(featuresCol="features", labelCol=label, weightCol=weight,
+                                    maxIter=max_iter, tol=tol, regParam=reg_param, elasticNetParam=0.0,
+                                    fitIntercept=True, standardization=True, family="binomial")
+            models.append(lr.fit(assembled))
+        return models
     finally:
         assembled.unpersist()
 

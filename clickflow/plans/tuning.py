@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from clickflow.operators import evaluation as ev
 from clickflow.operators.split import fold_of
 from clickflow.operators.vocabulary import rank_values, value_counts_by
-from clickflow.operators.weighting import click_ratio
+from clickflow.operators.model import ClickModel, fit_classifiers
+from clickflow.operators.weighting import class_weight, click_ratio
 from clickflow.plans.training import prepare_labelled, train, trained
 from clickflow.session import materialize
 from clickflow.sources.tables import read_impressions
@@ -60,16 +61,26 @@ def cross_validated_metrics(spark: SparkSession, folder: str, folds: int = 5) ->
 
 def regularization_search(spark: SparkSession, folder: str, penalties: list[float] = PENALTIES) -> DataFrame:
     """Per ridge penalty: holdout ROC area and log loss; ``best`` marks the
-    highest area (ties to the smaller penalty)."""
-    rows = trained(spark, folder).rows
-    results = []
-    for lam in penalties:
-        scored = train(None, rows=rows, reg_param=lam).holdout().select("label", "probability")
+    highest area (ties to the smaller penalty).
+
+    Split, class weights and vocabularies are those of learn mode; the
+    training rows are indexed and assembled once and every penalty is fitted
+    on that cached copy.
+    """
+    result = trained(spark, folder)
+    model = result.model
+    c = result.counts
+    ratio = click_ratio(c["train_pos"], c["train_neg"])
+    weighted = model.index(result.train_rows.withColumn("weight", class_weight("label", ratio)), keep_source=False)
+    holdout = model.index(result.test_rows, keep_source=False)
+    scores = []
+    for lam, clf in zip(penalties, fit_classifiers(weighted, [float(p) for p in penalties])):
+        fitted = ClickModel(float(clf.intercept), [float(x) for x in clf.coefficients.toArray()],
+                            model.vocabulary, model.sizes)
+        scored = fitted.score_indexed(holdout).select("label", "probability")
         row = ev.roc_auc(scored).crossJoin(ev.log_loss(scored)).first()
-        results.append((float(lam), row["auc"], row["log_loss"]))
-    df = spark.createDataFrame(results, "lambda double, auc double, log_loss double")
+        scores.append((float(lam), row["auc"], row["log_loss"]))
+    df = spark.createDataFrame(scores, "lambda double, auc double, log_loss double")
     # One row per penalty in this window.
     w = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("lambda").asc())
     return df.withColumn("best", F.row_number().over(w) == 1)
-
-
