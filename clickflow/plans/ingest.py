@@ -74,4 +74,5 @@ def lateness_report(accepted: DataFrame) -> DataFrame:
 
 
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed: accepted rows and how late they landed after their event time."""
     return lateness_report(ingested(spark, folder)[0])
