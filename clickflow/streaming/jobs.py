@@ -29,8 +29,12 @@ from clickflow.streaming.landing import accepted, landed_stream
 ALLOWED_LATENESS = "30 days"
 
 
-def _run(stream_writer, checkpoint: str) -> StreamingQuery:
-    return stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(stream_writer, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start with the job's checkpoint: process what is there and stop, or,
+    with ``every`` (such as '1 minute'), keep running on that interval."""
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def _upsert_into(table: KeyedTable, key: str):
@@ -44,7 +48,7 @@ HOURLY_SCHEMA = "window_start timestamp, impressions bigint, clicks bigint, labe
 
 
 def start_hourly_click_rate(spark: SparkSession, table: str, out: str, checkpoint: str,
-                            allowed_lateness: str = ALLOWED_LATENESS) -> StreamingQuery:
+                            allowed_lateness: str = ALLOWED_LATENESS, every: str | None = None) -> StreamingQuery:
     """Hourly UTC event-time windows of the labelled feed, updated as rows land."""
     rows = accepted(landed_stream(spark, table), "learn").where(valid_epoch_seconds("timestamp"))
     windows = (rows.withColumn("event_time", F.timestamp_seconds("timestamp"))
@@ -53,7 +57,7 @@ def start_hourly_click_rate(spark: SparkSession, table: str, out: str, checkpoin
                .agg(*click_counts())
                .select(F.col("w.start").alias("window_start"), "impressions", "clicks", "labelled"))
     sink = _upsert_into(KeyedTable(spark, out, HOURLY_SCHEMA), "window_start")
-    return _run(windows.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return _run(windows.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every)
 
 
 def read_hourly_click_rate(spark: SparkSession, out: str) -> DataFrame:
@@ -64,14 +68,15 @@ BALANCE_SCHEMA = ("scope string, n_rows bigint, n_null_label bigint, n_negative
                   "batch_id bigint")
 
 
-def start_class_balance(spark: SparkSession, table: str, out: str, checkpoint: str) -> StreamingQuery:
+def start_class_balance(spark: SparkSession, table: str, out: str, checkpoint: str,
+                        every: str | None = None) -> StreamingQuery:
     """Running class counts of the labelled feed."""
     rows = accepted(landed_stream(spark, table), "learn")
     counts = rows.groupBy(F.lit("all").alias("scope")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label").isNull()).alias("n_null_label"),
         F.count_if(~F.col("label")).alias("n_negative"), F.count_if(F.col("label")).alias("n_positive"))
     sink = _upsert_into(KeyedTable(spark, out, BALANCE_SCHEMA), "scope")
-    return _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every)
 
 
 def read_class_balance(spark: SparkSession, out: str) -> DataFrame:
@@ -108,13 +113,14 @@ def _first_arrival_filter():
     return keep_first_arrival
 
 
-def start_dedupe(spark: SparkSession, table: str, out: str, checkpoint: str) -> StreamingQuery:
+def start_dedupe(spark: SparkSession, table: str, out: str, checkpoint: str,
+                 every: str | None = None) -> StreamingQuery:
     """First arrival of each impression id of the labelled feed, appended once."""
     rows = accepted(landed_stream(spark, table), "learn").where(F.col("impid").isNotNull())
     kept = rows.select("impid", "file", "line_no", "arrived_at", "timestamp", "label").groupBy(
         "impid").applyInPandasWithState(_first_arrival_filter(), KEPT_SCHEMA, "seen boolean", "append",
                                         GroupStateTimeout.NoTimeout)
-    return _run(kept.writeStream.format("parquet").option("path", out), checkpoint)
+    return _run(kept.writeStream.format("parquet").option("path", out), checkpoint, every)
 
 
 def read_dedupe(spark: SparkSession, out: str) -> DataFrame:
@@ -124,7 +130,8 @@ def read_dedupe(spark: SparkSession, out: str) -> DataFrame:
 SCORED_SCHEMA = "file string, line_no bigint, impid string, probability double, label boolean"
 
 
-def start_scoring(spark: SparkSession, table: str, out: str, checkpoint: str, model: ClickModel) -> StreamingQuery:
+def start_scoring(spark: SparkSession, table: str, out: str, checkpoint: str, model: ClickModel,
+                  every: str | None = None) -> StreamingQuery:
     """Scores of accepted predict-feed lines with a saved model, appended once.
     The vocabulary lookups are stream-static joins against the model's tables."""
     rows = accepted(landed_stream(spark, table), "predict")
@@ -133,7 +140,7 @@ def start_scoring(spark: SparkSession, table: str, out: str, checkpoint: str, mo
     scored = model.score(cleaned, keep_source=False).select(
         "file", "line_no", F.col("__impid").alias("impid"), "probability",
         (F.col("probability") > preset.DECISION_THRESHOLD).alias("label"))
-    return _run(scored.writeStream.format("parquet").option("path", out), checkpoint)
+    return _run(scored.writeStream.format("parquet").option("path", out), checkpoint, every)
 
 
 def read_scoring(spark: SparkSession, out: str) -> DataFrame:
@@ -144,7 +151,7 @@ UNSEEN_SCHEMA = "day date, rows bigint, unseen bigint, batch_id bigint"
 
 
 def start_unseen_publishers(spark: SparkSession, table: str, out: str, checkpoint: str,
-                            vocabulary: DataFrame) -> StreamingQuery:
+                            vocabulary: DataFrame, every: str | None = None) -> StreamingQuery:
     """Per UTC landing day: requests and those whose cleaned publisher the
     training vocabulary lacks. The publisher vocabulary is read once and
     joined to the stream (broadcast when its checked size allows)."""
@@ -156,7 +163,7 @@ def start_unseen_publishers(spark: SparkSession, table: str, out: str, checkpoin
     per_day = flagged.groupBy(utc_date(F.unix_seconds("arrived_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("__seen").isNull()).alias("unseen"))
     sink = _upsert_into(KeyedTable(spark, out, UNSEEN_SCHEMA), "day")
-    return _run(per_day.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return _run(per_day.writeStream.outputMode("update").foreachBatch(sink), checkpoint, every)
 
 
 def read_unseen_publishers(spark: SparkSession, out: str) -> DataFrame:

@@ -55,8 +55,9 @@ def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger
 
 
 def start_landing(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                  max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Process every file landed so far into the landed-lines table, then stop."""
+                  max_files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
+    """Process every file landed so far into the landed-lines table, then
+    stop; with ``every`` (such as '1 minute'), keep running on that interval."""
     parsed = parse_lines(first_deliveries(landed_lines_stream(spark, landing, max_files_per_trigger)))
     feed = feed_of("file")
     parsed = parsed.withColumns({
@@ -64,8 +65,9 @@ def start_landing(spark: SparkSession, landing: str, table: str, checkpoint: str
         preset.LABEL: F.when(feed != "predict", F.col(preset.LABEL)),
     })
     cols = [c.strip().split(" ")[0].strip("`") for c in LANDED_SCHEMA.split(", ")]
-    return (parsed.select(*cols).writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(table))
+    writer = parsed.select(*cols).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(table)
 
 
 def landed_table(spark: SparkSession, table: str) -> DataFrame:
