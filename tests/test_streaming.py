@@ -97,3 +97,17 @@ def test_stream_scores_equal_batch_scores(spark, tmp_path, sf0001):
     batch = model.score(clean_impressions(lines, labelled=False), keep_source=False)
     want = {(r.file, r.line_no): r.probability for r in batch.collect()}
     assert streamed == want and len(want) == 2
+
+
+def test_continuous_landing_picks_up_new_files(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "landed")
+    first, second = _deliveries()[0], _deliveries()[1]
+    spark.createDataFrame(first, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    query = start_landing(spark, landing, table, str(tmp_path / "ck"), every="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame(second, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert landed_table(spark, table).count() == len(first) + len(second)
