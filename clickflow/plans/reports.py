@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickflow.functions import cleaning as fn
 from clickflow.functions.time import utc_date, utc_hour, utc_week_start, valid_epoch_seconds
 from clickflow.operators.aggregates import click_counts, click_rates, with_ctr
+from clickflow.operators.ranking import position_in_group
 from clickflow.sources.tables import read_impressions
 
 # SQL fragments of the cleaning rules, for statements over the raw tables.
@@ -215,3 +216,26 @@ SELECT publisher, week_start, impressions, clicks, labelled, ctr,
   lag(ctr) OVER (PARTITION BY publisher ORDER BY week_start) AS prev_ctr,
   ctr - lag(ctr) OVER (PARTITION BY publisher ORDER BY week_start) AS ctr_change
 FROM w WHERE publisher <> 'N/A'"""
+
+
+FREQUENCY_CAP = 20
+
+
+def user_frequency_cap_report(spark: SparkSession, folder: str, cap: int = FREQUENCY_CAP) -> DataFrame:
+    """Click rate by how many impressions the user has already seen that UTC
+    day, to set frequency caps.
+
+    Each impression with a raw user and a usable timestamp gets its exposure:
+    its 1-based position among the user's impressions of the day, by
+    timestamp then impid; exposures above ``cap`` are reported as ``cap + 1``
+    (meaning "more than cap"). Positions come from the distributed ranking, so
+    a shared device id with a tenth of all rows spans many tasks instead of
+    filling one window partition.
+    """
+    df = read_impressions(spark, folder).where(F.col("user").isNotNull() & valid_epoch_seconds("timestamp"))
+    rows = df.select("user", utc_date("timestamp").alias("day"), "timestamp", "impid", "label")
+    ranked = position_in_group(rows, ["user", "day"],
+                               [F.col("timestamp").asc(), F.col("impid").asc_nulls_last()], "seen",
+                               spread_ties=True)
+    exposure = F.least(F.col("seen") + 1, F.lit(cap + 1)).cast("int")
+    return click_rates(ranked, [exposure.alias("exposure")])

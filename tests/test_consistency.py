@@ -97,3 +97,22 @@ def test_score_distribution_counts(spark, sf0001):
     rows = prediction.score_distribution_by_day(spark, sf0001).collect()
     assert sum(r.rows for r in rows) == read_requests(spark, sf0001).count()
     assert all(r.p10 <= r.p50 <= r.p90 for r in rows)
+
+
+def test_frequency_cap_by_hand(spark, sf0001):
+    from clickflow.plans.reports import user_frequency_cap_report
+    rows = read_impressions(spark, sf0001).where(
+        F.col("user").isNotNull() & F.col("timestamp").isNotNull()
+        & (F.col("timestamp") < 100_000_000_000)).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.user, r.timestamp // 86400), []).append(r)
+    want = {}
+    for members in groups.values():
+        members.sort(key=lambda r: (r.timestamp, r.impid is None, r.impid or ""))
+        for i, r in enumerate(members):
+            e = min(i + 1, 21)
+            n, c = want.get(e, (0, 0))
+            want[e] = (n + 1, c + (r.label is True))
+    got = {r.exposure: (r.impressions, r.clicks) for r in user_frequency_cap_report(spark, sf0001).collect()}
+    assert got == want
