@@ -10,7 +10,6 @@ from clickflow import preset
 from clickflow.session import work_path
 from clickflow.sources.json_lines import (
     ACCEPTED_COLUMNS,
-    QUARANTINE_COLUMNS,
     accepted_rows,
     first_deliveries,
     parse_lines,
@@ -26,6 +25,8 @@ ACCEPTED_SCHEMA = ", ".join(
         ("publisher", "string"), ("size", "array<bigint>"), ("timestamp", "bigint"), ("type", "string"),
         ("user", "string"), ("label", "boolean"), ("arrived_at", "timestamp")])
 
+QUARANTINE_SCHEMA = "file string, line_no bigint, arrived_at timestamp, line string, reason string"
+
 
 def ingest_job(lines: DataFrame, accepted_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Read each path's earliest delivery, write accepted rows (with the
@@ -37,7 +38,7 @@ def ingest_job(lines: DataFrame, accepted_path: str, quarantine_path: str) -> tu
     quarantined_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
     parsed.unpersist()
     return (spark.read.schema(ACCEPTED_SCHEMA).parquet(accepted_path),
-            spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS))
+            spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path))
 
 
 _INGESTED: dict[tuple, tuple[DataFrame, DataFrame]] = {}
