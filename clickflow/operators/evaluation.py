@@ -72,7 +72,8 @@ def roc_auc(scored: DataFrame, label: str = LABEL, p: str = P, by: list[str] | N
     """
     by = by or []
     rows = scored.select(*by, F.col(p).alias("p"), F.col(label).cast("double").alias("y"))
-    ranked = position_in_group(rows, by, [F.col("p").asc()], "pos", spread_ties=True)
+    # Segments are few (such as channel x OS family), so their offsets are small.
+    ranked = position_in_group(rows, by, [F.col("p").asc()], "pos", spread_ties=True, bounded_groups=True)
     per_score = ranked.groupBy(*by, "p").agg(
         F.min("pos").alias("lo"), F.max("pos").alias("hi"),
         F.count_if(F.col("y") == 1.0).alias("pos_n"), F.count_if(F.col("y") == 0.0).alias("neg_n"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.session import materialize
+from clickflow.session import materialize, small_side
 
 _ROW = "__row"
 _PART = "__part"
@@ -24,7 +24,7 @@ _BEFORE = "__before"
 
 def position_in_group(df: DataFrame, group: list[str], order: list[Column],
                       out: str = "position", spread_ties: bool = False,
-                      unique_order: bool = False) -> DataFrame:
+                      unique_order: bool = False, bounded_groups: bool = False) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group under ``order``.
 
     ``group`` (non-null keys) may be empty for a position over the whole
@@ -37,6 +37,12 @@ def position_in_group(df: DataFrame, group: list[str], order: list[Column],
     are added, so ids never change between the two reads. With
     ``unique_order`` (no two rows share a sort key) a recomputed sort yields
     the same ids, and the caller materializes the result instead.
+
+    The offsets table has one row per (partition, group). With
+    ``bounded_groups`` (a handful of groups, such as features) it is broadcast
+    directly; otherwise it is stored and broadcast only when its checked size
+    allows, else shuffle-joined on (partition, group), which also splits a
+    heavy group over tasks.
     """
     sort_key = [F.col(g) for g in group] + list(order)
     if spread_ties:
@@ -53,7 +59,12 @@ def position_in_group(df: DataFrame, group: list[str], order: list[Column],
     w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     if group:
         w = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn(_BEFORE, F.coalesce(F.sum(_N).over(w), F.lit(0)))
-    joined = tagged.join(F.broadcast(blocks.select(*keys, _FIRST, _BEFORE)), keys)
+    offsets = blocks.withColumn(_BEFORE, F.coalesce(F.sum(_N).over(w), F.lit(0))).select(*keys, _FIRST, _BEFORE)
+    if group and not bounded_groups:
+        offsets = small_side(materialize(offsets, "offsets"))
+    else:
+        # Bounded by partitions x (number of groups).
+        offsets = F.broadcast(offsets)
+    joined = tagged.join(offsets, keys)
     return joined.withColumn(out, F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST)).drop(
         _ROW, _PART, _FIRST, _BEFORE, "__tie")

@@ -114,3 +114,19 @@ def test_long_lookup_equals_row_lookup(spark):
         want = {(r.impid, r.feature): r.idx for r in cells.join(
             vocab, ["feature", "value"], "left").select("impid", "feature", "idx").collect()}
         assert got == want
+
+
+def test_positions_exact_when_offsets_are_shuffle_joined(spark, monkeypatch):
+    from clickflow.operators import ranking
+    # Treat every offsets table as too large to broadcast.
+    monkeypatch.setattr(ranking, "small_side", lambda df, limit=0: df)
+    rnd = random.Random(9)
+    rows = [(f"g{rnd.randint(0, 40)}", rnd.randint(0, 9), f"v{i}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, n int, v string").repartition(5)
+    got = {(r["g"], r["v"]): r["pos"] for r in ranking.position_in_group(
+        df, ["g"], [F.col("n").desc(), F.col("v").asc()], "pos").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[1], r[2]))
+        want.update({(g, r[2]): i for i, r in enumerate(ordered)})
+    assert got == want
