@@ -16,6 +16,9 @@ def write_predictions(df: DataFrame, path: str, single_file: bool = False) -> No
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export folder back with every column as text."""
+    """Read an export folder back with every column as text. Quoted values
+    may span lines (free text such as city names is written as given), so
+    each part file is read whole."""
     schema = ", ".join(f"`{c}` string" for c in preset.EXPORT_COLUMNS)
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+            .option("multiLine", True).csv(path))

@@ -97,3 +97,20 @@ def test_scoring_plan_has_no_shuffle_or_python(spark, sf0001):
     exchanges = [line for line in plan.splitlines() if "Exchange" in line and "(" in line]
     assert exchanges and all("BroadcastExchange" in line for line in exchanges)
     assert "Python" not in plan
+
+
+def test_csv_export_keeps_awkward_text(spark, tmp_path):
+    from clickflow.sources.csv_export import read_predictions, write_predictions
+    # Made-up export rows with commas, quotes and a line break inside values.
+    cols = preset.EXPORT_COLUMNS
+    row = {c: None for c in cols}
+    row.update({"label": True, "city": 'Saint-Denis, "Nord"\nannexe', "size": "[320, 50]", "bidFloor": 0.5,
+                "timestamp": 1790000000, "interests": "IAB1,IAB2"})
+    schema = ", ".join(f"`{c}` {'boolean' if c == 'label' else 'double' if c == 'bidFloor' else 'bigint' if c == 'timestamp' else 'string'}"
+                       for c in cols)
+    df = spark.createDataFrame([tuple(row[c] for c in cols)], schema)
+    write_predictions(df, str(tmp_path / "out"))
+    back = read_predictions(spark, str(tmp_path / "out")).collect()
+    assert len(back) == 1
+    assert back[0].city == row["city"] and back[0].size == "[320, 50]" and back[0].interests == "IAB1,IAB2"
+    assert back[0].label == "true"
