@@ -192,7 +192,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     # Counts by size: the least size of which no more than COMMON_WORDS words are.
     sizes = sorted(vocabulary.groupBy(F.floor(F.log2("n")).alias("size")).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
     distinct, tokens = (sum(row[i] for row in sizes) for i in (1, 2))
-    least, held = 64, 0
+    least, held = 62, 0
     for size, n, _ in sizes:
         held += n
         if held > COMMON_WORDS:
