@@ -119,6 +119,9 @@ def signature_rules() -> list[Rule]:
     rules = [Rule(label, keyword.encode(), priority, certainty, _compiled(form.format(f"(?:{name})")))
              for label, (keyword, *names) in LICENSES.items() for name in names
              for priority, certainty, form in FORMS]
+    # Names with the word license in them tell enough alone.
+    rules += [Rule(label, keyword.encode(), 2, 0.7, _compiled(f"(?:{name})"))
+              for label, (keyword, *names) in LICENSES.items() for name in names if "license" in name]
     rules += [Rule(label, keyword.encode(), priority, certainty, _compiled(pattern))
               for label, keyword, priority, certainty, pattern in STATEMENTS]
     return sorted(rules, key=lambda r: -r.priority)
