@@ -23,6 +23,8 @@ SAMPLE_DOCUMENTS = 4_000
 UNKNOWN = "und"
 # Bytes of the longest piece used, and of the parts that longer words are read in.
 PIECE_BYTES, WORD_BYTES = 14, 40
+# Words scored together; their segmentations take some kilobytes each.
+WORDS_AT_ONCE = 8_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS = 18
 # A worker remembers the scores of words, one for each slot of a fixed table.
@@ -150,7 +152,8 @@ def _predict(model: Unigrams):
                     parts.append(word[at:at + WORD_BYTES])
                     of.append(i)
             if parts:
-                sums = np.stack([np.bincount(of, s, len(unique)) for s in model.score_words(parts).T], axis=1)
+                found = np.concatenate([model.score_words(parts[i:i + WORDS_AT_ONCE]) for i in range(0, len(parts), WORDS_AT_ONCE)])
+                sums = np.stack([np.bincount(of, s, len(unique)) for s in found.T], axis=1)
                 by_word[new] = sums[new]
                 memo.put(unique[new], sums[new])
             sums = np.concatenate([np.zeros((1, len(model.langs))), np.cumsum(by_word[which], axis=0)])[words.first]

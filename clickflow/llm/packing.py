@@ -29,12 +29,12 @@ END_ID = 2
 # Lengths are counted in steps of a 256th of the window.
 STEPS = 256
 STEP = WINDOW // STEPS
-# Words whose ids a worker remembers.
-KNOWN_WORDS = 400_000
+# Words whose ids a worker remembers: the first it meets, which holds the common ones.
+KNOWN_WORDS = 200_000
 # Tails that one task packs greedily, on average.
 GREEDY_TAILS = 20_000
 
-_known: dict[str, dict[str, bytes]] = {}
+_known: dict[str, tuple[object, dict[str, bytes]]] = {}
 
 
 def _cut(tokenizer_path: str):
@@ -43,14 +43,14 @@ def _cut(tokenizer_path: str):
     def cut(batches):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        ids = _known.setdefault(tokenizer_path, {})
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark spreads the work
+        if tokenizer_path not in _known:
+            _known[tokenizer_path] = (Tokenizer.from_file(tokenizer_path), {})
+        tokenizer, ids = _known[tokenizer_path]
         end = np.uint32(END_ID).tobytes()
         for batch in text_slices(batches):
             # The tokenizer never joins across spaces, so words are encoded once.
             texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column("text").to_pylist()]
-            if len(ids) > KNOWN_WORDS:
-                ids.clear()
             new = list({w for words in texts for w in words}.difference(ids))
             for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 ids[word] = np.array(code.ids, "<u4").tobytes()
@@ -60,6 +60,9 @@ def _cut(tokenizer_path: str):
                 total = len(code) // 4
                 rows += [(i, at, min(WINDOW, total - at), zlib.crc32(code[4 * at:4 * (at + WINDOW)]), total)
                          for at in range(0, total, WINDOW)]
+            if len(ids) > KNOWN_WORDS:
+                for word in new:
+                    del ids[word]
             i, *columns = (np.array(c, np.int64) for c in zip(*rows))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(i)), *map(pa.array, columns)],
                                              names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])

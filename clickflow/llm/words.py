@@ -1,6 +1,6 @@
 """Words and word shingles of Arrow text columns, computed on whole byte buffers.
 
-A task reads its texts in slices of a few megabytes. Word borders, lower-casing
+A task reads its texts in slices of a megabyte. Word borders, lower-casing
 of A-Z and word hashes come from numpy operations over a slice's bytes, so no
 Python object is made per word.
 """
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at a time; one longer text is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
