@@ -24,7 +24,7 @@ _BEFORE = "__before"
 
 def position_in_group(df: DataFrame, group: list[str], order: list[Column],
                       out: str = "position", spread_ties: bool = False,
-                      unique_order: bool = False, bounded_groups: bool = False) -> DataFrame:
+                      bounded_groups: bool = False) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group under ``order``.
 
     ``group`` (non-null keys) may be empty for a position over the whole
@@ -34,9 +34,8 @@ def position_in_group(df: DataFrame, group: list[str], order: list[Column],
     over many tasks instead of landing in one.
 
     The tagged rows are written to the checkpoint folder before the offsets
-    are added, so ids never change between the two reads. With
-    ``unique_order`` (no two rows share a sort key) a recomputed sort yields
-    the same ids, and the caller materializes the result instead.
+    are added: a second run of the sort may put its partition borders elsewhere,
+    and its ids would not fit the offsets of the first.
 
     The offsets table has one row per (partition, group). With
     ``bounded_groups`` (a handful of groups, such as features) it is broadcast
@@ -49,9 +48,7 @@ def position_in_group(df: DataFrame, group: list[str], order: list[Column],
         df = df.withColumn("__tie", F.rand(17))
         sort_key.append(F.col("__tie"))
     ordered = df.orderBy(*sort_key)
-    tagged = ordered.withColumn(_ROW, F.monotonically_increasing_id())
-    if not unique_order:
-        tagged = materialize(tagged)
+    tagged = materialize(ordered.withColumn(_ROW, F.monotonically_increasing_id()))
     tagged = tagged.withColumn(_PART, F.shiftright(F.col(_ROW), 33))
     keys = [_PART] + group
     # One row per (partition, group): bounded by partitions + groups.

@@ -32,7 +32,9 @@ class KeyedTable:
     def _versions(self) -> list[int]:
         try:
             found = self.spark.read.parquet(f"{self.path}/versions").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted(r["version"] for r in found)
 

@@ -47,11 +47,10 @@ def rank_values(counts: DataFrame) -> DataFrame:
     """Number values of each feature from 0 by falling n, ties by ascending value.
 
     Spark compares strings by UTF-8 bytes, which orders like code points.
-    (feature, value) is unique, so the sort order is total; callers store the
-    result (see :func:`fit_vocabulary`).
+    (feature, value) is unique, so the order is total.
     """
     ranked = position_in_group(counts, ["feature"], [F.col("n").desc(), F.col("value").asc()], "idx",
-                               unique_order=True, bounded_groups=True)
+                               bounded_groups=True)
     return ranked.select("feature", "value", "n", "idx")
 
 
@@ -181,7 +180,7 @@ def update_vocabulary(old: DataFrame, batch_counts: DataFrame,
         F.col("o.idx").alias("idx"))
     new = merged.where(F.col("o.idx").isNull()).select("feature", "value", F.col("b.n").alias("n"))
     new_ranked = position_in_group(new, ["feature"], [F.col("n").desc(), F.col("value").asc()], "pos",
-                                   unique_order=True, bounded_groups=True)
+                                   bounded_groups=True)
     new_ranked = new_ranked.join(F.broadcast(sizes), "feature").select(
         "feature", "value", "n", (F.col("k") + F.col("pos")).alias("idx"))
     return materialize(known.unionByName(new_ranked))

@@ -41,16 +41,10 @@ def ingest_job(lines: DataFrame, accepted_path: str, quarantine_path: str) -> tu
             spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path))
 
 
-_INGESTED: dict[tuple, tuple[DataFrame, DataFrame]] = {}
-
-
 def ingested(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The folder's landed lines ingested once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _INGESTED:
-        root = work_path(spark, "ingest")
-        _INGESTED[key] = ingest_job(read_lines(spark, folder), f"{root}/accepted", f"{root}/quarantine")
-    return _INGESTED[key]
+    """The folder's landed lines as accepted and quarantined rows."""
+    root = work_path(spark, "ingest")
+    return ingest_job(read_lines(spark, folder), f"{root}/accepted", f"{root}/quarantine")
 
 
 def ingest_impression_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from clickflow.operators.model import ClickModel
 from clickflow.operators.rows import add_row_id, keep_raw, raw
 from clickflow.operators.upsert import KeyedTable
 from clickflow.operators.vocabulary import (
-    fit_vocabulary,
+    rank_values,
     lookup_cells,
     update_vocabulary,
     value_counts,
@@ -177,17 +177,33 @@ def upsert_predictions_by_impid(spark: SparkSession, folder: str) -> DataFrame:
     return table.merge(updates, "impid", [F.col("timestamp"), F.col("probability")])
 
 
+def update_saved_vocabulary(spark: SparkSession, path: str, batch: str, counts: DataFrame) -> DataFrame:
+    """Add a batch's value counts (feature, value, n) to the vocabulary saved at ``path``.
+
+    Values keep their index and new ones follow. ``path`` holds a table for each
+    version and the record of applied batches, whose newest row names the version
+    in use. A batch that is recorded already changes nothing, and one that was cut
+    short before its record is written again.
+    """
+    record = KeyedTable(spark, f"{path}/applied", "batch string, version int")
+    applied = {r.batch: r.version for r in record.read().collect()}
+    version = max(applied.values(), default=0)
+    table = lambda v: f"{path}/vocabulary-{v}"
+    if batch not in applied:
+        new = update_vocabulary(spark.read.parquet(table(version)), counts) if version else rank_values(counts)
+        version += 1
+        new.write.mode("overwrite").parquet(table(version))
+        record.merge(spark.createDataFrame([(batch, version)], "batch string, version int"), "batch", [F.col("version")])
+    return spark.read.parquet(table(version))
+
+
 def incremental_vocabulary_update(spark: SparkSession, folder: str) -> DataFrame:
     """The vocabulary of all impressions merged with the requests' value counts:
     old values keep their index, new ones are appended by falling count. The
-    merged vocabulary is written as the new version of a vocabulary table and
-    the batch is recorded as applied."""
-    old = fit_vocabulary(clean_impressions(read_impressions(spark, folder), labelled=True))
-    batch = value_counts(clean_impressions(read_requests(spark, folder), labelled=False))
-    merged = update_vocabulary(old, batch)
+    vocabulary is saved from the impressions first and then updated where it is."""
     path = work_path(spark, "vocabulary")
-    merged.write.mode("overwrite").parquet(f"{path}/table")
-    spark.createDataFrame([(f"{folder.rstrip('/')}/bid_requests.parquet",)], "batch string") \
-        .write.mode("append").parquet(f"{path}/applied")
-    return spark.read.parquet(f"{path}/table")
+    learned = clean_impressions(read_impressions(spark, folder), labelled=True)
+    update_saved_vocabulary(spark, path, f"{folder}/impressions.parquet", value_counts(learned))
+    batch = clean_impressions(read_requests(spark, folder), labelled=False)
+    return update_saved_vocabulary(spark, path, f"{folder}/bid_requests.parquet", value_counts(batch))
 

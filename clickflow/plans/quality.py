@@ -158,6 +158,8 @@ def unseen_value_rate(spark: SparkSession, folder: str) -> DataFrame:
     per = indexed.select(F.inline(F.array(*cells))).groupBy("feature").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("is_null").alias("nulls"),
         F.count_if("is_unseen").alias("unseen"))
+    features = spark.createDataFrame([(f,) for f in preset.CATEGORICAL_FEATURES], "feature string")
+    per = features.join(F.broadcast(per), "feature", "left").na.fill(0, ["rows", "nulls", "unseen"])
     return per.withColumn("unseen_share", F.try_divide(F.col("unseen").cast("double"),
                                                        F.when(F.col("rows") > 0, F.col("rows"))))
 

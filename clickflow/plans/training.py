@@ -28,7 +28,7 @@ from clickflow.operators.weighting import class_weight, click_ratio
 from clickflow.session import work_path
 from clickflow.sources.json_lines import read_json_impressions
 from clickflow.sources.model_store import save_model
-from clickflow.sources.tables import read_impressions
+from clickflow.sources.tables import read_impressions, table_files
 
 LABEL = preset.LABEL
 
@@ -154,29 +154,42 @@ def train_job(spark: SparkSession, input_path: str, model_path: str, before_spli
     return metrics
 
 
-# Fitted models of this session, by table folder and variant, so the reports
-# built on one model reuse its fit instead of repeating it.
-_FITTED: dict[tuple, TrainResult] = {}
+# The last fitted model of this session by table folder and variant, with the
+# input files it was fitted on, so that reports on one model share its fit.
+_FITTED: dict[tuple, tuple[frozenset, TrainResult]] = {}
+
+
+def _fit(spark: SparkSession, folder: str, before_split: bool) -> tuple[TrainResult, DataFrame]:
+    """Fit and save a folder's click model; return it with its holdout metrics."""
+    files = table_files(spark, f"{folder}/impressions.parquet")
+    path = work_path(spark, "model-before-split" if before_split else "model")
+    result = train(read_impressions(spark, folder), path, before_split=before_split)
+    # Nine metric rows: computed now, so the cached training rows can go.
+    metrics = spark.createDataFrame(metrics_table(result).collect(), "metric string, value double")
+    result.rows.unpersist()
+    _FITTED[spark.sparkContext.applicationId, folder.rstrip("/"), before_split] = (files, result)
+    return result, metrics
 
 
 def trained(spark: SparkSession, folder: str, before_split: bool = False) -> TrainResult:
-    """The click model of a table folder's impressions, fitted once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), before_split)
-    if key not in _FITTED:
-        path = work_path(spark, "model-before-split" if before_split else "model")
-        _FITTED[key] = train(read_impressions(spark, folder), path, before_split=before_split)
-    return _FITTED[key]
+    """The click model of a folder's impressions: the one that this session fitted
+    last if the input files are still the same, else a new one."""
+    files, result = _FITTED.get((spark.sparkContext.applicationId, folder.rstrip("/"), before_split), (None, None))
+    if result is None or files != table_files(spark, f"{folder}/impressions.parquet"):
+        result, _ = _fit(spark, folder, before_split)
+    return result
 
 
 def train_click_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Learn mode over ``impressions``: the holdout metrics table."""
-    return metrics_table(trained(spark, folder))
+    """Learn mode over ``impressions``: fit and save the model, and return its
+    holdout metrics."""
+    return _fit(spark, folder, before_split=False)[1]
 
 
 def train_before_split(spark: SparkSession, folder: str) -> DataFrame:
     """Learn mode with weights and vocabularies fitted on all labelled rows
     before the split, so they see the holdout rows."""
-    return metrics_table(trained(spark, folder, before_split=True))
+    return _fit(spark, folder, before_split=True)[1]
 
 
 def fit_classifier_terms(spark: SparkSession, folder: str) -> DataFrame:

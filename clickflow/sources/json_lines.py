@@ -61,9 +61,14 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     missing key or JSON null gives null.
     """
     known = [n.lower() for n in FIELD_KINDS]
-    m = F.from_json(F.col(line), "map<string,variant>")
-    parsed = lines.withColumn("__m", F.map_filter(
-        m, lambda k, v: F.array_contains(F.array(*[F.lit(n) for n in known]), F.lower(k))))
+    strict = {"allowSingleQuotes": "false"}
+    m = F.from_json(F.col(line), "map<string,variant>", strict)
+    # The parser stops after the first value. Text behind it shows in one of two
+    # wrappings: as a further element of an array, or as a further key of an object.
+    element = F.size(F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<variant>", strict)) == 1
+    value = F.size(F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "map<string,variant>", strict)) == 1
+    parsed = lines.withColumn("__m", F.when(element & value, m)).withColumn("__m", F.map_filter(
+        "__m", lambda k, v: F.array_contains(F.array(*[F.lit(n) for n in known]), F.lower(k))))
     # Keys lower-cased once; a line whose known keys collide after lower-casing
     # (bidfloor and bidFloor both present) takes the first one, found by a scan.
     lowered_keys = F.transform(F.map_keys(F.col("__m")), lambda k: F.lower(k))

@@ -8,6 +8,7 @@ from the files reads as a column of nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow import preset
 
@@ -23,6 +24,12 @@ def read_table(spark: SparkSession, folder: str, table: str, schema=None) -> Dat
     return reader.parquet(table_path(folder, table))
 
 
+def table_files(spark: SparkSession, path: str) -> frozenset[tuple]:
+    """Name, size and modification time of each file of a table, without reading any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return frozenset(map(tuple, files.select("path", "length", F.unix_micros("modificationTime")).collect()))
+
+
 def read_impressions(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled impression log: 14 fields and ``label``."""
     return read_table(spark, folder, "impressions", preset.LABELLED_SCHEMA)

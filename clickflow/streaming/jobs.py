@@ -24,10 +24,6 @@ from clickflow.operators.upsert import KeyedTable
 from clickflow.session import small_side
 from clickflow.streaming.landing import accepted, landed_stream
 
-# Event-time lateness a window waits for: longer than any delivery delay, so
-# no row is dropped; state is kept for this long after the newest event.
-ALLOWED_LATENESS = "30 days"
-
 
 def _run(stream_writer, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start with the job's checkpoint: process what is there and stop, or,
@@ -48,11 +44,14 @@ HOURLY_SCHEMA = "window_start timestamp, impressions bigint, clicks bigint, labe
 
 
 def start_hourly_click_rate(spark: SparkSession, table: str, out: str, checkpoint: str,
-                            allowed_lateness: str = ALLOWED_LATENESS, every: str | None = None) -> StreamingQuery:
-    """Hourly UTC event-time windows of the labelled feed, updated as rows land."""
+                            every: str | None = None) -> StreamingQuery:
+    """Hourly UTC event-time windows of the labelled feed, updated as rows land.
+
+    There is no watermark: a row counts however late it lands, and one dated far
+    ahead closes no other window. The state is one row for each event hour.
+    """
     rows = accepted(landed_stream(spark, table), "learn").where(valid_epoch_seconds("timestamp"))
     windows = (rows.withColumn("event_time", F.timestamp_seconds("timestamp"))
-               .withWatermark("event_time", allowed_lateness)
                .groupBy(F.window("event_time", "1 hour").alias("w"))
                .agg(*click_counts())
                .select(F.col("w.start").alias("window_start"), "impressions", "clicks", "labelled"))

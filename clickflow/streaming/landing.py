@@ -14,6 +14,9 @@ from clickflow import preset
 from clickflow.sources.json_lines import feed_of, parse_lines
 from clickflow.sources.tables import LINE_SCHEMA
 
+# Landed files that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
+
 LANDED_SCHEMA = (
     "file string, line_no bigint, arrived_at timestamp, line string, reason string, feed string, "
     "impid string, appOrSite string, bidfloor double, city string, exchange string, interests string, "
@@ -47,7 +50,7 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
         _first_delivery_filter(), LINE_SCHEMA, "first_at timestamp", "append", GroupStateTimeout.NoTimeout)
 
 
-def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Line records (file, line_no, arrived_at, line) landed under ``landing``,
     as a file stream in arrival (file modification) order."""
     return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -55,7 +58,7 @@ def landed_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger
 
 
 def start_landing(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                  max_files_per_trigger: int = 1, every: str | None = None) -> StreamingQuery:
+                  max_files_per_trigger: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
     """Process every file landed so far into the landed-lines table, then
     stop; with ``every`` (such as '1 minute'), keep running on that interval."""
     parsed = parse_lines(first_deliveries(landed_lines_stream(spark, landing, max_files_per_trigger)))
