@@ -58,7 +58,7 @@ def test_ingestion_and_training_see_a_replaced_table(spark, sf0001, tmp_path):
     rows = spark.read.parquet(f"{sf0001}/impressions.parquet")
     seen = []
     for share in (0.5, 1.0):
-        lines.where(F.col("line_no") <= 700 * share).write.mode("overwrite").parquet(f"{folder}/impression_lines.parquet")
+        lines.where(F.col("line_no") <= (20 if share < 1 else 10_000)).write.mode("overwrite").parquet(f"{folder}/impression_lines.parquet")
         rows.sample(share, seed=1).write.mode("overwrite").parquet(f"{folder}/impressions.parquet")
         metrics = {r.metric: r.value for r in training.train_click_model(spark, folder).collect()}
         model = training.trained(spark, folder)
