@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from clickflow.functions import cleaning as fn
 from clickflow.functions.time import utc_date, utc_hour, utc_week_start, valid_epoch_seconds
 from clickflow.operators.aggregates import click_counts, click_rates, with_ctr
-from clickflow.operators.ranking import position_in_group
 from clickflow.sources.tables import read_impressions
 
 # SQL fragments of the cleaning rules, for statements over the raw tables.
@@ -228,14 +227,18 @@ def user_frequency_cap_report(spark: SparkSession, folder: str, cap: int = FREQU
     Each impression with a raw user and a usable timestamp gets its exposure:
     its 1-based position among the user's impressions of the day, by
     timestamp then impid; exposures above ``cap`` are reported as ``cap + 1``
-    (meaning "more than cap"). Positions come from the distributed ranking, so
-    a shared device id with a tenth of all rows spans many tasks instead of
-    filling one window partition.
+    (meaning "more than cap"). Only the first ``cap`` impressions of a user and
+    day are ranked, which Spark limits before the shuffle, so a shared device id
+    with a tenth of all rows sends few of them. Later ones are what the totals
+    leave over.
     """
     df = read_impressions(spark, folder).where(F.col("user").isNotNull() & valid_epoch_seconds("timestamp"))
     rows = df.select("user", utc_date("timestamp").alias("day"), "timestamp", "impid", "label")
-    ranked = position_in_group(rows, ["user", "day"],
-                               [F.col("timestamp").asc(), F.col("impid").asc_nulls_last()], "seen",
-                               spread_ties=True)
-    exposure = F.least(F.col("seen") + 1, F.lit(cap + 1)).cast("int")
-    return click_rates(ranked, [exposure.alias("exposure")])
+    order = Window.partitionBy("user", "day").orderBy("timestamp", F.col("impid").asc_nulls_last(), "label")
+    early = rows.withColumn("exposure", F.row_number().over(order)).where(F.col("exposure") <= cap)
+    counts = early.groupBy("exposure").agg(*click_counts())
+    names = counts.columns[1:]
+    later = F.lit(cap + 1).alias("exposure")
+    parts = counts.union(rows.agg(*click_counts()).select(later, *names)).union(
+        counts.select(later, *(-F.col(name) for name in names)))
+    return with_ctr(parts.groupBy("exposure").agg(*(F.sum(name).alias(name) for name in names)).where("impressions > 0"))
