@@ -143,3 +143,12 @@ def test_grouped_auc_equals_per_group_brute_force(spark):
     got = {r.g: r.auc for r in ev.roc_auc(df, by=["g"]).collect()}
     for g in "abc":
         assert got[g] == pytest.approx(_brute_auc([(p, y) for gg, p, y in rows if gg == g]), abs=1e-12)
+
+
+def test_feature_array_equals_the_vector(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from clickflow.operators.features import FEATURE_INPUTS, assemble_features, feature_array
+    row = spark.range(1).select(*(F.lit(i + 0.5).alias(name) for i, name in enumerate(FEATURE_INPUTS)))
+    got = assemble_features(row).select(feature_array(), vector_to_array("features")).first()
+    assert got[0] == got[1] == [i + 0.5 for i in range(12)]
