@@ -7,12 +7,14 @@ component. The steps:
 1. One pass hashes each document's shingles and keeps the minima of a hundred
    universal hash functions. Documents with equal sets become one class.
 2. Minima are banded. Classes that share a band meet in a bucket: all pairs of
-   a small bucket, and the pairs with one leader in a large one. Each band picks
-   its own leader, so a document of a large group meets many leaders.
+   a small bucket, and first the pairs with one leader in a large one. Each band
+   picks its own leader, so a document of a large group meets many leaders.
 3. Pairs whose signatures are too unlike go; the others are confirmed on the
    texts' full sets. Each document's likeliest partner is tried first, and
    pairs that this already connects need no further test.
 4. Components come from alternating large-star and small-star steps.
+5. Members of a large bucket that are still in different components are all
+   compared on their full sets, block by block.
 
 No step gathers a bucket, a group or the links of all documents in one place.
 """
@@ -36,8 +38,12 @@ BANDS, ROWS = 25, 4
 # Estimate from 100 minima below which a pair is not looked at again; over four
 # standard deviations below the threshold.
 LEAST_ESTIMATE = 0.55
-# Buckets up to this size compare all their members.
+# Buckets up to this size compare all their members at once.
 SMALL_BUCKET = 16
+# Shingles in a block of a large bucket; a document counts as MEMBER_WEIGHT more.
+BLOCK_WEIGHT, MEMBER_WEIGHT = 200_000, 500
+# Shingles whose holders are compared in one matrix product.
+COLUMNS = 4096
 # Document ids that may be broadcast to pick the texts to compare.
 BROADCAST_IDS = 2_000_000
 
@@ -98,14 +104,43 @@ def _confirm(batches):
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """(a, b, alike): pairs of ``classes`` (doc_id, bands, signature) that share a
-    band and have signatures alike."""
-    members = classes.select("doc_id", F.explode("bands").alias("bucket"))
+def _link_components(table: pa.Table) -> pa.Table:
+    """Pairs of components of which two members' full shingle sets are alike enough."""
+    sets = [s for batch in text_slices(table.select(["text"]).to_batches())
+            for s in shingle_sets(batch.column("text"), SHINGLE_WORDS)]
+    sizes = np.array([len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle of one document is shared with nobody.
+    common = holders[column] > 1
+    column, row = (np.cumsum(holders > 1) - 1)[column[common]], np.repeat(np.arange(len(sets)), sizes)[common]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        first, last = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[row[first:last], column[first:last] - start] = 1
+        shared += held @ held.T
+    names = table.column("low").combine_chunks().dictionary_encode()
+    low = names.indices.to_numpy()
+    one, two = np.nonzero((shared >= SIMILARITY * (sizes[:, None] + sizes - shared)) & (low[:, None] < low))
+    pairs = np.unique(np.stack([low[one], low[two]]), axis=1)
+    return pa.table([names.dictionary.take(pa.array(side)) for side in pairs], names=["a", "b"])
+
+
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """The buckets of two and more ``classes`` (doc_id, n_shingles, bands): a row for
+    each member, with the bucket's size and leader."""
+    members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("size"),
         F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("leader")).where("size > 1")
-    members = materialize(members.join(buckets, "bucket"), "buckets")
+    return materialize(members.join(buckets, "bucket"), "buckets")
+
+
+def candidate_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(a, b, alike): pairs of a small bucket, or with the leader of a large one,
+    that have signatures alike."""
     to_leader = members.where((F.col("size") > SMALL_BUCKET) & (F.col("doc_id") != F.col("leader"))).select(
         F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
     small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(
@@ -120,6 +155,39 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     return pairs.mapInArrow(_estimate, f"a {kind}, b {kind}, alike double")
 
 
+def links_in_large_buckets(members: DataFrame, groups: DataFrame, documents: DataFrame) -> DataFrame:
+    """(a, b): components of ``groups`` that are linked by two members of a large bucket.
+
+    A bucket's members are dealt into blocks, and each two blocks meet in a task of
+    their own. Blocks of one and the same component don't meet.
+    """
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    large = materialize(members.where(F.col("size") > SMALL_BUCKET).join(
+        groups.select(F.col("node").alias("doc_id"), "low"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("low", "doc_id").alias("low"), (F.col("n_shingles") + MEMBER_WEIGHT).alias("weight")), "large")
+    # Buckets with the same members need one comparison.
+    mixed = large.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("size"), F.expr("bit_xor(xxhash64(doc_id))").alias("ids"), F.min("low").alias("least"),
+        F.max("low").alias("most")).where("least <> most").groupBy("size", "ids").agg(F.min("bucket").alias("bucket"))
+    parts = materialize(large.join(small_side(materialize(mixed.select("bucket"), "mixed")), "bucket", "left_semi").groupBy(
+        "bucket", "low").agg(F.sum("weight").alias("weight")), "parts")
+    # A component that fills a block has blocks of its own; the others of a bucket share some.
+    alone = F.col("weight") > BLOCK_WEIGHT
+    pooled = parts.where(~alone).groupBy("bucket").agg(F.sum("weight").alias("pooled"))
+    parts = materialize(parts.join(pooled, "bucket", "left").select(
+        "bucket", "low", F.when(alone, F.col("low")).alias("own"),
+        F.ceil(F.when(alone, F.col("weight")).otherwise(F.col("pooled")) / BLOCK_WEIGHT).alias("n_blocks")), "parts")
+    dealt = materialize(large.drop("weight").join(small_side(parts), ["bucket", "low"]).withColumn("block", F.xxhash64(
+        "own", F.pmod(F.when(F.col("own").isNull(), F.xxhash64("low")).otherwise(F.xxhash64("doc_id")), "n_blocks"))), "blocks")
+    blocks = dealt.select("bucket", "block", "own").distinct()
+    meetings = blocks.join(blocks.select("bucket", F.col("block").alias("other"), F.col("own").alias("other_own")), "bucket").where(
+        "block <= other and coalesce(own <> other_own, true)").select(
+        "bucket", F.xxhash64("bucket", "block", "other").alias("meeting"),
+        F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return dealt.select("bucket", "block", "doc_id", "low").join(small_side(materialize(meetings, "meetings")), ["bucket", "block"]).join(
+        documents, "doc_id").select("meeting", "low", "text").groupBy("meeting").applyInArrow(_link_components, f"a {kind}, b {kind}")
+
+
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
     """Return one row per document: doc_id, n_shingles, component_id and kept.
 
@@ -137,7 +205,8 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("class_id"))
     classes = signed.join(of_set.select(F.col("class_id").alias("doc_id"), "digest", "n_shingles"),
                           ["doc_id", "digest", "n_shingles"], "left_semi").dropDuplicates(["doc_id"])
-    pairs = materialize(candidate_pairs(classes), "pairs")
+    members = bucket_members(classes)
+    pairs = materialize(candidate_pairs(members, classes), "pairs")
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = materialize(documents.join(small_side(materialize(ids, "ids"), BROADCAST_IDS), "doc_id", "left_semi"), "texts")
@@ -155,6 +224,9 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
         rest = rest.join(groups.select(F.col("node").alias(side), F.col("low").alias(f"low_{side}")), side, "left")
     rest = rest.where("coalesce(low_a, a) <> coalesce(low_b, b)").select("a", "b")
     groups = connected_components(groups.toDF("a", "b").union(confirmed(rest)))
+    across = materialize(links_in_large_buckets(members, groups, documents), "links")
+    if not across.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").union(across))
 
     component = of_set.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "digest", "n_shingles", F.coalesce("low", "class_id").alias("component_id"))

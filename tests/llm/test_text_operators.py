@@ -75,6 +75,15 @@ def test_large_groups_of_near_copies_are_one_component(spark):
     assert {tuple(r) for r in found.groupBy("component_id").count().collect()} == {(0, 120), (200, 1)}
 
 
+def test_links_among_many_pages_of_one_template(spark):
+    """Pages 2i and 2i + 1 are 0.77 alike; any others are 0.72 alike, by their made-up template."""
+    template = made_up(11, 300)
+    rows = [(i, " ".join([template, *(f"pair{i // 2}x{k}" for k in range(12)), *(f"own{i}x{k}" for k in range(46))]))
+            for i in range(160)]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(160)}
+
+
 def test_empty_tables(documents, spark):
     none = documents.limit(0)
     assert near_duplicates.near_duplicate_components(none).count() == 0
