@@ -6,8 +6,9 @@ training texts, and the contexts' estimates are mixed from the deepest up: a
 context's own estimate has the weight with which it explains the training texts
 better than the contexts that extend it by one byte.
 
-Counts and weights are Spark tables of contexts. For scoring, the nodes go into
-a table of fixed size, which holds the most visited node of each slot.
+Counts, weights and chances are Spark tables of contexts. Each distinct run of
+bytes in the texts is joined with the deepest contexts known for it, which gives
+its log probability. Tasks hold those of common runs; the rest are joined by text.
 """
 
 from __future__ import annotations
@@ -17,14 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import Memo, find_words, mix, text_bytes, text_slices
-from clickflow.session import materialize
+from clickflow.llm.words import find_words, text_bytes, text_slices
+from clickflow.session import materialize, small_side
 
 DEPTH = 5
-# The node table has 2**22 slots of nine bytes, whatever the corpus.
-SLOT_BITS = 22
-# Scores that a task remembers.
-MEMO_BITS = 21
+# Runs of bytes common enough for every task to hold their log probabilities; the
+# rest are joined.
+COMMON_GRAMS = 2_000_000
 # Words common enough for every task to hold their counts; the rest are joined.
 COMMON_WORDS = 500_000
 
@@ -71,17 +71,25 @@ def _log_gamma(x: Column) -> Column:
             - F.log(x * (x + 1) * (x + 2) * (x + 3)))
 
 
-def tree_nodes(grams: DataFrame) -> DataFrame:
-    """(depth, context, choice, visits, one, own): each node's probability of a one
-    bit, and the weight of that estimate against those of longer contexts."""
-    byte = F.col("gram").bitwiseAND(0xFF)
-    bits = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("k")
-    level = grams.select(F.shiftright("gram", 8).alias("context"), byte.alias("byte"), "n", bits).select(
-        "context", F.expr("shiftleft(1, k) | shiftright(byte, 8 - k)").alias("choice"),
-        F.expr("shiftright(byte, 7 - k) & 1").alias("bit"), "n").groupBy("context", "choice").agg(
+def _bits(grams: DataFrame, *others: str) -> DataFrame:
+    """The eight choices of each gram's last byte: context, choice (the bits before) and bit."""
+    return grams.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(7)))).withColumn("byte", F.col("gram").bitwiseAND(0xFF)).select(
+        *others, F.shiftright("gram", 8).alias("context"), F.expr("shiftleft(1, k) | shiftright(byte, 8 - k)").alias("choice"),
+        F.expr("shiftright(byte, 7 - k) & 1").alias("bit"))
+
+
+def _shorter(depth: int) -> Column:
+    """The last ``depth`` bytes of a context."""
+    return F.col("context").bitwiseAND((1 << 8 * depth) - 1)
+
+
+def tree_nodes(grams: DataFrame) -> list[DataFrame]:
+    """By depth (context, choice, one, own): each node's probability of a one bit,
+    and the weight of that estimate against those of longer contexts."""
+    level = _bits(grams, "n").groupBy("context", "choice").agg(
         F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones"),
         F.lit(None).cast("double").alias("below"))
-    nodes = None
+    nodes = []
     zeros, ones = F.col("zeros"), F.col("ones")
     for depth in range(DEPTH, -1, -1):
         own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - 1.1447298858494002
@@ -91,84 +99,92 @@ def tree_nodes(grams: DataFrame) -> DataFrame:
             "weight", F.when(F.col("below").isNull(), 1.0).otherwise(1 / (1 + F.exp(-ahead)))).withColumn(
             "coded", F.when(F.col("below").isNull(), F.col("own")).otherwise(
                 F.greatest("own", "below") + F.log1p(F.exp(-F.abs(ahead))) - 0.6931471805599453)), "contexts")
-        part = level.select(F.lit(depth).alias("depth"), "context", "choice", (zeros + ones).alias("visits"),
-                            ((ones + 0.5) / (zeros + ones + 1)).alias("one"), F.col("weight").alias("own"))
-        nodes = part if nodes is None else nodes.union(part)
+        nodes.insert(0, level.select("context", "choice", ((ones + 0.5) / (zeros + ones + 1)).alias("one"), F.col("weight").alias("own")))
         if depth:
-            level = level.withColumn("context", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1)).groupBy(
+            level = level.withColumn("context", _shorter(depth - 1)).groupBy(
                 "context", "choice").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"),
                                          F.sum("coded").alias("below"))
     return nodes
 
 
-def _slots(depth, context: np.ndarray, choice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A node's slot, and a byte that tells most other nodes of the slot from it."""
-    key = mix(context << _U(16) | choice << _U(8) | _U(1) * depth)
-    return key >> _U(64 - SLOT_BITS), (key & _U(0xFF)).astype(np.uint8)
-
-
-def _place(batches):
-    for batch in batches:
-        depth, context, choice = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.uint64) for i in range(3))
-        slot, check = _slots(depth, context, choice)
-        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(check.astype(np.int16)),
-                                          *(batch.column(c) for c in ("visits", "one", "own"))],
-                                         names=["slot", "mark", "visits", "one", "own"])
-
-
-class ByteModel:
-    """The fixed-size node table."""
-
-    def __init__(self, nodes: DataFrame):
-        best = nodes.mapInArrow(_place, "slot int, mark smallint, visits long, one double, own double").groupBy("slot").agg(
-            F.max(F.struct("visits", "mark", "one", "own")).alias("n")).select(
-            "slot", "n.mark", F.col("n.one").cast("float"), F.col("n.own").cast("float")).toArrow()
-        slot, mark, one, own = (c.to_numpy() for c in best.columns)
-        self.mark = np.zeros(1 << SLOT_BITS, np.uint8)
-        # Nodes never visited say nothing about a bit and split their weight evenly.
-        self.one, self.own = (np.full(1 << SLOT_BITS, 0.5, np.float32) for _ in range(2))
-        self.mark[slot], self.one[slot], self.own[slot] = mark, one, own
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each gram's last byte after the others."""
-        byte, total = grams & _U(0xFF), np.zeros(len(grams))
-        for k in range(8):
-            choice, bit = _U(1 << k) | byte >> _U(8 - k), (byte >> _U(7 - k) & _U(1)).astype(bool)
-            chance = np.full(len(grams), 0.5)
-            for depth in range(DEPTH, -1, -1):
-                slot, mark = _slots(_U(depth), grams >> _U(8) & _U((1 << 8 * depth) - 1), choice)
-                known = self.mark[slot] == mark
-                own = np.where(known, self.own[slot], 0.5)
-                chance = own * np.where(known, self.one[slot], 0.5) + (1 - own) * chance
-            total += np.log10(np.where(bit, chance, 1 - chance))
-        return total
-
-
-def _score(model, common, counts_of):
-    """``common``, ``counts_of``: hashes of common words and their training counts."""
+def tree_chances(nodes: list[DataFrame]) -> list[DataFrame]:
+    """By depth (context, choice, chance): the mixed probability of a one bit where
+    no longer context is known, which leaves even odds to the weight of longer ones."""
+    mixed = []
+    for depth, level in enumerate(nodes):
+        if depth:
+            above = mixed[-1].select(F.col("context").alias("shorter"), "choice", "sure", "left")
+            level = level.withColumn("shorter", _shorter(depth - 1)).join(small_side(above), ["shorter", "choice"])
+        else:
+            level = level.withColumns({"sure": F.lit(0.0), "left": F.lit(1.0)})
+        mixed.append(materialize(level.select(
+            "context", "choice", (F.col("sure") + F.col("left") * F.col("own") * F.col("one")).alias("sure"),
+            (F.col("left") * (1 - F.col("own"))).alias("left")), "chances"))
+    return [level.select("context", "choice", (F.col("sure") + F.col("left") / 2).alias("chance")) for level in mixed]
+
+
+def gram_logs(grams: DataFrame, chances: list[DataFrame]) -> DataFrame:
+    """(gram, log): the log10 probability of each distinct gram's last byte after the others."""
+    open_bits, found = _bits(grams, "gram"), []
+    for depth in range(DEPTH, -1, -1):
+        known = small_side(chances[depth].withColumnRenamed("context", "shorter"))
+        looked_up = materialize(open_bits.withColumn("shorter", _shorter(depth)).join(
+            known, ["shorter", "choice"], "left").drop("shorter"), "bits")
+        found.append(looked_up.where("chance is not null").select("gram", "bit", "chance"))
+        open_bits = looked_up.where("chance is null").drop("chance")
+    bits = open_bits.select("gram", "bit", F.lit(0.5).alias("chance"))
+    for some in found:
+        bits = bits.union(some)
+    return bits.groupBy("gram").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("chance")).otherwise(1 - F.col("chance")))).alias("log"))
+
+
+def _sizes(counted: DataFrame) -> list[tuple[int, int, int]]:
+    """(size, rows, sum of n) of the rows with n from 2**size to 2**(size + 1), largest first."""
+    return sorted(counted.groupBy(F.floor(F.log2("n")).alias("size")).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
+
+
+def _frequent(sizes: list[tuple[int, int, int]], limit: int) -> Column:
+    """Rows of the largest sizes, no more than ``limit``."""
+    least, held = 62, 0
+    for size, n, _ in sizes:
+        held += n
+        if held > limit:
+            break
+        least = size
+    return F.col("n") >= F.lit(2**least)
+
+
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Values of the ``wanted`` ones among sorted ``keys``, else 0, and which are there."""
+    if not len(keys):
+        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[at] == wanted
+    return np.where(known, values[at], 0.0), known
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(values))
+
+
+def _score(common_grams, logs_of, common, counts_of):
+    """Common grams with their logs, and hashes of common words with their training counts."""
     def score(batches):
-        nodes, words, counts = model.value, common.value, counts_of.value
-        memo = Memo(MEMO_BITS, 1)
         for batch in text_slices(batches):
             grams, first = _grams(batch.column("text"))
-            unique, which = np.unique(grams, return_inverse=True)
-            logs, new = memo.get(unique)
-            if len(new):
-                logs[new, 0] = nodes.log10(unique[new])
-                memo.put(unique[new], logs[new])
-            sums = np.add.reduceat(logs[which, 0], first)
+            unique, which = np.unique(grams.view(np.int64), return_inverse=True)
+            logs, known = _look_up(common_grams.value, logs_of.value, unique)
+            sums, other = np.add.reduceat(logs[which], first), ~known[which]
+            rare_grams = _lists(unique[which[other]], np.add.reduceat(other.astype(np.int64), first))
             found = find_words(batch.column("text"))
             hashes = found.hashes.view(np.int64)
-            at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
-            known = words[at] == hashes if len(words) else np.zeros(len(hashes), bool)
-            logs = np.where(known, np.log10(counts[at] + 0.5), 0.0) if len(words) else np.zeros(len(hashes))
+            counts, known = _look_up(common.value, counts_of.value, hashes)
+            logs = np.where(known, np.log10(counts + 0.5), 0.0)
             upto = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[found.first])
-            n_rare = upto(~known)
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_rare)]).astype(np.int32)),
-                                            pa.array(hashes[~known]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sums), pa.array(np.diff(found.first) + 1), pa.array(upto(known)),
-                 pa.array(upto(logs)), rare], names=["doc_id", "score", "n_tokens", "n_common", "common_log", "rare"])
+                 pa.array(upto(logs)), _lists(hashes[~known], upto(~known)), rare_grams],
+                names=["doc_id", "common_score", "n_tokens", "n_common", "common_log", "rare", "rare_grams"])
     return score
 
 
@@ -184,27 +200,27 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     documents, training = documents.select("doc_id", "text"), training.select("text")
     kind = documents.schema["doc_id"].dataType.simpleString()
-    grams = training.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    model = spark.sparkContext.broadcast(ByteModel(tree_nodes(grams)))
+    count = lambda texts: texts.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    chances = tree_chances(tree_nodes(count(training)))
+    grams = materialize(count(documents), "grams")
+    grams = materialize(grams.join(gram_logs(grams.select("gram"), chances), "gram"), "logs")
+    frequent_gram = _frequent(_sizes(grams), COMMON_GRAMS)
+    held = grams.where(frequent_gram).select("gram", "log").orderBy("gram").toArrow()
+    common_grams, logs = (spark.sparkContext.broadcast(c.to_numpy()) for c in held.columns)
 
     vocabulary = materialize(training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(
         F.sum("n").alias("n")).where("n > 0"), "vocabulary")
-    # Counts by size: the least size of which no more than COMMON_WORDS words are.
-    sizes = sorted(vocabulary.groupBy(F.floor(F.log2("n")).alias("size")).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
+    sizes = _sizes(vocabulary)
     distinct, tokens = (sum(row[i] for row in sizes) for i in (1, 2))
-    least, held = 62, 0
-    for size, n, _ in sizes:
-        held += n
-        if held > COMMON_WORDS:
-            break
-        least = size
-    frequent = F.col("n") >= F.lit(2**least)
-    common = vocabulary.where(frequent).orderBy("word").toArrow()
+    frequent = _frequent(sizes, COMMON_WORDS)
+    common = vocabulary.where(frequent).select("word", "n").orderBy("word").toArrow()
     words, counts = (spark.sparkContext.broadcast(c.to_numpy()) for c in common.columns)
 
     scored = materialize(documents.mapInArrow(
-        _score(model, words, counts), f"doc_id {kind}, score double, n_tokens long, n_common long, common_log double, "
-                                      "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scores")
+        _score(common_grams, logs, words, counts), f"doc_id {kind}, common_score double, n_tokens long, n_common long, "
+        "common_log double, rare array<long>, rare_grams array<long>").withColumn("row", F.monotonically_increasing_id()), "scores")
+    rare_score = scored.select("row", F.explode("rare_grams").alias("gram")).join(grams.where(~frequent_gram), "gram").groupBy(
+        "row").agg(F.sum("log").alias("rare_score"))
     rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary.where(~frequent), "word").groupBy("row").agg(
         F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 0.5) - F.log10(F.lit(0.5))).alias("rare_log"))
     end = vocabulary.where(F.col("word") == _END_WORD).select("n").first()
@@ -212,9 +228,10 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
     base = (F.col("common_log") + zero("rare_log") + F.size("rare") * F.log10(F.lit(0.5)) + F.log10(F.lit(end + 0.5))
             - F.col("n_tokens") * F.log10(F.lit(tokens + 0.5 * (distinct + 1))))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(rare_score, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + zero("n_rare") + int(end > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+        F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("common_score") + zero("rare_score")).alias("score"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

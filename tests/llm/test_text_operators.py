@@ -175,12 +175,63 @@ def test_base_scores_equal_word_counts(documents):
         assert r.base_score == pytest.approx(base, rel=1e-9) and r.score < 0
 
 
-def test_byte_chances_sum_to_one(documents):
+def test_byte_chances_sum_to_one(documents, spark):
     grams = documents.select("text").mapInArrow(byte_model._count_grams, "gram long, n long").groupBy("gram").sum("n").toDF("gram", "n")
-    model = byte_model.ByteModel(byte_model.tree_nodes(grams))
-    for context in (b"alpha", b"\0\0\0\0\0", b"zq?!x"):
-        every = np.uint64(int.from_bytes(context, "big") << 8) | np.arange(256, dtype=np.uint64)
-        assert (10 ** model.log10(every)).sum() == pytest.approx(1, abs=1e-5)
+    chances = byte_model.tree_chances(byte_model.tree_nodes(grams))
+    contexts = [int.from_bytes(c, "big") << 8 for c in (b"alpha", b"\0\0\0\0\0", b"zq?!x")]
+    every = spark.createDataFrame([(c | byte,) for c in contexts for byte in range(256)], "gram long")
+    logs = {r.gram: r.log for r in byte_model.gram_logs(every, chances).collect()}
+    for c in contexts:
+        assert sum(10 ** logs[c | byte] for byte in range(256)) == pytest.approx(1, abs=1e-5)
+
+
+def plain_scores(texts: list[str], training: list[str]) -> list[float]:
+    """Context-tree weighting with every node in a dictionary."""
+    def choices(text):
+        data = b"\0" * 5 + text.encode() + b"\0"
+        for i in range(5, len(data)):
+            for k in range(8):
+                yield data[i - 5:i], 1 << k | data[i] >> 8 - k, data[i] >> 7 - k & 1
+
+    levels = [{} for _ in range(6)]
+    for text in training:
+        for context, choice, bit in choices(text):
+            for depth, level in enumerate(levels):
+                level.setdefault((context[5 - depth:], choice), [0, 0])[bit] += 1
+    below, weights = {}, [{} for _ in range(6)]
+    for depth in range(5, -1, -1):
+        above = {}
+        for (context, choice), (zeros, ones) in levels[depth].items():
+            coded = own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+            weight = 1.0
+            if depth < 5:
+                longer = below[context, choice]
+                weight, coded = 1 / (1 + math.exp(min(longer - own, 700))), np.logaddexp(own, longer) - math.log(2)
+            weights[depth][context, choice] = weight
+            above[context[1:], choice] = above.get((context[1:], choice), 0) + coded
+        below = above
+    scores = []
+    for text in texts:
+        scores.append(0.0)
+        for context, choice, bit in choices(text):
+            chance = 0.5
+            for depth in range(5, -1, -1):
+                node = context[5 - depth:], choice
+                if node in levels[depth]:
+                    zeros, ones = levels[depth][node]
+                    chance += weights[depth][node] * ((ones + 0.5) / (zeros + ones + 1) - chance)
+            scores[-1] += math.log10(chance if bit else 1 - chance)
+    return scores
+
+
+@pytest.mark.parametrize("held", [byte_model.COMMON_GRAMS, 100])
+def test_scores_use_every_node_of_the_tree(spark, monkeypatch, held):
+    monkeypatch.setattr(byte_model, "COMMON_GRAMS", held)
+    pick = random.Random(4)
+    texts = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz0123456789 .,;", k=150)) for _ in range(200)] + ["", made_up(1, 30)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in byte_model.score_texts(documents, documents.where("doc_id < 190")).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(plain_scores(texts, texts[:190]), rel=1e-5)
 
 
 def test_grams_stay_within_their_text():
