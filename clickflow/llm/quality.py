@@ -4,7 +4,8 @@ Texts that are too short or repeat themselves too much fail fixed limits. Of the
 others, each language and source has a usual range of text statistics, estimated
 by the minimum covariance determinant: mean and covariance of the three quarters
 of its documents that lie closest together. Documents far outside, by their
-Mahalanobis distance, are rejected.
+Mahalanobis distance, are rejected. A group that is too small for an estimate is
+judged by that of its language, and a small language by that of all documents.
 
 The estimate starts from medians and quartiles and takes concentration steps:
 distances under the current estimate pick the documents for the next one. All
@@ -23,7 +24,7 @@ MOST_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 # Share of a group's documents that the estimate rests on, and steps to find them.
 CORE, STEPS = 0.75, 4
-# Groups with fewer documents tell too little of what is usual; theirs are kept.
+# Fewer documents tell too little of what is usual.
 LEAST_GROUP = 50
 # Chi-square with four degrees of freedom: the median, and the value that one in
 # ten million exceeds.
@@ -103,9 +104,24 @@ def _squared_distance() -> Column:
     return sum((y * y for y in solved), F.lit(0.0))
 
 
+def range_names(stats: DataFrame) -> DataFrame:
+    """(lang, source, range, shapes): the range that judges each group's documents,
+    and all ranges that its documents shape. A range is a group, a language or all."""
+    groups = materialize(stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n")), "groups")
+    languages = groups.groupBy("lang").agg(F.sum("n").alias("n_lang"))
+    name = lambda width: F.struct(F.lit(width).alias("width"), (F.col("lang") if width < 2 else F.lit("")).alias("lang"),
+                                  (F.col("source") if width < 1 else F.lit("")).alias("source"))
+    named = materialize(groups.join(small_side(languages), "lang").select("lang", "source", F.when(
+        F.col("n") >= LEAST_GROUP, name(0)).when(F.col("n_lang") >= LEAST_GROUP, name(1)).otherwise(name(2)).alias("range")), "names")
+    shapes = named.select("lang", "source", F.explode(F.array(*map(name, range(3)))).alias("shape")).join(
+        small_side(named.select(F.col("range").alias("shape")).distinct()), "shape", "left_semi").groupBy("lang", "source").agg(
+        F.collect_list("shape").alias("shapes"))
+    return materialize(named.join(shapes, ["lang", "source"]), "names")
+
+
 def usual_ranges(stats: DataFrame) -> DataFrame:
-    """Per language and source: means, covariance factor and median distance."""
-    keys = ["lang", "source"]
+    """Per ``range``: means, covariance factor and median distance."""
+    keys = ["range"]
     quartiles = stats.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *(
         F.percentile_approx(s, [0.25, 0.5, 0.75]).alias(s) for s in _STATS)).where(F.col("n") >= LEAST_GROUP)
     spread = lambda i: F.greatest((F.col(_STATS[i])[2] - F.col(_STATS[i])[0]) / 1.35, F.lit(LEAST_SPREAD))
@@ -129,15 +145,18 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     n_dup_lines, n_repeat_words, base_failed, distance and kept.
 
     ``base_failed`` marks fewer than 20 words or over 30 % of them in repeated
-    eight-word windows. ``distance`` is null in groups of fewer than 50 documents,
-    whose documents are kept unless they fail. Only texts that pass the limits shape
+    eight-word windows. Languages and sources with fewer than 50 documents
+    that pass are judged by wider ranges. ``distance`` is null if all documents are
+    fewer; they are kept unless they fail. Only texts that pass the limits shape
     the estimates. A null text has no words and fails; null languages and sources
     are groups of their own. Repeated rows each give a row.
     """
     stats = materialize(text_statistics(documents), "statistics")
-    ranges = small_side(materialize(usual_ranges(stats.where(~F.col("base_failed"))), "ranges"))
+    names = small_side(range_names(stats))
+    shaping = stats.where(~F.col("base_failed")).join(names, ["lang", "source"]).select(F.explode("shapes").alias("range"), *_STATS)
+    ranges = small_side(materialize(usual_ranges(shaping), "ranges"))
     scale = F.greatest(F.col("reach") / MEDIAN, F.lit(1.0))
-    return stats.join(ranges, ["lang", "source"], "left").select(
+    return stats.join(names, ["lang", "source"]).join(ranges, "range", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (_squared_distance() / scale).alias("distance")).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUT, F.lit(True)))

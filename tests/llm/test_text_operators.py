@@ -239,3 +239,12 @@ def test_grams_stay_within_their_text():
     assert first.tolist() == [0, 3, 4]
     assert [int(g).to_bytes(byte_model.DEPTH + 1, "big").lstrip(b"\0") for g in grams] == [b"a", b"ab", b"ab\0", b"", b"c", b"c\0"]
     assert all(a <= b for a, b in pairwise(first))
+
+
+def test_outliers_of_small_groups_are_rejected(spark):
+    """Sources and languages of a few made-up texts are judged by wider ranges."""
+    odd = lambda i: " ".join(w + "$$%%" for w in made_up(i, 80).upper().split())
+    rows = [(i, made_up(i, 60 + i % 50), "en", "web") for i in range(300)]
+    rows += [(1000 + i, odd(i) if i < 3 else made_up(i, 80), *group) for i, group in enumerate([("en", "small"), ("xx", "web"), (None, None)] * 3)]
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.where("not kept").collect()} == {1000, 1001, 1002}
