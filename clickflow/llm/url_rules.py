@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from clickflow.session import materialize, small_side
 
-# Share of labelled urls that a rule's tokens are found in, and how many of these are bad.
-SUPPORT, CONFIDENCE = 0.001, 0.9
+# Bad urls that a rule needs, whatever the number of labelled ones, and the share of
+# bad ones among the urls with its tokens.
+LEAST_URLS, CONFIDENCE = 10, 0.9
 BAD = "label:bad"
 
 # Verdict, host and path of the site owner's own rules.
@@ -57,13 +58,17 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, words, keys))
 
 
-def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, least_urls: int = LEAST_URLS, confidence: float = CONFIDENCE) -> DataFrame:
     """(antecedent, confidence, support): token sets that come with a bad label.
 
     ``labelled`` has ``tokens`` and a boolean ``bad``. A rule goes if a part of it
     is a rule too.
     """
-    baskets = labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
+    baskets = materialize(labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")), "baskets")
+    # The share is rounded up to a count again; half a url less keeps that exact.
+    support = (least_urls - 0.5) / max(baskets.count(), 1)
+    if support > 1:
+        return baskets.sparkSession.createDataFrame([], "antecedent array<string>, confidence double, support double")
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = materialize(model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
         "antecedent", "confidence", "support"), "rules")

@@ -10,8 +10,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from clickflow.llm import byte_model, decontamination, languages, licenses, near_duplicates, quality, words
+from clickflow.llm import byte_model, decontamination, languages, licenses, near_duplicates, quality, url_rules, words
 
 WORDS = "alpha beta gamma delta omega sigma the of and river stone light carries every night".split()
 
@@ -248,3 +249,14 @@ def test_outliers_of_small_groups_are_rejected(spark):
     rows += [(1000 + i, odd(i) if i < 3 else made_up(i, 80), *group) for i, group in enumerate([("en", "small"), ("xx", "web"), (None, None)] * 3)]
     found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     assert {r.doc_id for r in found.where("not kept").collect()} == {1000, 1001, 1002}
+
+
+def test_url_rules_need_the_same_number_of_urls_at_every_size(spark):
+    urls = lambda host, first, n: spark.range(first, first + n).select(F.format_string(f"http://{host}/p/%d", "id").alias("url"))
+    tokens = url_rules.url_tokens(F.col("url")).alias("tokens")
+    bad = urls("bad.test", 0, 12).union(urls("rare.test", 0, 9)).select(tokens, F.lit(True).alias("bad"))
+    for others in (30, 20_000):
+        rules = url_rules.mine_rules(bad.union(urls("good.net", 0, others).select(tokens, F.lit(False))))
+        found = {t for r in rules.collect() for t in r.antecedent}
+        assert "host:bad.test" in found and "host:rare.test" not in found
+    assert url_rules.mine_rules(bad.limit(5)).count() == 0
