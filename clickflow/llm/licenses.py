@@ -1,7 +1,7 @@
 """License statements in texts, found by ordered signature rules.
 
 Each license has its names, written as patterns, and a keyword that every one
-of its names contains. Names are combined with the forms that license
+of its names contains in one piece. Names are combined with the forms that license
 statements take, which gives a few hundred rules with a priority each. A rule's
 pattern runs only on texts that hold its keyword. A detection inside another of
 at least its priority is dropped, so "gnu lesser general public license" is not
@@ -61,7 +61,7 @@ LICENSES = {
     "odbl": ("o", r"odbl", r"open database"),
     "cc0": ("cc", r"cc0([- ]1\.0)?", r"cc[- ]zero"),
     "cc-by": ("b", r"cc[- ]by([- ][1-4]\.[05])?", r"creative commons attribution( [1-4]\.[05])?( international)?"),
-    "cc-by-sa": ("sa", r"cc[- ]by[- ]sa([- ][1-4]\.[05])?", r"creative commons attribution[- ]sharealike"),
+    "cc-by-sa": ("s", r"cc[- ]by[- ]sa([- ][1-4]\.[05])?", r"creative commons attribution[- ]sharealike"),
     "cc-by-nd": ("n", r"cc[- ]by[- ]nd([- ][1-4]\.[05])?", r"creative commons attribution[- ]noderivatives"),
     "cc-by-nc": ("n", r"cc[- ]by[- ]nc([- ][1-4]\.[05])?", r"creative commons attribution[- ]noncommercial"),
     "cc-by-nc-sa": ("n", r"cc[- ]by[- ]nc[- ]sa([- ][1-4]\.[05])?",
@@ -85,8 +85,8 @@ STATEMENTS = (
     ("all-rights-reserved", "droits", 3, 0.9, r"tous droits réservés"),
     ("all-rights-reserved", "rechte", 3, 0.9, r"alle rechte vorbehalten"),
     ("all-rights-reserved", "derechos", 3, 0.9, r"todos los derechos reservados"),
-    ("public-domain", "public domain", 3, 0.9, r"(released|dedicated|placed) (in)?to the public domain"),
-    ("public-domain", "public domain", 2, 0.6, r"in the public domain"),
+    ("public-domain", "domain", 3, 0.9, r"(released|dedicated|placed) (in)?to the public domain"),
+    ("public-domain", "domain", 2, 0.6, r"in the public domain"),
     ("proprietary", "confidential", 2, 0.7, r"proprietary and confidential"),
     ("copyright", "copyright", 1, 0.5, r"copyright (\(c\)|©)? ?(19|20)[0-9][0-9]"),
     ("copyright", "©", 1, 0.5, r"© ?(19|20)[0-9][0-9]"),

@@ -260,3 +260,20 @@ def test_url_rules_need_the_same_number_of_urls_at_every_size(spark):
         found = {t for r in rules.collect() for t in r.antecedent}
         assert "host:bad.test" in found and "host:rare.test" not in found
     assert url_rules.mine_rules(bad.limit(5)).count() == 0
+
+
+def shortest_names(pattern: str) -> set[str]:
+    """Texts that a license name's pattern matches, with each choice of its groups."""
+    group = re.search(r"(?<!\\)\(((?:[^()\\]|\\.)*)\)(\??)", pattern)
+    if group:
+        return set().union(*(shortest_names(pattern[:group.start()] + part + pattern[group.end():])
+                             for part in [*group[1].split("|"), *([""] if group[2] else [])]))
+    return {re.sub(r"\\(.)", r"\1", re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r"(\[[^]]*\]|\\.|.)\?", "", pattern)))}
+
+
+def test_license_keywords_lie_in_every_match():
+    for keyword, *names in [*licenses.LICENSES.values(), *((s[1], s[4]) for s in licenses.STATEMENTS)]:
+        for name in names:
+            for example in shortest_names(name):
+                assert re.fullmatch(name, example) and any(keyword in word for word in example.split(" ")), (keyword, example)
+    assert [f.label for f in licenses.detect(b"in the public\n * domain")] == ["public-domain"]
