@@ -23,6 +23,9 @@ SAMPLE_DOCUMENTS = 4_000
 UNKNOWN = "und"
 # Bytes of the longest piece used, and of the parts that longer words are read in.
 PIECE_BYTES, WORD_BYTES = 14, 40
+# Chances are doubled so often for each byte read, or those of a part that is made
+# of rare pieces only would be too small for a float.
+DOUBLED = 20
 # Words scored together; their segmentations take some kilobytes each.
 WORDS_AT_ONCE = 8_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -82,6 +85,7 @@ class Unigrams:
         keys = np.array([_keys(np.frombuffer(pieces[i], np.uint8), len(pieces[i]))[0] for i in use], np.uint64)
         self.keys, first = np.unique(keys, return_index=True)
         self.share = (n / n.sum(axis=0))[use][first]
+        self.scaled = self.share * 2.0 ** (DOUBLED * np.array([len(pieces[i]) for i in use])[first, None])
         self.name = hash(self.share.tobytes())
         self.maybe = np.zeros(1 << _TABLE_BITS, bool)
         self.maybe[self.keys >> np.uint64(64 - _TABLE_BITS)] = True
@@ -115,11 +119,11 @@ class Unigrams:
         bounds = np.searchsorted(end, np.arange(1, longest + 2))
         for n, first, last in zip(range(1, longest + 1), bounds[:-1], bounds[1:]):
             of = word[at[first:last]]
-            gain = chance[base[n - size[first:last]] + of] * self.share[piece[first:last]]
+            gain = chance[base[n - size[first:last]] + of] * self.scaled[piece[first:last]]
             for k in range(gain.shape[1]):
                 chance[base[n]:base[n + 1], k] = np.bincount(of, gain[:, k], alive[n])
         out = np.empty((len(words), len(self.langs)))
-        out[order] = np.log(chance[base[lengths] + np.arange(len(words))])
+        out[order] = np.log(chance[base[lengths] + np.arange(len(words))]) - DOUBLED * np.log(2) * lengths[:, None]
         return out
 
 

@@ -277,3 +277,10 @@ def test_license_keywords_lie_in_every_match():
             for example in shortest_names(name):
                 assert re.fullmatch(name, example) and any(keyword in word for word in example.split(" ")), (keyword, example)
     assert [f.label for f in licenses.detect(b"in the public\n * domain")] == ["public-domain"]
+
+
+def test_words_of_unseen_pieces_have_finite_scores():
+    pieces = [b" ", b"a", b"\xf0", b"\x9f"]
+    model = languages.Unigrams(pieces, {"x": np.array([1e9, 1e9, 0, 0]), "y": np.ones(4)})
+    scores = model.score_words([b"\xf0\x9f" * 20, b" a"])
+    assert np.isfinite(scores).all() and scores[0, 0] == pytest.approx(40 * math.log(0.05 / (2e9 + 0.2)))
