@@ -20,8 +20,9 @@ from clickflow.operators.model import ClickModel
 from clickflow.operators.rows import add_row_id, keep_raw, raw
 from clickflow.operators.upsert import KeyedTable
 from clickflow.operators.vocabulary import (
-    rank_values,
+    fit_vocabulary,
     lookup_cells,
+    rank_values,
     update_vocabulary,
     value_counts,
     vocabulary_k,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import math
 
@@ -114,10 +115,12 @@ def test_clean_and_store_partitions_by_day(spark, sf0001, tmp_path):
     stored = clean_and_store_impressions(spark, sf0001, out)
     raw = read_impressions(spark, sf0001)
     assert stored.count() == raw.count()
-    # Dates compared as text: millisecond timestamps give dates past year 9999.
-    bad = stored.where(~F.col("event_date").cast("string").eqNullSafe(
-        F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")).cast("string")))
-    assert bad.count() == 0
+    for r in stored.select("timestamp", "event_date").distinct().collect():
+        try:
+            day = None if r.timestamp is None else dt.date(1970, 1, 1) + dt.timedelta(days=r.timestamp // 86400)
+        except OverflowError:  # after year 9999, as for timestamps in milliseconds
+            day = None
+        assert r.event_date == day
     # A rerun replaces the partitions it writes and keeps the others.
     folders_before = {p.name for p in (tmp_path / "cleaned").iterdir() if p.name.startswith("event_date=")}
     clean_and_store_impressions(spark, sf0001, out)

@@ -4,10 +4,13 @@ each other on whole tables."""
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from clickflow import preset
+from clickflow.operators.cleaning import clean_impressions
 from clickflow.plans import evaluation, ingest, prediction, training, tuning
 from clickflow.sources.tables import read_impressions, read_requests
 
@@ -70,7 +73,24 @@ def test_before_split_variant_keeps_the_split(spark, sf0001):
     leaky = {r.metric: r.value for r in training.train_before_split(spark, sf0001).collect()}
     for m in ("n_train", "n_test", "n_excluded"):
         assert plain[m] == leaky[m]
-    assert prediction.predict_with_batch_vocabulary(spark, sf0001).count() == read_requests(spark, sf0001).count()
+
+
+def test_batch_vocabulary_ranks_the_batch(spark, sf0001):
+    """Predicted classes follow from ranks counted in plain Python over the scored batch."""
+    model = training.trained(spark, sf0001).model
+    requests = read_requests(spark, sf0001)
+    cleaned = clean_impressions(requests, labelled=False).collect()
+    ranks = {}
+    for f in preset.CATEGORICAL_FEATURES:
+        counts = Counter(str(r[f]) for r in cleaned if r[f] is not None)
+        ranks[f] = {v: i for i, v in enumerate(sorted(counts, key=lambda v: (-counts[v], v.encode())))}
+    want = Counter()
+    for r in cleaned:
+        x = [ranks[f].get(str(r[f]), len(ranks[f])) for f in preset.CATEGORICAL_FEATURES] + [r["bidfloor"]]
+        z = model.intercept + sum(c * v for c, v in zip(model.coefficients, x))
+        want[r["impid"], z > 0] += 1
+    got = Counter((r.impid, r.label) for r in prediction.predict_with_batch_vocabulary(spark, sf0001).collect())
+    assert got == want
 
 
 def test_lateness_by_hand(spark, sf001):
