@@ -25,8 +25,10 @@ PARTS = 4
 ENTRIES = 256
 ROUNDS = 4
 SCALE = 1024
-# Coefficients compared before entries are dropped, and vectors compared at a time.
-STEP = 4
+# Entries are dropped after each of so many steps of a transform, and compared one
+# by one once such a share of them is left. Vectors are compared in blocks.
+STEPS = 2
+SPARSE = 0.25
 BLOCK = 256
 
 
@@ -51,16 +53,23 @@ def sequency_order(width: int) -> np.ndarray:
 
 def _nearest(rows: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of each row's nearest entry, the first of equals, and the squared distance."""
-    sums = np.zeros((len(rows), len(entries)), np.int64)
-    for c in range(min(STEP, rows.shape[1])):
-        gap = np.subtract.outer(rows[:, c], entries[:, c])
-        gap *= gap
-        sums += gap
-    bound = ((rows - entries[sums.argmin(axis=1)]) ** 2).sum(axis=1)
-    row, entry = np.nonzero(sums <= bound[:, None])
+    sums = np.zeros((len(rows), len(entries)), rows.dtype)
+    gap = np.empty_like(sums)
+    step, done, near = max(1, rows.shape[1] // STEPS), 0, None
+    while done < rows.shape[1] and (near is None or near.mean() > SPARSE):
+        for c in range(done, min(done + step, rows.shape[1])):
+            np.subtract(rows[:, c, None], entries[:, c], out=gap)
+            np.multiply(gap, gap, out=gap)
+            np.add(sums, gap, out=sums)
+        done += step
+        bound = ((rows - entries[sums.argmin(axis=1)]) ** 2).sum(axis=1, dtype=rows.dtype)
+        near = sums <= bound[:, None]
+    # Few entries are left for each row: only these are compared further.
+    row, entry = np.divmod(np.flatnonzero(near), len(entries))
     sums = sums[row, entry]
-    for c in range(STEP, rows.shape[1], STEP):
-        sums += ((rows[row, c:c + STEP] - entries[entry, c:c + STEP]) ** 2).sum(axis=1)
+    for c in range(done, rows.shape[1], step):
+        gap = rows[row, c:c + step] - entries[entry, c:c + step]
+        sums += np.einsum("ij,ij->i", gap, gap)
         left = sums <= bound[row]
         row, entry, sums = row[left], entry[left], sums[left]
     first = np.searchsorted(row, np.arange(len(rows)))
@@ -81,8 +90,12 @@ class Codebooks:
         """Entry and squared distance of each part. ``vectors``: vector, part, place."""
         codes = np.zeros(vectors.shape[:2], np.int32)
         errors = np.zeros(vectors.shape[:2], np.int64)
+        # No scaled distance passes the square of this; halves of the bits do for most vectors.
+        reach = 2 * len(self._order) * int(max(np.abs(vectors).max(initial=0), np.abs(self.entries).max()))
+        kind = np.int32 if reach ** 2 < 1 << 31 else np.int64
         for part, entries in enumerate(self._transforms):
-            rows = walsh_hadamard(vectors[:, part])[:, self._order]
+            entries = entries.astype(kind)
+            rows = walsh_hadamard(vectors[:, part])[:, self._order].astype(kind)
             for at in range(0, len(rows), BLOCK):
                 block = slice(at, at + BLOCK)
                 codes[block, part], errors[block, part] = _nearest(rows[block], entries)
