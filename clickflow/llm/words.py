@@ -101,14 +101,14 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray =
     return np.flatnonzero(begin)
 
 
-def find_words(column: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
-    """Find the words of every text and hash them with A-Z lower-cased."""
+def find_words(column: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool = True) -> Words:
+    """Find the words of every text and hash them, with A-Z lower-cased unless ``lower`` is false."""
     data, offsets = text_bytes(column)
     starts = word_starts(data, offsets, word_bytes)
     if not len(starts):
         return Words(np.zeros(len(offsets), np.int64), starts, np.zeros(0, np.uint64))
     power, inverse = _power_table(len(data))
-    values = np.where(word_bytes, _BYTE_VALUES[_LOWER], _U(0))
+    values = np.where(word_bytes, _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES, _U(0))
     sums = np.add.reduceat(values[data] * power, starts)
     return Words(np.searchsorted(starts, offsets), starts, mix(sums * inverse[starts]))
 
