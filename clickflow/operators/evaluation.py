@@ -104,13 +104,15 @@ def roc_auc_binned(scored: DataFrame, bins: int = 1000, label: str = LABEL, p: s
                            F.col("wins") / (F.col("npos") * F.col("nneg"))).alias("auc_est"))
 
 
-def log_loss(scored: DataFrame, label: str = LABEL, p: str = P, eps: float = 1e-15) -> DataFrame:
-    """One row: rows, mean log loss (p clipped to [eps, 1 - eps]) and Brier score."""
+def log_loss(scored: DataFrame, label: str = LABEL, p: str = P, eps: float = 1e-15,
+             by: list[str] | None = None) -> DataFrame:
+    """rows, mean log loss (p clipped to [eps, 1 - eps]) and Brier score: one row, or
+    one row per group of ``by``."""
     y = F.col(label).cast("double")
     pc = F.least(F.greatest(F.col(p), F.lit(eps)), F.lit(1.0 - eps))
     ll = -(y * F.log(pc) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - pc))
-    return scored.agg(F.count(F.lit(1)).alias("rows"), F.avg(ll).alias("log_loss"),
-                      F.avg(F.pow(F.col(p) - y, 2)).alias("brier"))
+    return scored.groupBy(*(by or [])).agg(F.count(F.lit(1)).alias("rows"), F.avg(ll).alias("log_loss"),
+                                           F.avg(F.pow(F.col(p) - y, 2)).alias("brier"))
 
 
 def calibration_by_bin(scored: DataFrame, bins: int = 10, label: str = LABEL, p: str = P) -> DataFrame:

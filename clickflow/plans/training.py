@@ -12,6 +12,7 @@ count, the vocabulary fit, the solver passes and the holdout scoring.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -85,12 +86,13 @@ def _counts(rows: DataFrame) -> dict:
 def train(impressions: DataFrame, model_path: str | None = None, before_split: bool = False,
           reg_param: float = 0.0, whole_suffix: bool = False, max_iter: int = preset.MAX_ITER,
           rows: DataFrame | None = None, vocabulary: DataFrame | None = None,
-          ratio: float | None = None) -> TrainResult:
+          ratio: float | None = None, more_inputs: list[str] | None = None) -> TrainResult:
     """Fit the click model on labelled impressions and optionally save it.
 
     Raises TrainingDataError when the training rows are empty or hold one
     class. ``rows`` reuses already prepared rows (see :func:`prepare_labelled`);
     ``vocabulary`` and ``ratio`` reuse ones already fitted on the training side.
+    ``more_inputs`` names non-null numeric columns of the rows to train on as well.
     """
     if rows is None:
         rows = prepare_labelled(impressions, whole_suffix).persist(StorageLevel.MEMORY_AND_DISK)
@@ -106,15 +108,16 @@ def train(impressions: DataFrame, model_path: str | None = None, before_split: b
     ratio = fitted_ratio if ratio is None else ratio
     vocabulary = fit_vocabulary(basis) if vocabulary is None else vocabulary
     sizes = vocabulary_k(vocabulary)
-    draft = ClickModel(0.0, [], vocabulary, sizes, whole_suffix)
+    numeric = [preset.NUMERIC_FEATURE] + (more_inputs or [])
+    draft = ClickModel(0.0, [], vocabulary, sizes, whole_suffix, numeric=numeric)
     weighted = draft.index(train_rows.withColumn("weight", class_weight(LABEL, ratio)), keep_source=False)
-    classifier = fit_classifier(weighted, reg_param=reg_param, max_iter=max_iter)
+    classifier = fit_classifier(weighted, reg_param=reg_param, max_iter=max_iter, inputs=draft.inputs())
     model = ClickModel(
         intercept=float(classifier.intercept),
         coefficients=[float(c) for c in classifier.coefficients.toArray()],
         vocabulary=vocabulary, sizes=sizes, whole_suffix=whole_suffix, classifier=classifier,
         n_train=int(counts["n_train"]), n_train_positive=int(counts["train_pos"]),
-        objective_history=objective_history(classifier))
+        objective_history=objective_history(classifier), numeric=numeric)
     if model_path:
         save_model(model, model_path)
     return TrainResult(model, rows, counts, model_path)
@@ -159,6 +162,21 @@ def train_job(spark: SparkSession, input_path: str, model_path: str, before_spli
 _FITTED: dict[tuple, tuple[frozenset, TrainResult]] = {}
 
 
+def _remember(spark: SparkSession, folder: str, variant: str, files: frozenset, result: TrainResult) -> None:
+    _FITTED[spark.sparkContext.applicationId, folder.rstrip("/"), variant] = (files, result)
+
+
+def fitted_once(spark: SparkSession, folder: str, variant: str, fit: Callable[[], TrainResult]) -> TrainResult:
+    """The model that this session fitted last as ``variant`` of a folder's impressions,
+    if the input files are still the same; else what ``fit`` returns."""
+    files = table_files(spark, f"{folder}/impressions.parquet")
+    known, result = _FITTED.get((spark.sparkContext.applicationId, folder.rstrip("/"), variant), (None, None))
+    if result is None or known != files:
+        result = fit()
+        _remember(spark, folder, variant, files, result)
+    return result
+
+
 def _fit(spark: SparkSession, folder: str, before_split: bool) -> tuple[TrainResult, DataFrame]:
     """Fit and save a folder's click model; return it with its holdout metrics."""
     files = table_files(spark, f"{folder}/impressions.parquet")
@@ -167,17 +185,15 @@ def _fit(spark: SparkSession, folder: str, before_split: bool) -> tuple[TrainRes
     # Nine metric rows: computed now, so the cached training rows can go.
     metrics = spark.createDataFrame(metrics_table(result).collect(), "metric string, value double")
     result.rows.unpersist()
-    _FITTED[spark.sparkContext.applicationId, folder.rstrip("/"), before_split] = (files, result)
+    _remember(spark, folder, "before-split" if before_split else "plain", files, result)
     return result, metrics
 
 
 def trained(spark: SparkSession, folder: str, before_split: bool = False) -> TrainResult:
     """The click model of a folder's impressions: the one that this session fitted
     last if the input files are still the same, else a new one."""
-    files, result = _FITTED.get((spark.sparkContext.applicationId, folder.rstrip("/"), before_split), (None, None))
-    if result is None or files != table_files(spark, f"{folder}/impressions.parquet"):
-        result, _ = _fit(spark, folder, before_split)
-    return result
+    return fitted_once(spark, folder, "before-split" if before_split else "plain",
+                       lambda: _fit(spark, folder, before_split)[0])
 
 
 def train_click_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,8 @@ def save_model(model: ClickModel, path: str) -> None:
     spark.createDataFrame(sorted(model.sizes.items()), "feature string, k bigint") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/sizes")
     settings = {
-        "features": preset.CATEGORICAL_FEATURES,
-        "numeric_feature": preset.NUMERIC_FEATURE,
+        "features": model.features,
+        "numeric_features": model.numeric,
         "whole_suffix": model.whole_suffix,
         "n_train": model.n_train,
         "n_train_positive": model.n_train_positive,
@@ -45,4 +45,6 @@ def load_model(spark: SparkSession, path: str) -> ClickModel:
         coefficients=[float(c) for c in classifier.coefficients.toArray()],
         vocabulary=vocabulary, sizes=sizes, whole_suffix=bool(settings["whole_suffix"]),
         classifier=classifier, n_train=int(settings["n_train"]),
-        n_train_positive=int(settings["n_train_positive"]))
+        n_train_positive=int(settings["n_train_positive"]), features=settings["features"],
+        # Folders saved before models had more than one numeric input don't list them.
+        numeric=settings.get("numeric_features", [preset.NUMERIC_FEATURE]))

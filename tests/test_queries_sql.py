@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from clickflow.plans import prediction, quality, reports
+from clickflow.plans import history, prediction, quality, reports
 from clickflow.plans import preparation as prep
 
 CASES = [
@@ -50,6 +50,7 @@ CASES = [
     (prep.apply_vocabulary, prep.APPLY_VOCABULARY_SQL),
 ]
 CASES.append((prediction.incremental_vocabulary_update, prep.INCREMENTAL_VOCABULARY_UPDATE_SQL))
+CASES.append((history.click_history_features, history.CLICK_HISTORY_FEATURES_SQL))
 
 
 def _norm(v):
