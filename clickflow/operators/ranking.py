@@ -65,3 +65,23 @@ def position_in_group(df: DataFrame, group: list[str], order: list[Column],
     joined = tagged.join(offsets, keys)
     return joined.withColumn(out, F.col(_BEFORE) + F.col(_ROW) - F.col(_FIRST)).drop(
         _ROW, _PART, _FIRST, _BEFORE, "__tie")
+
+
+def running_total(df: DataFrame, group: list[str], order: list[Column], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the group up to and including
+    each row under ``order``, ties in some fixed order.
+
+    ``group`` names non-null keys with a handful of values, whose groups may be of
+    any size: rows are sorted over all tasks as in :func:`position_in_group`, summed
+    within each sorted part, and moved up by the sums of the group's earlier parts.
+    """
+    ordered = df.withColumn("__tie", F.rand(17)).orderBy(*group, *order, "__tie")
+    tagged = materialize(ordered.withColumn(_ROW, F.monotonically_increasing_id()).drop("__tie"))
+    tagged = tagged.withColumn(_PART, F.shiftright(F.col(_ROW), 33))
+    earlier = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (partition, group).
+    offsets = tagged.groupBy(_PART, *group).agg(F.sum(value).alias(_N)).select(
+        _PART, *group, F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_BEFORE))
+    within = Window.partitionBy(_PART, *group).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, 0)
+    summed = tagged.withColumn(out, F.sum(value).over(within)).join(F.broadcast(offsets), [_PART, *group])
+    return summed.withColumn(out, F.col(out) + F.col(_BEFORE)).drop(_ROW, _PART, _BEFORE)

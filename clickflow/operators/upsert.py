@@ -23,33 +23,39 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return best.select(key, *[F.col(f"__best.{c}").alias(c) for c in others])
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The newest version that was committed under ``path``, 0 when there is none."""
+    try:
+        found = spark.read.parquet(f"{path}/versions").agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return found or 0
+
+
+def commit_version(spark: SparkSession, path: str, version: int) -> None:
+    """Make a version that is written whole the one that readers take."""
+    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
 class KeyedTable:
     """A table keyed by one column, stored as numbered versions under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def _versions(self) -> list[int]:
-        try:
-            found = self.spark.read.parquet(f"{self.path}/versions").collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted(r["version"] for r in found)
-
     def read(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
+        version = latest_version(self.spark, self.path)
+        if not version:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={version}")
 
     def merge(self, updates: DataFrame, key: str, order: list[Column]) -> DataFrame:
         """Insert new keys and update existing ones; returns the merged table."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
+        nxt = latest_version(self.spark, self.path) + 1
         current = self.read()
         merged = latest_per_key(current.unionByName(updates.select(*current.columns)), key, order)
         merged.write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
-        self.spark.createDataFrame([(nxt,)], "version int").write.mode("append").parquet(f"{self.path}/versions")
+        commit_version(self.spark, self.path, nxt)
         return self.read()

@@ -185,3 +185,9 @@ def update_vocabulary(old: DataFrame, batch_counts: DataFrame,
         "feature", "value", "n", (F.col("k") + F.col("pos")).alias("idx"))
     return materialize(known.unionByName(new_ranked))
 
+
+def fit_tag_vocabulary(df: DataFrame, tags: Column) -> DataFrame:
+    """(tag, n, idx) of a column that holds a list of distinct tags: the rows that hold
+    each tag, numbered from 0 by falling n, ties by ascending tag."""
+    counts = df.select(F.explode(tags).alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    return position_in_group(counts, [], [F.col("n").desc(), F.col("tag").asc()], "idx").select("tag", "n", "idx")

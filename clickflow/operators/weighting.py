@@ -57,3 +57,14 @@ def add_class_weights(df: DataFrame, label: str = preset.LABEL, out: str = "weig
     stats = class_balance(rows, label).first()
     ratio = click_ratio(stats["n_positive"], stats["n_negative"])
     return rows.withColumn(out, class_weight(label, ratio))
+
+
+def click_probability(p: Column | str, ratio: float) -> Column:
+    """The real chance of a click behind the probability of a class-weighted model.
+
+    Weights of ``ratio`` for non-clicks and 1 - ``ratio`` for clicks multiply a row's
+    odds by (1 - ratio) / ratio; this divides them by it again.
+    """
+    p = F.col(p) if isinstance(p, str) else p
+    clicks = F.lit(ratio) * p
+    return clicks / (clicks + F.lit(1.0 - ratio) * (F.lit(1.0) - p))

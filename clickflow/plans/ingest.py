@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import preset
+from clickflow.functions.time import utc_date
+from clickflow.operators.cleaning import clean_impressions
+from clickflow.operators.vocabulary import value_counts_by
 from clickflow.session import work_path
 from clickflow.sources.json_lines import (
     ACCEPTED_COLUMNS,
@@ -16,6 +19,7 @@ from clickflow.sources.json_lines import (
     quarantined_rows,
 )
 from clickflow.sources.tables import read_lines
+from clickflow.sources.vocabulary_store import VocabularyStore
 
 ACCEPTED_SCHEMA = ", ".join(
     f"`{c}` {t}" for c, t in [
@@ -71,3 +75,15 @@ def lateness_report(accepted: DataFrame) -> DataFrame:
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed: accepted rows and how late they landed after their event time."""
     return lateness_report(ingested(spark, folder)[0])
+
+
+def daily_value_counts(accepted: DataFrame) -> DataFrame:
+    """(day, feature, value, n) of the labelled feed by the UTC day on which rows landed."""
+    learned = clean_impressions(accepted.where(F.col("feed") == "learn"), labelled=True)
+    return value_counts_by(learned.withColumn("day", utc_date(F.unix_seconds("arrived_at"))), "day")
+
+
+def maintain_vocabulary_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary kept from each day's landed files, with the day that added each value."""
+    store = VocabularyStore(spark, work_path(spark, "daily-vocabulary"))
+    return store.apply(daily_value_counts(ingested(spark, folder)[0]))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow import preset
 from clickflow.functions import cleaning as fn
 from clickflow.functions.time import utc_date, utc_hour, utc_week_start, valid_epoch_seconds
 from clickflow.operators.aggregates import click_counts, click_rates, with_ctr
@@ -242,3 +243,33 @@ def user_frequency_cap_report(spark: SparkSession, folder: str, cap: int = FREQU
     parts = counts.union(rows.agg(*click_counts()).select(later, *names)).union(
         counts.select(later, *(-F.col(name) for name in names)))
     return with_ctr(parts.groupBy("exposure").agg(*(F.sum(name).alias(name) for name in names)).where("impressions > 0"))
+
+
+# The four weeks before November 2026, and the labelled impressions that a publisher needs.
+BLOCKING_PERIOD = (1791072000, 1793491200)
+BLOCKING_LEAST = 50
+
+
+def zero_click_publishers(spark: SparkSession, folder: str, period: tuple[int, int] = BLOCKING_PERIOD,
+                          least: int = BLOCKING_LEAST) -> DataFrame:
+    """Publishers with at least ``least`` labelled impressions and no click from the
+    first to before the second epoch second of ``period``, as candidates for blocking,
+    with the clicks that the period's overall rate would have given them."""
+    start, end = period
+    rows = read_impressions(spark, folder).where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+    publisher = fn.replace_null_literal(fn.fill_text("publisher")).alias("publisher")
+    counts = rows.groupBy(publisher).agg(*click_counts())
+    overall = rows.agg(F.try_divide(F.count_if("label").cast("double"), F.count("label")).alias("rate"))
+    idle = counts.where((F.col("labelled") >= least) & (F.col("clicks") == 0) & (F.col("publisher") != preset.MISSING_TEXT))
+    return idle.crossJoin(F.broadcast(overall)).select(
+        "publisher", "impressions", "labelled", (F.col("labelled") * F.col("rate")).alias("expected_clicks"))
+
+
+ZERO_CLICK_PUBLISHERS_SQL = f"""
+WITH r AS (
+  SELECT {PUBLISHER_SQL} AS publisher, label FROM impressions
+  WHERE "timestamp" >= {BLOCKING_PERIOD[0]} AND "timestamp" < {BLOCKING_PERIOD[1]})
+SELECT publisher, count(*) AS impressions, count(label) AS labelled,
+  count(label) * (SELECT count(*) FILTER (label) / count(label) FROM r) AS expected_clicks
+FROM r WHERE publisher <> 'N/A' GROUP BY ALL
+HAVING count(label) >= {BLOCKING_LEAST} AND count(*) FILTER (label) = 0"""

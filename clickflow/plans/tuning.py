@@ -1,4 +1,4 @@
-"""Model selection: cross-validation and a ridge-penalty search.
+"""Model selection: cross-validation, a ridge-penalty search, and which inputs help.
 
 Each candidate is a full distributed fit; the loop runs over a handful of
 folds or penalties, never over rows.
@@ -6,21 +6,35 @@ folds or penalties, never over rows.
 
 from __future__ import annotations
 
-
 from pyspark import StorageLevel
+from pyspark.ml.feature import CountVectorizerModel, VectorSlicer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow import preset
+from clickflow.functions.cleaning import interest_tags
 from clickflow.operators import evaluation as ev
+from clickflow.operators.cleaning import clean_impressions
+from clickflow.operators.features import assemble_features, margin, probability
 from clickflow.operators.split import fold_of
-from clickflow.operators.vocabulary import rank_values, value_counts_by
-from clickflow.operators.model import ClickModel, fit_classifiers
+from clickflow.operators.vocabulary import fit_tag_vocabulary, rank_values, value_counts_by
+from clickflow.operators.model import ClickModel, classifier_settings, fit_classifiers
 from clickflow.operators.weighting import class_weight, click_ratio
-from clickflow.plans.training import prepare_labelled, train, trained
+from clickflow.plans.reports import CLICK_RATE_BY_INTEREST_TAG_SQL
+from clickflow.plans.training import TrainResult, prepare_labelled, train, trained
 from clickflow.session import materialize
 from clickflow.sources.tables import read_impressions
 
 PENALTIES = [0.0, 0.001, 0.01, 0.1, 1.0]
+# Keeps the coefficients of rare interest tags finite.
+TAG_PENALTY = 0.001
+
+
+def _weighted(result: TrainResult) -> DataFrame:
+    """The training rows of a fitted model with their class weights."""
+    ratio = click_ratio(result.counts["train_pos"], result.counts["train_neg"])
+    return result.train_rows.withColumn("weight", class_weight("label", ratio))
 
 
 def cross_validated_metrics(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
@@ -69,9 +83,7 @@ def regularization_search(spark: SparkSession, folder: str, penalties: list[floa
     """
     result = trained(spark, folder)
     model = result.model
-    c = result.counts
-    ratio = click_ratio(c["train_pos"], c["train_neg"])
-    weighted = model.index(result.train_rows.withColumn("weight", class_weight("label", ratio)), keep_source=False)
+    weighted = model.index(_weighted(result), keep_source=False)
     holdout = model.index(result.test_rows, keep_source=False)
     scores = []
     for lam, clf in zip(penalties, fit_classifiers(weighted, [float(p) for p in penalties])):
@@ -84,3 +96,69 @@ def regularization_search(spark: SparkSession, folder: str, penalties: list[floa
     # One row per penalty in this window.
     w = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("lambda").asc())
     return df.withColumn("best", F.row_number().over(w) == 1)
+
+
+def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout ROC area and log loss of the click model ('none') and of one refitted
+    without each of its inputs.
+
+    Rows are indexed and assembled once; each fit takes its slice of the cached
+    vectors. All models then score the holdout in one pass.
+    """
+    result = trained(spark, folder)
+    model, inputs = result.model, result.model.inputs()
+    assembled = assemble_features(model.index(_weighted(result), keep_source=False), inputs).select(
+        "features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    scores = {"none": model.probability()}
+    for removed, term in enumerate(preset.MODEL_TERMS):
+        left = [i for i in range(len(inputs)) if i != removed]
+        slices = VectorSlicer(inputCol="features", outputCol="slice", indices=left).transform(assembled)
+        fitted = classifier_settings().fit(slices.select(F.col("slice").alias("features"), "label", "weight"))
+        scores[term] = probability(margin(fitted.intercept, fitted.coefficients.toArray().tolist(), [inputs[i] for i in left]))
+    assembled.unpersist()
+    cells = F.array(*(F.struct(F.lit(term).alias("removed"), p.alias("probability")) for term, p in scores.items()))
+    holdout = model.index(result.test_rows, keep_source=False).select("label", F.inline(cells))
+    holdout = materialize(holdout, "ablation")
+    return ev.roc_auc(holdout, by=["removed"]).join(ev.log_loss(holdout, by=["removed"]), "removed").select(
+        "removed", "auc", "log_loss")
+
+
+def interest_tag_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The single interest tags of the impressions, numbered by falling frequency."""
+    cleaned = clean_impressions(read_impressions(spark, folder), labelled=True)
+    return fit_tag_vocabulary(cleaned, interest_tags("interests"))
+
+
+INTEREST_TAG_VOCABULARY_SQL = f"""
+SELECT tag, impressions AS n, row_number() OVER (ORDER BY impressions DESC, tag) - 1 AS idx
+FROM ({CLICK_RATE_BY_INTEREST_TAG_SQL})"""
+
+
+def compare_interest_encodings(spark: SparkSession, folder: str, penalty: float = TAG_PENALTY) -> DataFrame:
+    """Holdout scores of the click model with one index for the whole interest list
+    ('ordinal') and with a yes-or-no input for each tag instead ('multi_hot').
+
+    Tags are those of the training rows. They enter as sparse vectors, so the cost of a
+    row is the tags that it holds, not the size of the vocabulary; the solver keeps
+    one coefficient a tag on the driver.
+    """
+    result = trained(spark, folder)
+    model = result.model
+    tags = interest_tags("interests").alias("tags")
+    train_rows = model.index(_weighted(result).select("*", tags), keep_source=False)
+    test_rows = model.index(result.test_rows.select("*", tags), keep_source=False)
+    names = [r.tag for r in fit_tag_vocabulary(train_rows, F.col("tags")).orderBy("idx").select("tag").collect()]
+    inputs = [c for c in model.inputs() if c != "interestsIndexed"]
+    if names:
+        # Counts once each tag that a row holds; other tags are ignored.
+        vectorizer = CountVectorizerModel.from_vocabulary(names, inputCol="tags", outputCol="tag_vector")
+        train_rows, test_rows = (vectorizer.transform(rows) for rows in (train_rows, test_rows))
+        inputs.append("tag_vector")
+    scores = []
+    for encoding, columns in (("ordinal", model.inputs()), ("multi_hot", inputs)):
+        fitted = fit_classifiers(train_rows, [penalty], inputs=columns)[0]
+        scored = fitted.transform(assemble_features(test_rows, columns).select("features", "label"))
+        scored = scored.select("label", vector_to_array("probability")[1].alias("probability"))
+        loss = ev.log_loss(scored).first()
+        scores.append((encoding, fitted.numFeatures, loss["rows"], ev.roc_auc(scored).first()["auc"], loss["log_loss"]))
+    return spark.createDataFrame(scores, "encoding string, n_features bigint, n_test bigint, auc double, log_loss double")

@@ -136,3 +136,21 @@ def test_frequency_cap_by_hand(spark, sf0001):
             want[e] = (n + 1, c + (r.label is True))
     got = {r.exposure: (r.impressions, r.clicks) for r in user_frequency_cap_report(spark, sf0001).collect()}
     assert got == want
+
+
+def test_ablation_keeps_the_full_model_and_drops_each_input(spark, sf0001):
+    rows = {r.removed: r for r in tuning.feature_ablation(spark, sf0001).collect()}
+    assert set(rows) == {"none", *preset.MODEL_TERMS}
+    assert rows["none"].auc == pytest.approx(evaluation.holdout_roc_auc(spark, sf0001).first().auc, abs=1e-12)
+    assert rows["none"].log_loss == pytest.approx(evaluation.holdout_log_loss(spark, sf0001).first().log_loss, abs=1e-12)
+    assert len({round(r.auc, 9) for r in rows.values()}) > 6
+
+
+def test_interest_encodings_use_the_same_holdout(spark, sf0001):
+    rows = {r.encoding: r for r in tuning.compare_interest_encodings(spark, sf0001).collect()}
+    train_rows = training.trained(spark, sf0001).train_rows.select("interests").collect()
+    tags = {t.strip() for r in train_rows for t in r.interests.split(",") if t.strip()}
+    assert (rows["ordinal"].n_features, rows["multi_hot"].n_features) == (12, 11 + len(tags))
+    assert rows["ordinal"].n_test == rows["multi_hot"].n_test == training.trained(spark, sf0001).test_rows.count()
+    search = {r["lambda"]: r for r in tuning.regularization_search(spark, sf0001).collect()}
+    assert rows["ordinal"].auc == pytest.approx(search[tuning.TAG_PENALTY].auc, abs=1e-9)

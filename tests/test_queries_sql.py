@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from clickflow.plans import history, prediction, quality, reports
+from clickflow.plans import history, prediction, quality, reports, tuning
 from clickflow.plans import preparation as prep
 
 CASES = [
@@ -50,6 +50,8 @@ CASES = [
     (prep.apply_vocabulary, prep.APPLY_VOCABULARY_SQL),
 ]
 CASES.append((prediction.incremental_vocabulary_update, prep.INCREMENTAL_VOCABULARY_UPDATE_SQL))
+CASES.append((tuning.interest_tag_vocabulary, tuning.INTEREST_TAG_VOCABULARY_SQL))
+CASES.append((reports.zero_click_publishers, reports.ZERO_CLICK_PUBLISHERS_SQL))
 CASES.append((history.click_history_features, history.CLICK_HISTORY_FEATURES_SQL))
 
 
