@@ -16,6 +16,8 @@ from clickflow.sources.tables import LINE_SCHEMA
 
 # Landed files that one micro-batch takes at most.
 FILES_PER_BATCH = 1000
+# Lines of a file that are kept or dropped together, by one call to Python.
+LINES_PER_BLOCK = 10_000
 
 LANDED_SCHEMA = (
     "file string, line_no bigint, arrived_at timestamp, line string, reason string, feed string, "
@@ -25,11 +27,11 @@ LANDED_SCHEMA = (
 
 
 def _first_delivery_filter():
-    """The per-path state function. It is built inside this factory so that it
-    travels to the Python workers by value and needs only pandas there."""
+    """The state function of a block of a path's lines. It is built inside this
+    factory so that it travels to the Python workers by value and needs only pandas there."""
     def keep_first_delivery(key: tuple, batches: Iterator[pd.DataFrame],
                             state: GroupState) -> Iterator[pd.DataFrame]:
-        # Lines of one path in this micro-batch: keep those of the path's first
+        # The block's lines in this micro-batch: keep those of the path's first
         # delivery (the earliest arrival ever seen for it), drop redeliveries.
         pdf = pd.concat(list(batches), ignore_index=True)
         if state.exists:
@@ -37,16 +39,20 @@ def _first_delivery_filter():
         else:
             first = pdf["arrived_at"].min()
             state.update((first.to_pydatetime(),))
-        yield pdf[pdf["arrived_at"] == first]
+        yield pdf[pdf["arrived_at"] == first].drop(columns="block")
     return keep_first_delivery
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Streaming lines of each path's first delivery. The state is one
-    timestamp per path, kept for good, so a path redelivered any time later
-    adds nothing; the lines of one path group together within a micro-batch,
-    so two deliveries landing together still keep the earlier one."""
-    return lines.groupBy("file").applyInPandasWithState(
+def first_deliveries(lines: DataFrame, block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Streaming lines of each path's first delivery.
+
+    A path is delivered again with the same lines, so each block of ``block`` lines can
+    tell by itself which delivery came first, and a file of any length spreads over
+    many tasks. The state is one timestamp per block, kept for good, so a path
+    redelivered any time later adds nothing; of two deliveries in one micro-batch the
+    earlier is kept.
+    """
+    return lines.withColumn("block", F.floor(F.col("line_no") / block)).groupBy("file", "block").applyInPandasWithState(
         _first_delivery_filter(), LINE_SCHEMA, "first_at timestamp", "append", GroupStateTimeout.NoTimeout)
 
 

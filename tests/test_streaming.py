@@ -111,3 +111,40 @@ def test_continuous_landing_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert landed_table(spark, table).count() == len(first) + len(second)
+
+
+def test_large_file_lands_once_in_blocks(spark, tmp_path, monkeypatch):
+    """One path with nearly all lines, delivered twice in one batch and again later."""
+    monkeypatch.setattr("clickflow.streaming.landing.first_deliveries.__defaults__", (50,))
+    t = dt.datetime(2026, 10, 1)
+    big = [_delivery("learn/2026-10-01/big.json", t + dt.timedelta(hours=h), [f"i{i}" for i in range(1000)]) for h in range(3)]
+    small = _delivery("learn/2026-10-01/small.json", t, ["s1"])
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "landed")
+    for rows in (big[1] + big[0] + small, big[2]):
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(landing)
+        start_landing(spark, landing, table, str(tmp_path / "checkpoint")).awaitTermination()
+    landed = landed_table(spark, table).collect()
+    assert sorted((r.file, r.line_no) for r in landed) == sorted((r[0], r[1]) for r in big[0] + small)
+    assert {r.arrived_at for r in landed} == {t}
+
+
+def test_unseen_publishers_equal_batch_count(spark, tmp_path, sf0001):
+    from clickflow.plans.ingest import ingested
+    from clickflow.plans.training import trained
+    from clickflow.sources.tables import read_lines
+    landing, table, out = (str(tmp_path / name) for name in ("landing", "landed", "out"))
+    vocabulary = trained(spark, sf0001).model.vocabulary
+    known = {r.value for r in vocabulary.where("feature = 'publisher'").collect()}
+    want = {}
+    for r in ingested(spark, sf0001)[0].where("feed = 'predict'").select("arrived_at", "publisher").collect():
+        rows = want.setdefault(r.arrived_at.date(), [0, 0])
+        rows[0] += 1
+        rows[1] += ("N/A" if r.publisher in (None, "null") else r.publisher) not in known
+    lines = read_lines(spark, sf0001)
+    middle = lines.agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
+    for half in (F.col("arrived_at") <= middle, F.col("arrived_at") > middle):
+        lines.where(half).write.mode("append").parquet(landing)
+        start_landing(spark, landing, table, str(tmp_path / "landing-state")).awaitTermination()
+        jobs.start_unseen_publishers(spark, table, out, str(tmp_path / "state"), vocabulary).awaitTermination()
+    found = {r.day: [r.rows, r.unseen] for r in jobs.read_unseen_publishers(spark, out).collect()}
+    assert found == want and sum(u for _, u in want.values()) > 0
