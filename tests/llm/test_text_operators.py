@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from itertools import pairwise
 
 import numpy as np
@@ -262,21 +263,68 @@ def test_url_rules_need_the_same_number_of_urls_at_every_size(spark):
     assert url_rules.mine_rules(bad.limit(5)).count() == 0
 
 
-def shortest_names(pattern: str) -> set[str]:
-    """Texts that a license name's pattern matches, with each choice of its groups."""
-    group = re.search(r"(?<!\\)\(((?:[^()\\]|\\.)*)\)(\??)", pattern)
-    if group:
-        return set().union(*(shortest_names(pattern[:group.start()] + part + pattern[group.end():])
-                             for part in [*group[1].split("|"), *([""] if group[2] else [])]))
-    return {re.sub(r"\\(.)", r"\1", re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r"(\[[^]]*\]|\\.|.)\?", "", pattern)))}
-
-
-def test_license_keywords_lie_in_every_match():
-    for keyword, *names in [*licenses.LICENSES.values(), *((s[1], s[4]) for s in licenses.STATEMENTS)]:
-        for name in names:
-            for example in shortest_names(name):
-                assert re.fullmatch(name, example) and any(keyword in word for word in example.split(" ")), (keyword, example)
-    assert [f.label for f in licenses.detect(b"in the public\n * domain")] == ["public-domain"]
+def spellings(pattern: str) -> set[str]:
+    """Texts that a license pattern matches: each choice of a group or class, with and without its options."""
+    found = re.search(r"(?<!\\)\((?:\?[:!])?((?:[^()\\]|\\.)*)\)(\??)|(\[[^]]*\])(\??)|(\\?[^\\])\?|\.\{1,80\}", pattern)
+    if not found:
+        return {re.sub(r"\\(.)", r"\1", pattern)}
+    before, after = pattern[:found.start()], pattern[found.end():]
+    if found[0].startswith("(?!"):
+        choices = [""]
+    elif found[1] is not None:
+        choices = [*found[1].split("|"), *([""] if found[2] else [])]
+    elif found[3]:
+        choices = [*(c for c in found[3][1:-1] if c != "-" or found[3][1] == "-"), *([""] if found[4] else [])]
+    else:
+        choices = [found[5], ""] if found[5] else ["some one"]
+    # Two choices of each are enough to meet every one of them with some other.
+    return set().union(*(spellings(before + c + after) for c in (choices if len(choices) < 4 else [*choices[:2], choices[-1]])))
+
+
+def test_license_rules_find_all_their_spellings():
+    patterns = [(label, name, rf"licen[sc]e: ?{name}") for label, names in licenses.LICENSES.items() for name in names]
+    patterns += [(label, None, p) for label, notices in licenses.NOTICES.items() for p in notices]
+    patterns += [(sign[0], None, sign[3]) for sign in licenses.SIGNS]
+    for label, name, pattern in patterns:
+        rule = licenses._rule(label, 3, 0.9, r"licen[sc]e: ?{}" if name else pattern, name or "")
+        for text in spellings(pattern):
+            for spaced in (text, text.replace(" ", "\n * ")):
+                assert all(k in spaced.encode() for k in rule.keywords), (rule.keywords, spaced)
+                found = rule.pattern.search(spaced.encode())
+                assert found and found[0] == spaced.encode(), (rule.pattern, spaced)
+
+
+def test_license_labels_of_common_spellings():
+    texts = {
+        "spdx-license-identifier: cc-by-sa-4.0": "cc-by-sa", "license: cc-by 4.0": "cc-by", "licensed under gplv3": "gpl-3",
+        "apache license v2": "apache-2", "copyright 2020": "copyright", "license: bsd-3-clause": "bsd-3-clause",
+        "license: bsd-3\n# clause": "bsd-3-clause", "in the public\n * domain": "public-domain", "the car's license plate": "",
+        "redistribution and use in source and binary forms, with or without\n// modification": "bsd",
+        "gnu lesser general public license": "lgpl", "published in the transmit license": "", "a limited licence": "",
+    }
+    for text, label in texts.items():
+        assert {f.label for f in licenses.detect(text.encode())} == ({label} if label else set()), text
+
+
+def test_keywords_and_sweep_lose_no_detection(documents):
+    """Against running every rule on every text and comparing all detections with each other."""
+    texts = [(r.text or "").lower().encode() for r in documents.select("text").collect()]
+    texts = [t for t in texts if b"licen" in t or b"right" in t][:60] + [" ".join(
+        next(iter(sorted(spellings(p)))) for ps in licenses.NOTICES.values() for p in ps).encode()]
+    for text in texts:
+        found = [licenses.Found(m.start(), m.end(), r.priority, r.certainty, r.label)
+                 for r in licenses.RULES for m in r.pattern.finditer(text)]
+        want = [f for i, f in enumerate(found) if not any(
+            g.start <= f.start and f.end <= g.end and g.priority >= f.priority
+            and ((g.start, g.end, g.priority) != (f.start, f.end, f.priority) or j < i) for j, g in enumerate(found) if j != i)]
+        assert sorted(licenses.detect(text)) == sorted(want)
+
+
+def test_long_text_of_notices_is_scanned_in_seconds():
+    text = b"licensed under the mit license. copyright 2020 some one. all rights reserved. " * 64_000
+    begin = time.monotonic()
+    assert len(licenses.detect(text)) == 3 * 64_000
+    assert time.monotonic() - begin < 60
 
 
 def test_words_of_unseen_pieces_have_finite_scores():
