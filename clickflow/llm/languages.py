@@ -21,8 +21,9 @@ from clickflow.llm.words import Memo, find_words, mix, text_bytes, text_slices
 # Labelled texts that a model learns from, at most about so many per language.
 SAMPLE_DOCUMENTS = 4_000
 UNKNOWN = "und"
-# Bytes of the longest piece used, and of the parts that longer words are read in.
-PIECE_BYTES, WORD_BYTES = 14, 40
+# Longer words are read in parts of so many bytes, with the chances at the end of one
+# handed to the next, so that words of any length advance together.
+PART_BYTES = 40
 # Chances are doubled so often for each byte read, or those of a part that is made
 # of rare pieces only would be too small for a float.
 DOUBLED = 20
@@ -50,11 +51,16 @@ def _vocabulary(path: str) -> tuple[list[bytes], object]:
     return pieces, model
 
 
+def _folded(text: str) -> str:
+    """The form in which texts are learned and scored."""
+    return text.lower()
+
+
 def _count_pieces(path: str):
     def count(batches):
         pieces, model = _vocabulary(path)
         for batch in text_slices(batches):
-            texts = [" ".join((t or "").lower().split()) for t in batch.column("text").to_pylist()]
+            texts = [b" ".join(_folded(t or "").encode().split()).decode() for t in batch.column("text").to_pylist()]
             langs = batch.column("lang").to_pylist()
             rows = []
             for lang in set(langs):
@@ -80,8 +86,11 @@ class Unigrams:
 
     def __init__(self, pieces: list[bytes], counts: dict[str, np.ndarray]):
         self.langs = sorted(counts)
-        use = [i for i, p in enumerate(pieces) if 0 < len(p) <= PIECE_BYTES]
-        n = np.array([counts[lang] for lang in self.langs], float).T + 0.05
+        self.seen = {lang: int(n.sum()) for lang, n in counts.items()}
+        # Words hold no space but the one before them.
+        use = [i for i, p in enumerate(pieces) if p and b" " not in p[1:]]
+        self.longest = max(len(pieces[i]) for i in use)
+        n = np.array([counts[lang] for lang in self.langs], float).reshape(-1, len(pieces)).T + 0.05
         keys = np.array([_keys(np.frombuffer(pieces[i], np.uint8), len(pieces[i]))[0] for i in use], np.uint64)
         self.keys, first = np.unique(keys, return_index=True)
         self.share = (n / n.sum(axis=0))[use][first]
@@ -92,17 +101,43 @@ class Unigrams:
 
     def score_words(self, words: list[bytes]) -> np.ndarray:
         """Log probability of each word in each language, over all segmentations."""
-        order = np.argsort([-len(w) for w in words], kind="stable")
-        lengths = np.array([len(words[i]) for i in order])
+        scores = np.zeros((len(words), len(self.langs)))
+        which, known, begin = np.arange(len(words)), np.ones((len(words), 1, len(self.langs))), 0
+        while len(which):
+            back = max(0, begin - self.longest + 1)
+            end = begin + PART_BYTES
+            last = self._read([words[i][back:end] for i in which], known)
+            scores[which] -= DOUBLED * np.log(2) * np.array([min(len(words[i]), end) - begin for i in which])[:, None]
+            more = np.array([len(words[i]) > end for i in which])
+            done = which[~more]
+            with np.errstate(divide="ignore"):
+                scores[done] += np.log(last[~more, -1])
+            which, begin = which[more], end
+            # Chances restart from 1 with each part, or they would outgrow a float.
+            known = last[more][:, -min(self.longest, end + 1):]
+            top = known.max(axis=1, initial=0)
+            top[top == 0] = 1
+            scores[which] += np.log(top)
+            known = known / top[:, None]
+        return scores
+
+    def _read(self, parts: list[bytes], known: np.ndarray) -> np.ndarray:
+        """Chances of having read 0, 1, ... bytes of each part, aligned at its end.
+
+        ``known`` has them for the first numbers of bytes: part, bytes, language.
+        """
+        order = np.argsort([-len(w) for w in parts], kind="stable")
+        lengths = np.array([len(parts[i]) for i in order])
         starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        data = np.frombuffer(b"".join(words[i] for i in order), np.uint8)
-        word = np.repeat(np.arange(len(words)), lengths)
+        data = np.frombuffer(b"".join(parts[i] for i in order), np.uint8)
+        word = np.repeat(np.arange(len(parts)), lengths)
         position = np.arange(len(data)) - starts[word]
         steps = []
-        for size in range(1, min(PIECE_BYTES, int(lengths[0])) + 1):
-            keys = _keys(data, size)
+        for size in range(1, min(self.longest, int(lengths[0])) + 1):
+            # Only the first parts are long enough.
+            keys = _keys(data[:lengths[:np.searchsorted(-lengths, -size, side="right")].sum()], size)
             at = np.flatnonzero(self.maybe[keys >> np.uint64(64 - _TABLE_BITS)])
-            at = at[position[at] + size <= lengths[word[at]]]
+            at = at[(position[at] + size <= lengths[word[at]]) & (position[at] + size >= known.shape[1])]
             piece = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
             real = self.keys[piece] == keys[at]
             steps.append(np.stack([at[real], piece[real], np.full(real.sum(), size)]))
@@ -110,20 +145,25 @@ class Unigrams:
         end = position[at] + size
         by_end = np.argsort(end, kind="stable")
         at, piece, size, end = at[by_end], piece[by_end], size[by_end], end[by_end]
-        # Chances of having read n bytes, for the words that have so many: the first ones.
+        # Chances of having read n bytes, for the parts that have so many: the first ones.
         longest = int(lengths[0])
         alive = np.searchsorted(-lengths, -np.arange(longest + 1), side="right")
         base = np.concatenate([[0], np.cumsum(alive)])
         chance = np.zeros((base[-1], len(self.langs)))
-        chance[:alive[0]] = 1
+        for n in range(known.shape[1]):
+            chance[base[n]:base[n + 1]] = known[order[:alive[n]], n]
         bounds = np.searchsorted(end, np.arange(1, longest + 2))
-        for n, first, last in zip(range(1, longest + 1), bounds[:-1], bounds[1:]):
+        for n in range(known.shape[1], longest + 1):
+            first, last = bounds[n - 1], bounds[n]
             of = word[at[first:last]]
             gain = chance[base[n - size[first:last]] + of] * self.scaled[piece[first:last]]
             for k in range(gain.shape[1]):
                 chance[base[n]:base[n + 1], k] = np.bincount(of, gain[:, k], alive[n])
-        out = np.empty((len(words), len(self.langs)))
-        out[order] = np.log(chance[base[lengths] + np.arange(len(words))]) - DOUBLED * np.log(2) * lengths[:, None]
+        # Only parts of full length are read on, and these are the longest.
+        tail = min(self.longest, longest + 1)
+        read = lengths[:, None] - np.arange(tail)[::-1]
+        out = np.empty((len(parts), tail, len(self.langs)))
+        out[order] = chance[base[np.maximum(read, 0)] + np.arange(len(parts))[:, None]]
         return out
 
 
@@ -146,26 +186,23 @@ def _predict(model: Unigrams):
             by_word, new = memo.get(unique)
             starts = words.starts[first[new]]
             ends = offsets[np.searchsorted(offsets, starts, side="right")] if len(new) else starts
-            parts, of = [], []
-            for i, start, end in zip(new.tolist(), starts.tolist(), ends.tolist()):
-                word = lower[start:min(end, start + 4 * WORD_BYTES)].split(None, 1)[0]
-                if len(word) == 4 * WORD_BYTES:
+            unseen = []
+            for start, end in zip(starts.tolist(), ends.tolist()):
+                word = lower[start:min(end, start + 200)].split(None, 1)[0]
+                if len(word) == 200:
                     word = lower[start:end].split(None, 1)[0]
-                word = b" " + word
-                for at in range(0, len(word), WORD_BYTES):
-                    parts.append(word[at:at + WORD_BYTES])
-                    of.append(i)
-            if parts:
-                found = np.concatenate([model.score_words(parts[i:i + WORDS_AT_ONCE]) for i in range(0, len(parts), WORDS_AT_ONCE)])
-                sums = np.stack([np.bincount(of, s, len(unique)) for s in found.T], axis=1)
-                by_word[new] = sums[new]
-                memo.put(unique[new], sums[new])
+                unseen.append(b" " + (word if word.isascii() else _folded(word.decode()).encode()))
+            if unseen:
+                found = np.concatenate([model.score_words(unseen[i:i + WORDS_AT_ONCE])
+                                        for i in range(0, len(unseen), WORDS_AT_ONCE)])
+                by_word[new] = found
+                memo.put(unique[new], found)
             sums = np.concatenate([np.zeros((1, len(model.langs))), np.cumsum(by_word[which], axis=0)])[words.first]
             totals = np.diff(sums, axis=0)
             langs, sure = [], []
             for i in range(batch.num_rows):
                 text = lower[offsets[i]:offsets[i + 1]]
-                if not model.langs or not _has_letter(text[:200]) and not _has_letter(text):
+                if not _has_letter(text[:200]) and not _has_letter(text):
                     langs.append(UNKNOWN), sure.append(0.0)
                 else:
                     best = int(totals[i].argmax())
@@ -177,13 +214,14 @@ def _predict(model: Unigrams):
 
 
 def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = SAMPLE_DOCUMENTS) -> Unigrams:
-    """Fit piece probabilities on about ``sample`` texts of each ``lang``, picked by a hash of the text."""
-    labelled = labelled.select("lang", "text").where("lang is not null and text is not null")
+    """Fit piece probabilities on about ``sample`` texts of each ``lang``, picked by a hash
+    of id and text. Without labelled texts the model knows no language."""
+    labelled = labelled.select("doc_id", "lang", "text").where("lang is not null and text is not null")
     sizes = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
     kept = F.lit(False)
     for lang, n in sizes.items():
-        kept = kept | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(n)) < sample))
-    rows = labelled.where(kept).mapInArrow(_count_pieces(vocabulary_path), "lang string, piece int, n bigint").groupBy(
+        kept = kept | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)) < sample))
+    rows = labelled.where(kept).select("lang", "text").mapInArrow(_count_pieces(vocabulary_path), "lang string, piece int, n bigint").groupBy(
         "lang", "piece").agg(F.sum("n")).collect()
     pieces, _ = _vocabulary(vocabulary_path)
     counts = {lang: np.zeros(len(pieces)) for lang in sizes}
@@ -192,16 +230,20 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str, sample: int = SAM
     return Unigrams(pieces, counts)
 
 
-def identify_languages(documents: DataFrame, model: Unigrams) -> DataFrame:
-    """Return doc_id, lang_pred and score (the language's posterior) of every document.
+def identify_languages(documents: DataFrame, model: Unigrams, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Return the ``keep`` columns, lang_pred and score (the language's posterior) of every document.
 
     Null texts and texts without a letter are ``und`` with score 0, and so is
     every text when the model knows no language. Ties go to the first language
     by name. Repeated rows each give a row. Other columns are not read.
     """
-    documents = documents.select("doc_id", "text")
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(_predict(model), f"doc_id {kind}, lang_pred string, score double")
+    if not model.langs:
+        return documents.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    names = [f"_{i}" for i in range(len(keep))]
+    rows = documents.select(*(F.col(c).alias(n) for c, n in zip(keep, names)), "text")
+    kinds = "".join(f"{n} {rows.schema[n].dataType.simpleString()}, " for n in names)
+    found = rows.mapInArrow(_predict(model), f"{kinds}lang_pred string, score double")
+    return found.select(*(F.col(n).alias(c) for c, n in zip(keep, names)), "lang_pred", "score")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

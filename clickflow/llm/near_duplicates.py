@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import connected_components
+from clickflow.llm.grouping import join_groups
 from clickflow.llm.words import mix, shingle_sets, text_slices
 from clickflow.session import materialize, small_side
 
@@ -76,9 +77,9 @@ def _sign(batches):
             bands.append(key.view(np.int64))
             signatures.append((least & np.uint64(255)).astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+            [batch.column("id"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
              pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-            names=["doc_id", "n_shingles", "digest", "bands", "signature"])
+            names=["id", "doc_id", "n_shingles", "digest", "bands", "signature"])
 
 
 def _estimate(batches):
@@ -193,16 +194,18 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest doc_id reachable over links, the document
     itself included; ``kept`` marks that document. Null or wordless texts have
-    no shingles and are linked with nothing. A row without a doc_id is kept and
-    has no component. Rows that repeat a doc_id share its component. Other
-    columns of ``documents`` are not read.
+    no shingles and are linked with nothing. Rows that repeat a doc_id with other
+    texts are linked by their own texts. A row without a doc_id is kept when no
+    linked row has one. Other columns of ``documents`` are not read.
     """
-    documents = documents.select("doc_id", "text")
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    # From here on, doc_id names a row by its id and text.
+    documents = documents.select(F.col("doc_id").alias("id"), F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    kind = documents.schema["id"].dataType.simpleString()
     signed = materialize(documents.mapInArrow(
-        _sign, f"doc_id {kind}, n_shingles bigint, digest binary, bands array<bigint>, signature binary"), "signatures")
-    of_set = signed.where("digest is not null and doc_id is not null").groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("class_id"))
+        _sign, f"id {kind}, doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, signature binary"), "signatures")
+    documents, kind = documents.drop("id"), "bigint"
+    of_set = materialize(signed.where("digest is not null").groupBy("digest", "n_shingles").agg(
+        F.min("doc_id").alias("class_id"), F.min("id").alias("least_id"), F.count(F.lit(1)).alias("n")), "sets")
     classes = signed.join(of_set.select(F.col("class_id").alias("doc_id"), "digest", "n_shingles"),
                           ["doc_id", "digest", "n_shingles"], "left_semi").dropDuplicates(["doc_id"])
     members = bucket_members(classes)
@@ -228,12 +231,16 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     if not across.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(across))
 
-    component = of_set.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "digest", "n_shingles", F.coalesce("low", "class_id").alias("component_id"))
-    return signed.select("doc_id", "n_shingles", "digest").join(component, ["digest", "n_shingles"], "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    sets = materialize(of_set.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+        "digest", "n_shingles", "n", "least_id", F.coalesce("low", "class_id").alias("component")), "sets")
+    least = materialize(sets.groupBy("component").agg(
+        F.min("least_id").alias("component_id"), F.count(F.lit(1)).alias("n_sets")), "components")
+    sets = materialize(join_groups(sets, least, ["component"], "n_sets").select(
+        "digest", "n_shingles", "n", "component_id"), "sets")
+    return join_groups(signed.select("id", "n_shingles", "digest"), sets, ["digest", "n_shingles"], "n").select(
+        F.col("id").alias("doc_id"), "n_shingles",
+        F.when(F.col("digest").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.grouping import join_groups
 from clickflow.llm.words import text_slices
 from clickflow.session import materialize, work_path
 
@@ -36,16 +37,19 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.UUID(int=page_id % (1 << 64))}>"
+def record_id(page_id: int | None) -> str:
+    """A page's id as a record id; a random one, which is never below 2**64, for a page without."""
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.UUID(int=page_id % (1 << 64))}>"
 
 
-def page_of(urn: str) -> int:
+def page_of(urn: str) -> int | None:
     page_id = uuid.UUID(urn.strip("<>").removeprefix("urn:uuid:")).int
+    if page_id >> 64:
+        return None
     return page_id - (1 << 64) if page_id >> 63 else page_id
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response, or a revisit if it refers to another page."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http + payload if refers_to is None else http
@@ -189,16 +193,19 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     for each partition, to a shared folder; return their names.
 
     Null html is an empty payload. Of pages with equal payloads the one with the
-    largest page_id is a response and the others are revisits. Rows without a
-    page_id can't be named and are left out. Rows that repeat a page_id are
-    written once each. Other columns are not read.
+    largest page_id is a response and the others are revisits. Rows that repeat a
+    page_id, or have none, are written once each; one without an id never has the
+    largest. Other columns are not read.
     """
-    pages = pages.select("page_id", "url", "html").where("page_id is not null")
-    digest = F.sha1(F.coalesce(F.col("html"), F.lit("")))
-    digests = materialize(pages.select("page_id", digest.alias("digest")), "digests")
-    last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(last, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
-    return materialize(pages.join(materialize(revisits, "revisits"), "page_id", "left").mapInArrow(
+    digest = F.sha1(F.coalesce("html", F.lit(""))).alias("digest")
+    digests = materialize(pages.select("page_id", digest), "digests")
+    last = materialize(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1"), "groups")
+    revisits = materialize(join_groups(digests, last, ["digest"], "n").where(
+        "refers_to is not null and not page_id <=> refers_to").select(
+        F.col("page_id").alias("of"), F.col("digest").alias("of_digest"), "refers_to").distinct(), "revisits")
+    found = pages.select("page_id", "url", "html", digest).join(
+        revisits, F.col("page_id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("of_digest")), "left")
+    return materialize(found.select("page_id", "url", "html", "refers_to").mapInArrow(
         _write(folder, f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"), "name string"), "archives")
 
 

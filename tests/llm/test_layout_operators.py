@@ -93,6 +93,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert gzip.decompress((tmp_path / name).read_bytes()).startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_hold_repeated_and_missing_ids(spark, tmp_path):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (None, "a"), (None, "c"), (3, "d"), (3, "d"), (-4, "b")]
+    pages = spark.createDataFrame([(i, None, html) for i, html in rows], "page_id long, url string, html string")
+    folder = f"file://{tmp_path}"
+    found = warc.read_archives(warc.normalise_archives(warc.write_archives(pages, folder), folder), folder).collect()
+    names = {warc.payload_digest(t.encode()): t for t in "abcd"}
+    assert sorted((str(r.page_id), names[r.payload_digest], str(r.refers_to)) for r in found) == sorted([
+        ("1", "a", "2"), ("1", "b", "None"), ("2", "a", "None"), ("None", "a", "2"), ("None", "c", "None"),
+        ("3", "d", "None"), ("3", "d", "None"), ("-4", "b", "1")])
+    none = warc.write_archives(pages.limit(0), folder)
+    assert warc.read_archives(warc.normalise_archives(none, folder), folder).count() == 0
+
+
 def test_a_cut_archive_is_an_error():
     one = warc.record(1, "https://example.com", b"text", None, "2020-01-01T00:00:00Z")
     with pytest.raises(ValueError, match="inside a record"):

@@ -112,6 +112,14 @@ def test_tiles_take_the_longest_run_first():
     assert decontamination.string_tiles(document, item) == [(10, 4, 14)]
 
 
+def test_repeated_ids_are_linked_by_their_own_texts(spark):
+    one, two = made_up(1, 60), made_up(2, 60)
+    rows = [(5, one), (5, two), (6, two + " and three more"), (7, one), (None, one), (None, "alone " + made_up(3, 30)), (5, one)]
+    found = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in found) == [
+        ("5", "5", True), ("5", "5", True), ("5", "5", True), ("6", "5", False), ("7", "5", False), ("None", "5", False), ("None", "None", True)]
+
+
 def test_license_phrases_and_rules(spark):
     texts = ["Released UNDER the MIT-license. cc by nc", "GNU Lesser General Public License", "licensed under the gnu lesser general "
              "public license", "All rights reserved.", "a limit of licences", None, "é under the mit licenseé"]
@@ -153,6 +161,39 @@ def test_word_chances_sum_over_all_segmentations():
     assert np.allclose(model.score_words(some), np.log([chance(w) for w in some]))
 
 
+def test_long_words_are_read_whole():
+    """Against adding up all segmentations position by position, with logarithms."""
+    pieces = [bytes([b]) for b in b" abc"] + [b" ab", b"abcab", b"cab" * 8, b"bc"]
+    model = languages.Unigrams(pieces, {"x": np.arange(1.0, 9), "y": np.ones(8)})
+    share = {p: model.share[np.searchsorted(model.keys, languages._keys(np.frombuffer(p, np.uint8), len(p))[0])] for p in pieces}
+    pick = random.Random(2)
+    some = [b" " + bytes(pick.choice(b"abc") for _ in range(n)) for n in (1, 38, 39, 40, 41, 79, 80, 81, 700)] + [b" " + b"cab" * 300]
+    for word, found in zip(some, model.score_words(some)):
+        log = [np.zeros(2)]
+        for end in range(1, len(word) + 1):
+            log.append(np.logaddexp.reduce([log[end - len(p)] + np.log(share[p]) for p in pieces if word[:end].endswith(p)]))
+        assert np.allclose(found, log[-1], rtol=1e-9)
+
+
+def test_languages_are_learned_and_scored_in_the_same_case(spark):
+    lines = ["Привет, мир! Это новый день.", "Мы идём домой по улице."], ["Hello, world! This is a new day.", "We walk home along the street."]
+    rows = [(i, line, lang) for lang, of in zip(("ru", "en"), lines) for i, line in enumerate(of * 20)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.learn_languages(labelled, languages.vocabulary_file())
+    texts = spark.createDataFrame([(0, "ПРИВЕТ МИР"), (1, "привет мир"), (2, "HELLO WORLD")], "doc_id long, text string")
+    assert [r.lang_pred for r in sorted(languages.identify_languages(texts, model).collect())] == ["ru", "ru", "en"]
+    # Many equal texts don't all enter the sample.
+    copies = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("one and the same").alias("text"), F.lit("en").alias("lang"))
+    counts = languages.learn_languages(copies, languages.vocabulary_file(), sample=300)
+    assert counts.seen["en"] < 3000 * 10 / 5
+
+
+def test_no_language_is_known_without_labelled_texts(spark, documents):
+    for labelled in (documents.limit(0), documents.withColumn("lang", F.lit(None).cast("string"))):
+        model = languages.learn_languages(labelled, languages.vocabulary_file())
+        assert {(r.lang_pred, r.score) for r in languages.identify_languages(documents, model).collect()} == {("und", 0.0)}
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     found = languages.document_languages(spark, sf001).join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out and lang is not null")
