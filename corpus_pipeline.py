@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.llm.decontamination import find_leaks
 from clickflow.llm.languages import UNKNOWN, identify_languages, learn_languages, vocabulary_file
@@ -23,15 +24,19 @@ BROADCAST_IDS = 2_000_000
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the rejected ids. Rows without an id are never rejected."""
+    """``docs`` but for the rejected ids. Rows without an id are never rejected; rows
+    that share one are one document, and stay or go together."""
     ids = materialize(rejected.select("doc_id").distinct(), "rejected")
     return docs.join(small_side(ids, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language: null, or without a letter."""
-    languages = identify_languages(docs, learn_languages(docs, vocabulary_file()))
-    return _without(docs, languages.where(languages.lang_pred == UNKNOWN))
+    """Drop documents whose text is in no language, null or without a letter, and
+    write the predicted language where none is given."""
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    columns = docs.select(*(F.col(c).alias(n) for c, n in zip(docs.columns, names)), "text")
+    found = identify_languages(columns, learn_languages(docs, vocabulary_file()), tuple(names)).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*((F.coalesce(n, "lang_pred") if c == "lang" else F.col(n)).alias(c) for c, n in zip(docs.columns, names)))
 
 
 def keep_usual_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
