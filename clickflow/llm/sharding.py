@@ -6,7 +6,8 @@ two partial partitions of the largest spread, the heaviest part of one with the
 lightest of the other, until one is left.
 
 Tasks difference their own groups first, so that each run of groups leaves one
-partial partition with a small spread; these few rows are differenced last.
+partial partition with a small spread. Those of many runs are differenced in tasks
+again, level by level, until one is left.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.llm.grouping import join_groups
 from clickflow.llm.numbering import number_within
 from clickflow.session import materialize, small_side
 
 SHARDS = 24
-# Groups, and partial partitions, that are differenced together on average.
-RUN_GROUPS = 20_000
+# Groups that are differenced together on average, and partial partitions at most.
+RUN_GROUPS, RUN_PARTITIONS = 20_000, 2_000
 RECORD_BYTES = 8
 
 
@@ -74,17 +76,20 @@ def _difference_groups(shards: int):
     return run
 
 
-def _difference_runs(runs: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """``runs``: run, part, bytes. Adds the shard of each run's part."""
-    loads = np.zeros((runs["run"].nunique(), shards), np.int64)
-    names, at = np.unique(runs["run"], return_inverse=True)
-    loads[at, runs["part"]] = runs["bytes"]
-    _, shard = difference(list(loads))
-    return pd.DataFrame({"run": np.repeat(names, shards), "part": np.tile(np.arange(shards), len(names)),
-                         "shard": shard.ravel().astype("int32")})
+def _difference_runs(shards: int):
+    """Difference the partial partitions ``run`` (part, bytes) of one ``next_run``."""
+    def run(runs: pd.DataFrame) -> pd.DataFrame:
+        names, at = np.unique(runs["run"], return_inverse=True)
+        loads = np.zeros((len(names), shards), np.int64)
+        loads[at, runs["part"]] = runs["bytes"]
+        _, shard = difference(list(loads))
+        return pd.DataFrame({"run": np.repeat(names, shards), "part": np.tile(np.arange(shards), len(names)),
+                             "next_run": runs["next_run"].iloc[0], "next_part": shard.ravel()})
+    return run
 
 
-def balance_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
+def balance_shards(documents: DataFrame, shards: int = SHARDS, run_groups: int = RUN_GROUPS,
+                   run_partitions: int = RUN_PARTITIONS) -> DataFrame:
     """Deal all documents into shards of nearly equal bytes, equal texts together.
 
     Returns doc_id, size (UTF-8 bytes of the text and a record's 8), text_crc32,
@@ -97,16 +102,19 @@ def balance_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), "sizes")
     group = ["text_hash", "text_crc32"]
-    groups = materialize(sized.groupBy(*group).agg(F.sum("size").alias("bytes")), "groups")
-    runs = max(1, math.ceil(groups.count() / RUN_GROUPS))
-    parts = materialize(groups.withColumn("run", F.pmod(F.hash(*group), F.lit(runs))).groupBy("run").applyInPandas(
-        _difference_groups(shards), "text_hash long, text_crc32 long, bytes long, run int, part int"), "parts")
-    # One row for each shard and run of thousands of groups.
-    loads = parts.groupBy("run", "part").agg(F.sum("bytes").alias("bytes")).toPandas()
-    if loads.empty:
-        return sized.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
-    placed = parts.join(small_side(documents.sparkSession.createDataFrame(_difference_runs(loads, shards))), ["run", "part"])
-    dealt = materialize(sized.join(placed.select(*group, "shard"), group), "shards")
+    groups = materialize(sized.groupBy(*group).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("copies")), "groups")
+    runs = max(1, math.ceil(groups.count() / run_groups))
+    placed = materialize(groups.withColumn("run", F.pmod(F.hash(*group), F.lit(runs))).groupBy("run").applyInPandas(
+        _difference_groups(shards), "text_hash long, text_crc32 long, bytes long, copies long, run int, part int"), "parts")
+    while runs > 1:
+        loads = placed.groupBy("run", "part").agg(F.sum("bytes").alias("bytes")).withColumn(
+            "next_run", F.floor(F.col("run") / run_partitions).cast("int"))
+        met = materialize(loads.groupBy("next_run").applyInPandas(
+            _difference_runs(shards), "run int, part int, next_run int, next_part int"), "runs")
+        placed = materialize(placed.join(small_side(met), ["run", "part"]).select(
+            *group, "bytes", "copies", F.col("next_run").alias("run"), F.col("next_part").alias("part")), "parts")
+        runs = math.ceil(runs / run_partitions)
+    dealt = materialize(join_groups(sized, placed.select(*group, "copies", F.col("part").alias("shard")), group, "copies"), "shards")
     return number_within(dealt, "shard", [F.col("doc_id"), F.col("text_hash")], "slot").select(
         "doc_id", "size", "text_crc32", F.col("shard").cast("int"), F.col("slot").cast("long"))
 

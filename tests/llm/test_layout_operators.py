@@ -61,6 +61,20 @@ def test_shards_are_balanced_and_keep_equal_texts_together(spark, sf001):
     assert all(shards.setdefault(r.text, r.shard) == r.shard for r in rows)
 
 
+def test_runs_are_differenced_in_levels(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    rows = sharding.balance_shards(documents, 5, run_groups=20, run_partitions=4).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(r.doc_id for r in documents.collect())
+    loads = [sum(r.size for r in rows if r.shard == s) for s in range(5)]
+    groups = {}
+    for r in rows:
+        groups[r.text_crc32] = groups.get(r.text_crc32, 0) + r.size
+    # Differencing never widens the larger spread of two partitions, and a group's own is its size.
+    assert max(loads) - min(loads) <= max(groups.values())
+    shards = {}
+    assert all(shards.setdefault((r.text_crc32, r.size), r.shard) == r.shard for r in rows)
+
+
 def test_differencing_places_every_part():
     loads = [np.array([n, 0, 0]) for n in (8, 7, 6, 5, 4)]
     final, shard = sharding.difference(loads)
