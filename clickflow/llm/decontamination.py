@@ -7,7 +7,8 @@ reordered passages are caught too.
 Five-word seeds of the benchmark are looked up in every document. Where the
 seeds that a document shares with an item could cover enough of it, the two are
 tiled: the longest run of words that both still have free is found by comparing
-rolling window hashes, marked on both sides, and the search repeats.
+rolling window hashes, marked on both sides, and the search repeats. An item of
+fewer than five words is found where all its words stand in one row.
 
 The benchmark is the query set: it is read in blocks of bounded size, each sent
 to every task and held against all documents.
@@ -85,6 +86,8 @@ class Seeds:
     hashes: np.ndarray
     item: np.ndarray
     word: np.ndarray
+    # Items too short for a seed: by number of words, their hashes, sorted, and items.
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, table: pa.Table) -> Seeds:
@@ -96,7 +99,14 @@ class Seeds:
         item = np.repeat(np.arange(len(words)), [len(w) for w in windows])
         word = np.concatenate([*(np.arange(len(w)) for w in windows), np.zeros(0, np.int64)])
         order = np.argsort(hashes, kind="stable")
-        return cls(table.column("item_id").to_pylist(), words, hashes[order], item[order], word[order])
+        short = {}
+        for size in range(1, TILE_WORDS):
+            items = np.flatnonzero([len(w) == size for w in words])
+            if len(items):
+                whole = np.array([window_hashes(words[i], size)[0] for i in items])
+                by_hash = np.argsort(whole, kind="stable")
+                short[size] = whole[by_hash], items[by_hash]
+        return cls(table.column("item_id").to_pylist(), words, hashes[order], item[order], word[order], short)
 
 
 def _matcher(seeds: Seeds, coverage: float, output: pa.Schema):
@@ -128,6 +138,16 @@ def _matcher(seeds: Seeds, coverage: float, output: pa.Schema):
                        "n_tiles": len(tiles),
                        "tiles": [dict(zip(("document_word", "item_word", "words"), t)) for t in sorted(tiles)]}
 
+    def short_leaks(doc_id, document: np.ndarray):
+        for size, (hashes, items) in seeds.short.items():
+            windows, at = np.unique(window_hashes(document, size), return_index=True)
+            first = np.searchsorted(windows, hashes)
+            found = first < len(windows)
+            found[found] = windows[first[found]] == hashes[found]
+            for k, start in zip(items[found], at[first[found]]):
+                yield {"doc_id": doc_id, "item_id": seeds.items[k], "coverage": 1.0, "n_tiles": 1,
+                       "tiles": [{"document_word": int(start), "item_word": 0, "words": size}]}
+
     def match(batches):
         for batch in text_slices(batches):
             words = find_words(batch.column("text"))
@@ -143,6 +163,9 @@ def _matcher(seeds: Seeds, coverage: float, output: pa.Schema):
                 i = int(text[part[0]])
                 rows += leaks(batch.column("doc_id")[i].as_py(), words.of(i), at[part] - words.first[i],
                               first[part], last[part])
+            if seeds.short:
+                for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
+                    rows += short_leaks(doc_id, words.of(i))
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema=output)
 
@@ -155,9 +178,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COV
     Columns: doc_id, item_id, coverage (share of the item's words in tiles),
     n_tiles, and tiles (word positions in document and item, number of words).
     A-Z is lower-cased; words are what spaces and line breaks part. Null texts
-    have no words. Items of fewer than five words are never found. Repeated
-    rows, in either table, each give rows of their own. An empty benchmark or
-    no leak gives an empty result. Other columns are not read.
+    have no words. Items of fewer than five words leak where they stand whole,
+    with their first place as the only tile; items without words never do.
+    Repeated rows, in either table, each give rows of their own. An empty
+    benchmark or no leak gives an empty result. Other columns are not read.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string

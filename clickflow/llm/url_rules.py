@@ -58,25 +58,54 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(domains, words, keys))
 
 
+def _longest(tokens: Column) -> Column:
+    """The longest of the tokens, which fewer urls share than others."""
+    return F.array_max(F.transform(tokens, lambda t: F.struct(F.length(t).alias("n"), t.alias("token"))))["token"]
+
+
+def merge_tokens(seen: DataFrame, least_urls: int) -> DataFrame:
+    """(token, equal): one token for each set of tokens that are in exactly the same urls.
+
+    ``seen`` has a row (url_id, bad, token) for each token of a url. Tokens of
+    fewer than ``least_urls`` bad urls are in no rule and left out.
+    """
+    urls = [F.bit_xor(F.xxhash64("url_id", F.lit(seed))).alias(f"urls_{seed}") for seed in (1, 2)]
+    tokens = seen.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.count_if("bad").alias("n_bad"), *urls).where(F.col("n_bad") >= least_urls)
+    return tokens.groupBy("n", "urls_1", "urls_2").agg(F.sort_array(F.collect_list("token")).alias("equal")).select(
+        F.col("equal")[0].alias("token"), "equal")
+
+
 def mine_rules(labelled: DataFrame, least_urls: int = LEAST_URLS, confidence: float = CONFIDENCE) -> DataFrame:
-    """(antecedent, confidence, support): token sets that come with a bad label.
+    """(antecedent, equal, confidence, n_bad): token sets that come with a bad label.
 
-    ``labelled`` has ``tokens`` and a boolean ``bad``. A rule goes if a part of it
-    is a rule too.
+    ``labelled`` has ``tokens`` and a boolean ``bad``. Tokens that always go
+    together are mined as one: ``equal`` lists, for each token of ``antecedent``,
+    all that may stand for it. A rule goes if a part of it is a rule too.
+    Without labelled urls there is no rule.
     """
-    baskets = materialize(labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")), "baskets")
+    seen = materialize(labelled.withColumn("url_id", F.monotonically_increasing_id()).select(
+        "url_id", "bad", F.explode(F.array_distinct("tokens")).alias("token")), "tokens")
+    merged = materialize(merge_tokens(seen, least_urls), "merged")
+    baskets = materialize(seen.join(small_side(merged.select("token")), "token").groupBy("url_id").agg(
+        F.collect_list("token").alias("items"), F.first("bad").alias("bad")).select(
+        F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")), "baskets")
+    urls = baskets.count()
+    if not urls:
+        return baskets.sparkSession.createDataFrame(
+            [], "antecedent array<string>, equal array<array<string>>, confidence double, n_bad long")
     # The share is rounded up to a count again; half a url less keeps that exact.
-    support = (least_urls - 0.5) / max(baskets.count(), 1)
-    if support > 1:
-        return baskets.sparkSession.createDataFrame([], "antecedent array<string>, confidence double, support double")
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=(least_urls - 0.5) / urls, minConfidence=confidence).fit(baskets)
     rules = materialize(model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
-        "antecedent", "confidence", "support"), "rules")
-    part = rules.select(F.col("antecedent").alias("part"), F.explode("antecedent").alias("token"))
+        F.sort_array("antecedent").alias("antecedent"), "confidence", F.round(F.col("support") * urls).cast("long").alias("n_bad")), "rules")
+    # A part is met by its longest token alone.
+    part = rules.select(F.col("antecedent").alias("part"), _longest(F.col("antecedent")).alias("token"))
     longer = rules.select("antecedent", F.explode("antecedent").alias("token"))
     implied = longer.join(part, "token").where(
         (F.size("part") < F.size("antecedent")) & (F.size(F.array_intersect("part", "antecedent")) == F.size("part")))
-    return rules.join(implied.select("antecedent").distinct(), "antecedent", "left_anti")
+    least = rules.join(implied.select("antecedent").distinct(), "antecedent", "left_anti")
+    return least.withColumn("token", F.explode("antecedent")).join(merged, "token").groupBy("antecedent").agg(
+        F.sort_array(F.collect_list(F.struct("token", "equal")))["equal"].alias("equal"),
+        F.first("confidence").alias("confidence"), F.first("n_bad").alias("n_bad"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, stated=STATED_RULES) -> DataFrame:
@@ -90,12 +119,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, stated=STATED_RULES) -> DataF
     host, path = url_parts(F.col("url"))
     pages = pages.select("page_id", "url").withColumns({"host": host, "path": path}).withColumn(
         "stated", stated_rule(F.col("host"), F.col("path"), stated))
-    # Each rule is found by its longest token, which fewer urls share than others.
-    index = rules.select("antecedent", F.array_max(F.transform(
-        "antecedent", lambda t: F.struct(F.length(t).alias("n"), t.alias("token"))))["token"].alias("token"))
+    # Each rule is found by one of its tokens, or by those equal to it.
+    index = rules.select("equal", F.explode(F.element_at("equal", F.array_position(
+        "antecedent", _longest(F.col("antecedent"))).cast("int"))).alias("token"))
     urls = pages.where("stated is null and url is not null").select("url").distinct().withColumn("tokens", url_tokens(F.col("url")))
     blocked = urls.withColumn("token", F.explode("tokens")).join(small_side(materialize(index, "index")), "token").where(
-        F.size(F.array_intersect("antecedent", "tokens")) == F.size("antecedent")).select("url").distinct()
+        F.forall("equal", lambda equal: F.arrays_overlap(equal, F.col("tokens")))).select("url").distinct()
     return pages.join(blocked.withColumn("bad", F.lit(True)), "url", "left").select(
         "page_id", "host", "path", F.col("stated.rule").alias("rule"),
         F.coalesce("stated.verdict", F.when(F.col("bad"), "block"), F.lit("allow")).alias("verdict"))

@@ -6,7 +6,7 @@ import math
 import random
 import re
 import time
-from itertools import pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +106,17 @@ def test_leaks_are_found_in_any_order_of_their_parts(spark):
     assert [found[i].n_tiles for i in (0, 1, 6)] == [1, 2, 1] and found[1].coverage == 1.0
 
 
+def test_short_items_leak_where_all_their_words_stand(spark):
+    texts = [made_up(i, 300) for i in range(40)] + [None, "", "alpha1"]
+    short = [" ".join(tokens(texts[i])[at:at + n]) for i, (at, n) in enumerate(product((0, 50, 290), (1, 2, 3, 4)))]
+    items = [*short, short[5], "never seen", "", None]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    places = {(d, i): min((at for at in range(len(tokens(text))) if tokens(text)[at:at + len(tokens(item))] == tokens(item)), default=None)
+              for d, text in enumerate(texts) for i, item in enumerate(items) if item}
+    assert {(r.doc_id, r.item_id): r.tiles[0].document_word for r in found.collect()} == {k: at for k, at in places.items() if at is not None}
+
+
 def test_tiles_take_the_longest_run_first():
     item = np.arange(100, 120, dtype=np.uint64)
     document = np.concatenate([item[:8], [1, 2], item[4:18]]).astype(np.uint64)
@@ -304,6 +315,31 @@ def test_url_rules_need_the_same_number_of_urls_at_every_size(spark):
     assert url_rules.mine_rules(bad.limit(5)).count() == 0
 
 
+def test_mined_rules_equal_all_token_sets(spark):
+    """Made-up urls of nine tokens, of which three always go together."""
+    pick, urls = random.Random(5), []
+    for _ in range(600):
+        own = {t for t in "abcdef" if pick.random() < 0.5} | (set("xyz") if pick.random() < 0.3 else set())
+        urls.append((sorted(own), {"a", "b"} <= own or {"c", "x"} <= own or pick.random() < 0.1))
+    rules = url_rules.mine_rules(spark.createDataFrame(urls, "tokens array<string>, bad boolean")).collect()
+    expected = []
+    for size in range(1, 10):
+        for tokens in map(set, combinations("abcdefxyz", size)):
+            bad = [b for own, b in urls if tokens <= set(own)]
+            if sum(bad) >= url_rules.LEAST_URLS and sum(bad) >= url_rules.CONFIDENCE * len(bad) and not any(e <= tokens for e in expected):
+                expected.append(tokens)
+    found = [set(tokens) for r in rules for tokens in product(*r.equal)]
+    assert {"a", "b"} in found and {"c", "y"} in found and sorted(map(sorted, found)) == sorted(map(sorted, expected))
+
+
+def test_tokens_that_go_together_are_mined_as_one(spark):
+    """Thirty tokens to a made-up url would give a billion token sets."""
+    host = lambda name: [f"{name}{i}" for i in range(30)]
+    urls = [(host("bad"), True)] * 50 + [(host("good"), False)] * 500
+    rules = url_rules.mine_rules(spark.createDataFrame(urls, "tokens array<string>, bad boolean")).collect()
+    assert [(r.n_bad, sorted(r.equal[0])) for r in rules] == [(50, sorted(host("bad")))]
+
+
 def spellings(pattern: str) -> set[str]:
     """Texts that a license pattern matches: each choice of a group or class, with and without its options."""
     found = re.search(r"(?<!\\)\((?:\?[:!])?((?:[^()\\]|\\.)*)\)(\??)|(\[[^]]*\])(\??)|(\\?[^\\])\?|\.\{1,80\}", pattern)
