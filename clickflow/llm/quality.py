@@ -7,9 +7,11 @@ of its documents that lie closest together. Documents far outside, by their
 Mahalanobis distance, are rejected. A group that is too small for an estimate is
 judged by that of its language, and a small language by that of all documents.
 
-The estimate starts from medians and quartiles and takes concentration steps:
-distances under the current estimate pick the documents for the next one. All
-steps are aggregates over the table of statistics.
+The search for the smallest determinant starts from three estimates: quartiles,
+signs around the medians, and all documents. Each takes concentration steps:
+distances under the current estimate pick the documents for the next one. The start
+that ends with the smallest determinant counts. All steps are aggregates over the
+table of statistics.
 """
 
 from __future__ import annotations
@@ -119,25 +121,53 @@ def range_names(stats: DataFrame) -> DataFrame:
     return materialize(named.join(shapes, ["lang", "source"]), "names")
 
 
-def usual_ranges(stats: DataFrame) -> DataFrame:
-    """Per ``range``: means, covariance factor and median distance."""
-    keys = ["range"]
-    quartiles = stats.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *(
-        F.percentile_approx(s, [0.25, 0.5, 0.75]).alias(s) for s in _STATS)).where(F.col("n") >= LEAST_GROUP)
-    spread = lambda i: F.greatest((F.col(_STATS[i])[2] - F.col(_STATS[i])[0]) / 1.35, F.lit(LEAST_SPREAD))
-    ranges = quartiles.select(*keys, *(F.col(s)[1].alias(f"m_{i}") for i, s in enumerate(_STATS)), *(
-        (spread(i) * spread(i) if i == j else F.lit(0.0)).alias(f"c_{i}{j}") for i in range(len(_STATS)) for j in range(i + 1)))
-    for step in range(STEPS + 1):
-        ranges = small_side(materialize(_factor(ranges), "ranges"))
-        far = stats.join(ranges, keys).withColumn("distance", _squared_distance())
-        share = CORE if step < STEPS else 0.5
-        reach = materialize(far.groupBy(*keys).agg(F.percentile_approx("distance", share).alias("reach")), "reach")
-        if step == STEPS:
-            return ranges.join(reach, keys)
+_PAIRS = [(i, j) for i in range(len(_STATS)) for j in range(i + 1)]
+
+
+def _moments(means: list[Column], covariance) -> list[Column]:
+    """The columns m_i and c_ij of an estimate."""
+    return [*(m.alias(f"m_{i}") for i, m in enumerate(means)), *(covariance(i, j).alias(f"c_{i}{j}") for i, j in _PAIRS)]
+
+
+def first_estimates(stats: DataFrame, least_group: int) -> DataFrame:
+    """Per ``range`` and ``start``: means and covariances from which a search begins."""
+    floor = lambda i, j: F.lit(LEAST_SPREAD**2 if i == j else 0.0)
+    plain = _moments([F.avg(s) for s in _STATS], lambda i, j: F.covar_pop(_STATS[i], _STATS[j]) + floor(i, j))
+    groups = materialize(stats.groupBy("range").agg(F.count(F.lit(1)).alias("n"), F.struct(*plain).alias("all"), *(
+        F.percentile_approx(s, [0.25, 0.5, 0.75]).alias(f"q_{i}") for i, s in enumerate(_STATS))).where(F.col("n") >= least_group), "quartiles")
+    medians = [F.col(f"q_{i}")[1] for i in range(len(_STATS))]
+    spreads = [F.greatest((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.35, F.lit(LEAST_SPREAD)) for i in range(len(_STATS))]
+    # Directions from the medians: far documents weigh no more than near ones.
+    scaled = stats.join(small_side(groups.drop("n", "all")), "range").select("range", *(
+        ((F.col(s) - m) / spread).alias(f"z_{i}") for i, (s, m, spread) in enumerate(zip(_STATS, medians, spreads))))
+    length = F.greatest(sum((F.col(f"z_{i}") * F.col(f"z_{i}") for i in range(len(_STATS))), F.lit(0.0)), F.lit(1e-12))
+    signs = scaled.groupBy("range").agg(*(
+        (len(_STATS) * F.avg(F.col(f"z_{i}") * F.col(f"z_{j}") / length)).alias(f"s_{i}{j}") for i, j in _PAIRS))
+    starts = [F.struct(*_moments(medians, lambda i, j: spreads[i] * spreads[i] if i == j else F.lit(0.0))),
+              F.struct(*_moments(medians, lambda i, j: spreads[i] * spreads[j] * F.col(f"s_{i}{j}") + floor(i, j))), F.col("all")]
+    return groups.join(signs, "range").select("range", F.posexplode(F.array(*starts)).alias("start", "estimate")).select(
+        "range", "start", "estimate.*")
+
+
+def usual_ranges(stats: DataFrame, least_group: int = LEAST_GROUP) -> DataFrame:
+    """Per ``range``: means, covariance factor, its ``determinant`` and the median distance."""
+    keys = ["range", "start"]
+    ranges = first_estimates(stats, least_group)
+    for _ in range(STEPS):
+        far = stats.join(small_side(materialize(_factor(ranges), "ranges")), "range").withColumn("distance", _squared_distance())
+        reach = materialize(far.groupBy(*keys).agg(F.percentile_approx("distance", CORE).alias("reach")), "reach")
         core = far.join(small_side(reach), keys).where("distance <= reach")
-        ranges = core.groupBy(*keys).agg(*(F.avg(s).alias(f"m_{i}") for i, s in enumerate(_STATS)), *(
-            (F.covar_pop(_STATS[i], _STATS[j]) + (LEAST_SPREAD**2 if i == j else 0.0)).alias(f"c_{i}{j}")
-            for i in range(len(_STATS)) for j in range(i + 1)))
+        ranges = core.groupBy(*keys).agg(*_moments([F.avg(s) for s in _STATS], lambda i, j: F.covar_pop(
+            _STATS[i], _STATS[j]) + (LEAST_SPREAD**2 if i == j else 0.0)))
+    product = F.lit(1.0)
+    for i in range(len(_STATS)):
+        product = product * F.col(f"f_{i}{i}") * F.col(f"f_{i}{i}")
+    found = _factor(ranges).withColumn("determinant", product)
+    others = [c for c in found.columns if c not in ("range", "determinant", "start")]
+    least = small_side(materialize(found.groupBy("range").agg(F.min(F.struct("determinant", "start", *others)).alias("least")).select(
+        "range", "least.*"), "least"))
+    reach = stats.join(least, "range").groupBy("range").agg(F.percentile_approx(_squared_distance(), 0.5).alias("reach"))
+    return least.join(reach, "range")
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
