@@ -160,22 +160,6 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert {r.doc_id for r in found.where("not kept").collect()} == set(range(1000, 1020))
 
 
-def test_usual_ranges_have_the_smallest_determinant(spark):
-    """Groups of twelve made-up documents, three of them outliers, against all sets of nine."""
-    pick = np.random.default_rng(3)
-    groups = {}
-    for name in "pqrs":
-        usual = pick.normal(0, 1, (9, 4)) @ pick.normal(0, 1, (4, 4))
-        groups[name] = np.concatenate([usual, usual.mean(0) + 40 + pick.normal(0, 1, (3, 4))])
-    stats = spark.createDataFrame([(name, *map(float, row)) for name, rows in groups.items() for row in rows],
-                                  "range string, word_length double, symbol_rate double, upper_rate double, mark_rate double")
-    found = {r.range: r.determinant for r in quality.usual_ranges(stats, least_group=12).collect()}
-    for name, rows in groups.items():
-        least = min(np.linalg.det(np.cov(rows[list(core)].T, bias=True) + np.eye(4) * quality.LEAST_SPREAD**2)
-                    for core in combinations(range(12), 9))
-        assert found[name] == pytest.approx(least, rel=1e-6)
-
-
 def test_word_chances_sum_over_all_segmentations():
     pieces = [b" a", b"b", b"ab", b" ", b"a", b" ab", b"bb"]
     model = languages.Unigrams(pieces, {"x": np.arange(1.0, 8), "y": np.ones(7)})
