@@ -1,12 +1,11 @@
 """What happened before each row: counts over a trailing window of time.
 
-A window function would sort all rows of a user in one task, and one shared device
-id holds a tenth of an impression log. Here events are first summed by key and
-second, and each of them enters the sums once with its time and leaves them again when
-the window has passed it. The past of a moment is then one running sum. It is
-taken within each key and day, which never holds more moments than a day has
-seconds, and moved up by the sums of the key's earlier days. A busy key spans as many
-tasks as its events span days.
+Each event enters the sums once with its time and leaves them again when the window has
+passed it, so the past of a moment is one running sum over the moments and events of its
+key. The rows travel to that sum themselves, in one shuffle a key column: nothing is
+joined back to them. One shared device id holds a tenth of an impression log. The few
+such busy keys are summed by day and moved up by the sums of their earlier days, so they
+span as many tasks as their events span days.
 """
 
 from __future__ import annotations
@@ -16,10 +15,14 @@ from pyspark.sql import functions as F
 
 from clickflow import preset
 from clickflow.functions.time import SECONDS_PER_DAY
+from clickflow.operators.sketches import heavy_hitters
+from clickflow.session import materialize, small_side
 
 WEEK = 7 * SECONDS_PER_DAY
 # Keys whose past describes an impression, in the order of their count columns.
 HISTORY_KEYS = ["user", "publisher"]
+# Share of the events from which a key is summed by day; at most about a thousand keys have it.
+BUSY_SHARE = 0.001
 
 
 def history_columns(keys: list[str] = HISTORY_KEYS) -> list[str]:
@@ -28,36 +31,52 @@ def history_columns(keys: list[str] = HISTORY_KEYS) -> list[str]:
 
 
 def past_counts(events: DataFrame, moments: DataFrame, key: str, time: str = "timestamp",
-                label: str = preset.LABEL, window: int = WEEK) -> DataFrame:
-    """(key, time, impressions, clicks) for each distinct key and time of ``moments``.
+                label: str = preset.LABEL, window: int = WEEK, own: bool = False,
+                busy_share: float = BUSY_SHARE, times: DataFrame | None = None) -> DataFrame:
+    """``moments`` with ``impressions`` and ``clicks``, one output row per input row.
 
-    Counted are the events with the same key from ``window`` before the time up to
-    but not including it, and those of them with a true label. Null keys and
-    times have no row.
+    Counted are the events with the same key from ``window`` before the row's time up
+    to but not including it, and those of them with a true label; both are null where
+    the key or time is. ``own`` says that the rows of ``moments`` are the events.
+    ``times`` may name a table with the same keys and times that is cheaper to read.
     """
-    k, t = F.col(key).alias("k"), F.col(time).alias("t")
-    one, click = F.lit(1).cast("bigint"), F.coalesce(F.col(label).cast("bigint"), F.lit(0).cast("bigint"))
-    # An event counts from the second after its own on, and no longer once the window is past.
-    known = F.col("k").isNotNull() & F.col("t").isNotNull()
-    seconds = events.select(k, t, one.alias("n"), click.alias("c")).where(known).groupBy("k", "t").agg(
-        F.sum("n").alias("n"), F.sum("c").alias("c"))
-    changes = seconds.select("k", F.inline(F.array(
-        F.struct("t", "n", "c"),
-        F.struct(F.try_add("t", F.lit(window)).alias("t"), (-F.col("n")).alias("n"), (-F.col("c")).alias("c")))))
-    asked = moments.select(k, t).where(known).distinct().select(
-        "k", "t", F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("c"), F.lit(True).alias("asked"))
-    steps = changes.where(F.col("t").isNotNull()).withColumn("asked", F.lit(False)).unionByName(asked)
-    steps = steps.groupBy("k", F.floor(F.col("t") / SECONDS_PER_DAY).alias("day"), "t").agg(
-        F.sum("n").alias("n"), F.sum("c").alias("c"), F.max("asked").alias("asked"))
-    earlier = Window.partitionBy("k").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = steps.groupBy("k", "day").agg(F.sum("n").alias("n"), F.sum("c").alias("c")).select(
-        "k", "day", *(F.coalesce(F.sum(x).over(earlier), F.lit(0)).alias(f"{x}_days") for x in "nc"))
-    before = Window.partitionBy("k", "day").orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    within = steps.select("k", "day", "t", "asked", *(
-        F.coalesce(F.sum(x).over(before), F.lit(0)).alias(x) for x in "nc")).where("asked")
-    return within.join(days, ["k", "day"]).select(
-        F.col("k").alias(key), F.col("t").alias(time),
-        (F.col("n") + F.col("n_days")).alias("impressions"), (F.col("c") + F.col("c_days")).alias("clicks"))
+    k, t = F.col(key), F.col(time)
+    known = k.isNotNull() & t.isNotNull()
+    nothing, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    click = F.coalesce(F.col(label).cast("bigint"), nothing)
+    enters = F.struct(t.alias(time), one.alias("__n"), click.alias("__c"))
+    leaves = F.struct(F.try_add(t, F.lit(window)).alias(time), (-one).alias("__n"), (-click).alias("__c"))
+    changes = events.where(known).select(key, F.inline(F.array(leaves) if own else F.array(enters, leaves)))
+    # Fixed here, since a second run of the estimate could tell other keys busy.
+    busy = [(r["value"], True) for r in heavy_hitters(events, key, busy_share).select("value").collect()]
+    busy = F.broadcast(events.sparkSession.createDataFrame(busy, f"`{key}` string, __busy boolean"))
+
+    def steps(rows: DataFrame) -> DataFrame:
+        asked = rows.withColumns({
+            "__asked": F.lit(True),
+            "__n": F.when(known, one).otherwise(nothing) if own else nothing,
+            "__c": F.when(known, click).otherwise(nothing) if own else nothing,
+        })
+        both = asked.unionByName(changes.where(t.isNotNull()), allowMissingColumns=True).join(busy, key, "left")
+        # Rows without a key spread by their time.
+        return both.withColumn("__block", F.when(k.isNull(), t).when(
+            F.col("__busy"), F.floor(t / SECONDS_PER_DAY)).otherwise(nothing))
+
+    days = steps(moments if times is None else times).where(F.col("__busy") & t.isNotNull()).groupBy(key, "__block").agg(
+        F.sum("__n").alias("__n"), F.sum("__c").alias("__c"))
+    earlier = Window.partitionBy(key).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    days = small_side(materialize(days.select(
+        key, "__block", *(F.sum(f"__{x}").over(earlier).alias(f"__{x}_days") for x in "nc")), "busy-days"))
+
+    # Up to and including the row's second, less that second.
+    until = Window.partitionBy(key, "__block").orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    second = Window.partitionBy(key, "__block", time)
+    sums = steps(moments).repartition(key, "__block").withColumns({f"__{x}_until": F.sum(f"__{x}").over(until) for x in "nc"})
+    sums = sums.withColumns({f"__{x}_second": F.sum(f"__{x}").over(second) for x in "nc"})
+    sums = sums.where("__asked").join(days, [key, "__block"], "left")
+    past = {x: F.when(known, F.col(f"__{x}_until") - F.col(f"__{x}_second") + F.coalesce(f"__{x}_days", nothing))
+            for x in "nc"}
+    return sums.select(*moments.columns, past["n"].alias("impressions"), past["c"].alias("clicks"))
 
 
 def add_click_history(rows: DataFrame, events: DataFrame | None = None, keys: list[str] = HISTORY_KEYS,
@@ -69,9 +88,9 @@ def add_click_history(rows: DataFrame, events: DataFrame | None = None, keys: li
     0 when there is none; null when the row's key or time is null. No row counts in
     its own past, nor does any of the same second. One output row per input row.
     """
-    events, moments = rows if events is None else events, rows
+    own = events is None
+    events, times = rows if own else events, rows
     for key in keys:
-        past = past_counts(events, moments, key, time, window=window).select(
-            key, time, F.col("impressions").alias(f"{key}_impressions"), F.col("clicks").alias(f"{key}_clicks"))
-        rows = rows.join(past, [key, time], "left")
+        rows = past_counts(events, rows, key, time, window=window, own=own, times=times).withColumnsRenamed(
+            {"impressions": f"{key}_impressions", "clicks": f"{key}_clicks"})
     return rows

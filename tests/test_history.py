@@ -47,6 +47,17 @@ def test_history_equals_all_pairs(spark):
             assert [tuple(found[r["impid"]][f"{key}_{x}"] for x in ("impressions", "clicks")) for r in rows] == want
 
 
+@pytest.mark.parametrize("busy_share", [0.001, 1.0])
+def test_rows_are_shuffled_once_a_key(spark, busy_share):
+    # A share of 1 leaves no key to be summed by day.
+    rows, events = made_up_log(150), made_up_log(90)
+    past = past_counts(impressions_frame(spark, events), impressions_frame(spark, rows), "user", busy_share=busy_share)
+    plan = past._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    found = {r.impid: (r.impressions, r.clicks) for r in past.collect()}
+    assert [found[r["impid"]] for r in rows] == plain_history(rows, events, "user")
+
+
 def test_busy_user_spans_many_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
