@@ -6,10 +6,12 @@ folds or penalties, never over rows.
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark import StorageLevel
 from pyspark.ml.feature import CountVectorizerModel, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow import preset
@@ -19,7 +21,7 @@ from clickflow.operators.cleaning import clean_impressions
 from clickflow.operators.features import assemble_features, margin, probability
 from clickflow.operators.split import fold_of
 from clickflow.operators.vocabulary import fit_tag_vocabulary, rank_values, value_counts_by
-from clickflow.operators.model import ClickModel, classifier_settings, fit_classifiers
+from clickflow.operators.model import classifier_settings, fit_classifiers
 from clickflow.operators.weighting import class_weight, click_ratio
 from clickflow.plans.reports import CLICK_RATE_BY_INTEREST_TAG_SQL
 from clickflow.plans.training import TrainResult, prepare_labelled, train, trained
@@ -37,6 +39,13 @@ def _weighted(result: TrainResult) -> DataFrame:
     return result.train_rows.withColumn("weight", class_weight("label", ratio))
 
 
+def _scored_by_all(result: TrainResult, scores: dict[Any, Column], name: str) -> DataFrame:
+    """Label and probability of each holdout row by each model of ``scores``, whose keys
+    are in column ``name``. The rows are indexed once and their scores stored."""
+    cells = F.array(*(F.struct(F.lit(k).alias(name), p.alias("probability")) for k, p in scores.items()))
+    return materialize(result.model.index(result.test_rows, keep_source=False).select("label", F.inline(cells)), "scores")
+
+
 def cross_validated_metrics(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """Per fold: holdout size, ROC area, weighted precision and recall of a
     model whose weights, vocabularies and coefficients were fitted on the
@@ -79,20 +88,18 @@ def regularization_search(spark: SparkSession, folder: str, penalties: list[floa
 
     Split, class weights and vocabularies are those of learn mode; the
     training rows are indexed and assembled once and every penalty is fitted
-    on that cached copy.
+    on that cached copy. All models then score the holdout in one pass.
     """
     result = trained(spark, folder)
     model = result.model
     weighted = model.index(_weighted(result), keep_source=False)
-    holdout = model.index(result.test_rows, keep_source=False)
-    scores = []
-    for lam, clf in zip(penalties, fit_classifiers(weighted, [float(p) for p in penalties])):
-        fitted = ClickModel(float(clf.intercept), [float(x) for x in clf.coefficients.toArray()],
-                            model.vocabulary, model.sizes)
-        scored = fitted.score_indexed(holdout).select("label", "probability")
-        row = ev.roc_auc(scored).crossJoin(ev.log_loss(scored)).first()
-        scores.append((float(lam), row["auc"], row["log_loss"]))
-    df = spark.createDataFrame(scores, "lambda double, auc double, log_loss double")
+    scores = {float(lam): probability(margin(clf.intercept, clf.coefficients.toArray().tolist(), model.inputs()))
+              for lam, clf in zip(penalties, fit_classifiers(weighted, [float(p) for p in penalties]))}
+    holdout = _scored_by_all(result, scores, "lambda")
+    found = {r["lambda"]: r for r in ev.roc_auc(holdout, by=["lambda"]).join(
+        ev.log_loss(holdout, by=["lambda"]), "lambda").collect()}
+    df = spark.createDataFrame([(lam, *((r["auc"], r["log_loss"]) if (r := found.get(lam)) else (None, None)))
+                                for lam in scores], "lambda double, auc double, log_loss double")
     # One row per penalty in this window.
     w = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("lambda").asc())
     return df.withColumn("best", F.row_number().over(w) == 1)
@@ -116,9 +123,7 @@ def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
         fitted = classifier_settings().fit(slices.select(F.col("slice").alias("features"), "label", "weight"))
         scores[term] = probability(margin(fitted.intercept, fitted.coefficients.toArray().tolist(), [inputs[i] for i in left]))
     assembled.unpersist()
-    cells = F.array(*(F.struct(F.lit(term).alias("removed"), p.alias("probability")) for term, p in scores.items()))
-    holdout = model.index(result.test_rows, keep_source=False).select("label", F.inline(cells))
-    holdout = materialize(holdout, "ablation")
+    holdout = _scored_by_all(result, scores, "removed")
     return ev.roc_auc(holdout, by=["removed"]).join(ev.log_loss(holdout, by=["removed"]), "removed").select(
         "removed", "auc", "log_loss")
 
