@@ -6,6 +6,7 @@ folds or penalties, never over rows.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Any
 
 from pyspark import StorageLevel
@@ -18,13 +19,15 @@ from clickflow import preset
 from clickflow.functions.cleaning import interest_tags
 from clickflow.operators import evaluation as ev
 from clickflow.operators.cleaning import clean_impressions
-from clickflow.operators.features import assemble_features, margin, probability
+from clickflow.operators.features import FEATURE_INPUTS, assemble_features, margin, probability
 from clickflow.operators.split import fold_of
-from clickflow.operators.vocabulary import fit_tag_vocabulary, rank_values, value_counts_by
-from clickflow.operators.model import classifier_settings, fit_classifiers
+from clickflow.operators.vocabulary import (
+    apply_vocabulary, fit_tag_vocabulary, rank_values, value_counts_by, vocabulary_k,
+)
+from clickflow.operators.model import classifier_settings, fit_classifier, fit_classifiers
 from clickflow.operators.weighting import class_weight, click_ratio
 from clickflow.plans.reports import CLICK_RATE_BY_INTEREST_TAG_SQL
-from clickflow.plans.training import TrainResult, prepare_labelled, train, trained
+from clickflow.plans.training import TrainResult, prepare_labelled, trained
 from clickflow.session import materialize
 from clickflow.sources.tables import read_impressions
 
@@ -53,35 +56,51 @@ def cross_validated_metrics(spark: SparkSession, folder: str, folds: int = 5) ->
 
     One aggregate counts every (fold, feature, value) and every (fold, class);
     each fold's vocabulary and class ratio come from summing the other folds'
-    counts, so the rows are read once for all vocabularies, not once a fold.
+    counts. The rows are looked up once, for the indices of all folds together.
     """
     base = prepare_labelled(read_impressions(spark, folder)).withColumn("fold", fold_of("impid", folds=folds))
-    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    usable = base.where(F.col("usable"))
+    usable = base.where("usable").persist(StorageLevel.MEMORY_AND_DISK)
     counts = materialize(value_counts_by(usable, "fold"), "fold-counts")
     classes = {(r.fold, r.label): r.n for r in
                usable.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    indexed = _indexed_by_fold(usable, counts, folds)
+    usable.unpersist()
     frames = []
     for k in range(folds):
-        rows = base.withColumn("is_train", F.col("fold") != k)
         pos = sum(n for (f, y), n in classes.items() if f != k and y == 1.0)
         neg = sum(n for (f, y), n in classes.items() if f != k and y == 0.0)
-        others = counts.where(F.col("fold") != k).groupBy("feature", "value").agg(F.sum("n").alias("n"))
-        vocabulary = materialize(rank_values(others), "vocabulary")
-        result = train(None, rows=rows, vocabulary=vocabulary, ratio=click_ratio(pos, neg))
-        scored = result.holdout().select("label", "probability", "prediction")
+        rows = indexed.withColumns({f"{f}Indexed": F.col(f"{f}Indexed")[k].cast("double") for f in preset.CATEGORICAL_FEATURES})
+        classifier = fit_classifier(rows.where(F.col("fold") != k).withColumn("weight", class_weight("label", click_ratio(pos, neg))))
+        p = probability(margin(classifier.intercept, classifier.coefficients.toArray().tolist()))
+        scored = rows.where(F.col("fold") == k).select("label", p.alias("probability")).withColumn(
+            "prediction", F.when(F.col("probability") > preset.DECISION_THRESHOLD, 1.0).otherwise(0.0))
         cm = ev.confusion_matrix(scored)
-        # Each fold's metrics are one row; collect them so the fold's rows
-        # can be released before the next fit.
         row = (ev.roc_auc(scored).crossJoin(ev.weighted_precision(cm).withColumnRenamed("value", "wp"))
                .crossJoin(ev.weighted_recall(cm).withColumnRenamed("value", "wr"))
                .crossJoin(scored.agg(F.count(F.lit(1)).alias("n_test")))).first()
         frames.append((k, row["n_test"], row["auc"], row["wp"], row["wr"]))
-    base.unpersist()
     return spark.createDataFrame(
         frames, "fold int, n_test bigint, auc double, weighted_precision double, weighted_recall double")
 
 
+def _indexed_by_fold(rows: DataFrame, counts: DataFrame, folds: int) -> DataFrame:
+    """fold, label and the model inputs of the rows, stored: for each categorical feature
+    an array of its indices in the vocabularies of the fold's other rows, by fold."""
+    ranked = [materialize(rank_values(counts.where(F.col("fold") != k).groupBy("feature", "value").agg(
+        F.sum("n").alias("n"))), "vocabulary") for k in range(folds)]
+    sizes = [vocabulary_k(v) for v in ranked]
+    every = reduce(DataFrame.unionByName, (v.withColumn("fold", F.lit(k)) for k, v in enumerate(ranked)))
+    # A value that a fold's other rows lack gets that vocabulary's size, as any unseen one.
+    unseen = {f: F.array(*(F.lit(k[f]).cast("int") for k in sizes)) for f in preset.CATEGORICAL_FEATURES}
+    unseen_of = reduce(lambda c, f: c.when(F.col("feature") == f, unseen[f]), unseen, F)
+    vocabulary = every.groupBy("feature", "value").agg(F.min("idx").alias("idx"), F.array(*(
+        F.max(F.when(F.col("fold") == k, F.col("idx").cast("int"))) for k in range(folds))).alias("found"))
+    vocabulary = materialize(vocabulary.select("feature", "value", "idx", F.zip_with(
+        "found", unseen_of, lambda i, k: F.coalesce(i, k)).alias("indices")), "fold-vocabulary")
+    indexed = apply_vocabulary(rows, vocabulary, vocabulary_k(vocabulary), found="indices", unseen=unseen)
+    return materialize(indexed.select("fold", "label", *FEATURE_INPUTS), "indexed")
+
+
 def regularization_search(spark: SparkSession, folder: str, penalties: list[float] = PENALTIES) -> DataFrame:
     """Per ridge penalty: holdout ROC area and log loss; ``best`` marks the
     highest area (ties to the smaller penalty).
