@@ -171,6 +171,10 @@ def compare_interest_encodings(spark: SparkSession, folder: str, penalty: float
     tags = interest_tags("interests").alias("tags")
     train_rows = model.index(_weighted(result).select("*", tags), keep_source=False)
     test_rows = model.index(result.test_rows.select("*", tags), keep_source=False)
+    # Looked up once, for both encodings.
+    columns = [*dict.fromkeys(model.inputs()), "tags", "label"]
+    train_rows = materialize(train_rows.select(*columns, "weight"), "indexed")
+    test_rows = materialize(test_rows.select(*columns), "indexed")
     names = [r.tag for r in fit_tag_vocabulary(train_rows, F.col("tags")).orderBy("idx").select("tag").collect()]
     inputs = [c for c in model.inputs() if c != "interestsIndexed"]
     if names:

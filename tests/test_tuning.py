@@ -9,7 +9,7 @@ from clickflow.plans import tuning
 
 
 @pytest.mark.parametrize("compare", [
-    tuning.cross_validated_metrics, tuning.regularization_search,
+    tuning.cross_validated_metrics, tuning.regularization_search, tuning.compare_interest_encodings,
 ])
 def test_metrics_read_rows_that_are_looked_up(spark, sf0001, monkeypatch, compare):
     plans, roc_auc = [], evaluation.roc_auc
