@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 
 from clickflow.operators import evaluation
-from clickflow.plans import history, tuning
+from clickflow.plans import history, retraining, tuning
 
 
 @pytest.mark.parametrize("compare", [
     tuning.cross_validated_metrics, tuning.regularization_search, tuning.compare_interest_encodings,
-    history.train_with_click_history,
+    history.train_with_click_history, retraining.retrain_and_promote,
 ])
 def test_metrics_read_rows_that_are_looked_up(spark, sf0001, monkeypatch, compare):
     plans, roc_auc = [], evaluation.roc_auc
