@@ -88,3 +88,8 @@ def test_requests_scored_with_history(spark, sf0001):
     wanted = zip(plain_history(some, log, "user"), plain_history(some, log, "publisher"))
     found = {(r.impid, r.timestamp, r.user_impressions, r.user_clicks, r.publisher_impressions, r.publisher_clicks) for r in rows}
     assert all((r["impid"], r["timestamp"], *u, *p) in found for r, (u, p) in zip(some, wanted))
+
+
+def test_features_shuffle_the_log_once_a_key(spark, sf0001):
+    plan = history.click_history_features(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
