@@ -7,13 +7,9 @@ to the landed-lines table so far (``availableNow``) and returns it; each
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickflow import preset
 from clickflow.functions.time import utc_date, valid_epoch_seconds
@@ -89,41 +85,33 @@ def read_class_balance(spark: SparkSession, out: str) -> DataFrame:
 KEPT_SCHEMA = "impid string, file string, line_no bigint, timestamp bigint, label boolean"
 
 
-def _first_arrival_filter():
-    """The per-id state function, built here so that it travels to the Python
-    workers by value and needs only pandas there."""
-    def keep_first_arrival(key: tuple, batches: Iterator[pd.DataFrame],
-                           state: GroupState) -> Iterator[pd.DataFrame]:
-        # Rows of one impression id in this micro-batch: emit the first arrival
-        # (earliest arrived_at, then file, then line) unless the id was kept before.
-        # The rows arrive in Arrow chunks; only the best row so far is held, so
-        # a heavily repeated id costs constant memory.
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        order = ["arrived_at", "file", "line_no"]
-        best = None
-        for pdf in batches:
-            candidates = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-            best = candidates.sort_values(order, kind="mergesort").head(1)
-        state.update((True,))
-        yield best[["impid", "file", "line_no", "timestamp", "label"]]
-    return keep_first_arrival
-
-
 def start_dedupe(spark: SparkSession, table: str, out: str, checkpoint: str,
                  every: str | None = None) -> StreamingQuery:
-    """First arrival of each impression id of the labelled feed, appended once."""
+    """First arrival (earliest arrived_at, then file, then line) of each impression id
+    of the labelled feed, appended once.
+
+    The state holds each id's first arrival for good, with the times of the first and
+    last micro-batch that held the id. They are equal only in the batch that brings it.
+    """
     rows = accepted(landed_stream(spark, table), "learn").where(F.col("impid").isNotNull())
-    kept = rows.select("impid", "file", "line_no", "arrived_at", "timestamp", "label").groupBy(
-        "impid").applyInPandasWithState(_first_arrival_filter(), KEPT_SCHEMA, "seen boolean", "append",
-                                        GroupStateTimeout.NoTimeout)
-    return _run(kept.writeStream.format("parquet").option("path", out), checkpoint, every)
+    # The same in all rows of a micro-batch.
+    ids = rows.withColumn("batch_time", F.current_timestamp()).groupBy("impid").agg(
+        F.min(F.struct("arrived_at", "file", "line_no", "timestamp", "label")).alias("first"),
+        F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+    kept = ids.where(F.col("first_batch") == F.col("last_batch")).select(
+        "impid", "first.file", "first.line_no", "first.timestamp", "first.label")
+    # So that there is a table to read before any id has come.
+    spark.createDataFrame([], KEPT_SCHEMA).write.mode("append").parquet(out)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(out)
+    return _run(kept.writeStream.outputMode("update").foreachBatch(append), checkpoint, every)
 
 
 def read_dedupe(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(KEPT_SCHEMA).parquet(out)
+    """The kept rows. A micro-batch that is run again after a failure may have written
+    its rows twice."""
+    return spark.read.schema(KEPT_SCHEMA).parquet(out).dropDuplicates(["impid"])
 
 
 SCORED_SCHEMA = "file string, line_no bigint, impid string, probability double, label boolean"

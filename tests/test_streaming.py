@@ -73,6 +73,24 @@ def test_stream_dedupe_keeps_first_arrival(spark, tmp_path):
     assert set(kept) == {"a1", "a2", "a3", "dup", "b1", "b3", "c1", "c2"}
 
 
+def test_stream_dedupe_runs_no_python_for_each_id(spark, tmp_path, capfd):
+    landing, table, out = (str(tmp_path / name) for name in ("landing", "landed", "out"))
+    rows = _delivery("learn/2026-10-01/many.json", dt.datetime(2026, 10, 1), [f"i{i % 300}" for i in range(900)])
+    spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(landing)
+    start_landing(spark, landing, table, str(tmp_path / "landing-state")).awaitTermination()
+    query = jobs.start_dedupe(spark, table, out, str(tmp_path / "state"))
+    query.awaitTermination()
+    capfd.readouterr()
+    query.explain()
+    plan = capfd.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+    kept = jobs.read_dedupe(spark, out).select("impid", "line_no").collect()
+    first = {}
+    for r in jobs.accepted(landed_table(spark, table)).orderBy("line_no").collect():
+        first.setdefault(r.impid, r.line_no)
+    assert len(kept) == 300 and dict(kept) == first
+
+
 def test_stream_counts_equal_batch_counts(spark, tmp_path):
     _, out = _run_in_steps(spark, tmp_path / "bal", jobs.start_class_balance)
     bal = jobs.read_class_balance(spark, out).first()
