@@ -16,6 +16,7 @@ from clickflow.operators.vocabulary import (
     sizes_dict,
     update_vocabulary,
     value_counts,
+    vocabulary_k,
     vocabulary_sizes,
 )
 from tests.fixtures import dirty_frame
@@ -79,6 +80,20 @@ def test_large_feature_path_equals_broadcast_path(spark):
     assert small == split
 
 
+def test_large_features_are_looked_up_without_sorting_rows(spark):
+    rows = spark.range(2000).select(
+        F.concat(F.lit("u"), F.col("id") % 700).alias("user"), F.concat(F.lit("c"), F.col("id") % 300).alias("city"))
+    features = ["user", "city"]
+    vocab = fit_vocabulary(rows, features)
+    found = apply_vocabulary(rows, vocab, vocabulary_k(vocab, features), features, keep_source=True, broadcast_limit=0, hot_values=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    idx = {(r.feature, r.value): r.idx for r in vocab.collect()}
+    got = found.collect()
+    assert len(got) == 2000
+    assert all((r.userIndexed, r.cityIndexed) == (idx["user", r.user], idx["city", r.city]) for r in got)
+
+
 def test_unseen_and_null_get_k(spark):
     vocab = spark.createDataFrame([("os", "android", 5, 0), ("os", "ios", 3, 1)],
                                   "feature string, value string, n bigint, idx bigint")
