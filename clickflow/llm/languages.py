@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import Memo, find_words, mix, text_bytes, text_slices
+from clickflow.llm.words import Memo, find_words, mix, text_bytes, text_slices, word_bytes_at
 
 # Labelled texts that a model learns from, at most about so many per language.
 SAMPLE_DOCUMENTS = 4_000
@@ -184,14 +184,9 @@ def _predict(model: Unigrams):
             lower = data.tobytes().lower()
             unique, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             by_word, new = memo.get(unique)
-            starts = words.starts[first[new]]
-            ends = offsets[np.searchsorted(offsets, starts, side="right")] if len(new) else starts
-            unseen = []
-            for start, end in zip(starts.tolist(), ends.tolist()):
-                word = lower[start:min(end, start + 200)].split(None, 1)[0]
-                if len(word) == 200:
-                    word = lower[start:end].split(None, 1)[0]
-                unseen.append(b" " + (word if word.isascii() else _folded(word.decode()).encode()))
+            by_word = by_word.astype(float)
+            unseen = [b" " + (w if w.isascii() else _folded(w.decode()).encode())
+                      for w in word_bytes_at(lower, offsets, words.starts[first[new]])]
             if unseen:
                 found = np.concatenate([model.score_words(unseen[i:i + WORDS_AT_ONCE])
                                         for i in range(0, len(unseen), WORDS_AT_ONCE)])

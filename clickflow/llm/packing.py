@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.llm.numbering import number_within
-from clickflow.llm.words import text_slices
+from clickflow.llm.words import Memo, find_words, text_bytes, text_slices, word_bytes_at
 from clickflow.session import materialize
 
 WINDOW = 4096
@@ -29,12 +29,64 @@ END_ID = 2
 # Lengths are counted in steps of a 256th of the window.
 STEPS = 256
 STEP = WINDOW // STEPS
-# Words whose ids a worker remembers: the first it meets, which holds the common ones.
-KNOWN_WORDS = 200_000
+# A worker remembers the ids of words, one for each slot of a fixed table. Words of more
+# ids are rare and encoded again in each slice of texts.
+_MEMO_BITS = 20
+_MEMO_IDS = 8
+# New words that are encoded as one text, which spares most of the cost of a call.
+WORDS_AT_ONCE = 50
 # Tails that one task packs greedily, on average.
 GREEDY_TAILS = 20_000
 
-_known: dict[str, tuple[object, dict[str, bytes]]] = {}
+_known: dict[str, tuple[object, Memo]] = {}
+
+
+def _encode_words(tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words end to end, and how many each word has."""
+    groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+    ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+    for group, code in zip(groups, tokenizer.encode_batch(list(map(" ".join, groups)), add_special_tokens=False)):
+        ends = np.cumsum([len(w) + 1 for w in group])
+        begins = np.fromiter((first for first, _ in code.offsets), np.int64)
+        ids.append(np.array(code.ids, np.uint32))
+        sizes.append(np.bincount(np.searchsorted(ends, begins, side="right"), minlength=len(group)))
+    return np.concatenate(ids), np.concatenate(sizes)
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all runs, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _token_ids(tokenizer, memo: Memo, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts end to end, an end id after each, and where each text begins.
+
+    The tokenizer never joins across spaces, so each distinct word is encoded once.
+    """
+    data, offsets = text_bytes(column)
+    data = data.tobytes()
+    # Upper and lower case have the same ids, but for the names of special tokens and for
+    # letters with a combining accent (from byte CC on) that are composed in one case only.
+    words = find_words(column, lower=b"<|" not in data and b"\xcc" not in data)
+    unique, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+    known, new = memo.get(unique)
+    ids, added = _encode_words(tokenizer, [w.decode() for w in word_bytes_at(data, offsets, words.starts[first[new]])])
+    begins = np.cumsum(added) - added
+    short = np.flatnonzero(added <= _MEMO_IDS)
+    rows = np.zeros((len(short), 1 + _MEMO_IDS), known.dtype)
+    rows[:, 0] = added[short]
+    rows[np.repeat(np.arange(len(short)), added[short]), 1 + _runs(np.zeros(len(short), np.int64), added[short])] = ids[
+        _runs(begins[short], added[short])]
+    memo.put(unique[new][short], rows)
+    # Codes lie in one table: a row for each word, then the new words' ids, then the end id.
+    table = np.concatenate([known.ravel(), ids, [END_ID]]).astype("<u4")
+    starts = np.arange(len(unique) + 1) * (1 + _MEMO_IDS) + 1
+    sizes = np.append(known[:, 0], 1).astype(np.int64)
+    starts[new], sizes[new] = known.size + begins, added
+    starts[-1] = len(table) - 1
+    which = np.insert(which, words.first[1:], len(unique))
+    ends = np.concatenate([[0], np.cumsum(sizes[which])])
+    return table[_runs(starts[which], sizes[which])], ends[words.first + np.arange(len(words.first))]
 
 
 def _cut(tokenizer_path: str):
@@ -45,24 +97,15 @@ def _cut(tokenizer_path: str):
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark spreads the work
         if tokenizer_path not in _known:
-            _known[tokenizer_path] = (Tokenizer.from_file(tokenizer_path), {})
-        tokenizer, ids = _known[tokenizer_path]
-        end = np.uint32(END_ID).tobytes()
+            tokenizer = Tokenizer.from_file(tokenizer_path)
+            kind = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+            _known[tokenizer_path] = (tokenizer, Memo(_MEMO_BITS, 1 + _MEMO_IDS, kind))
         for batch in text_slices(batches):
-            # The tokenizer never joins across spaces, so words are encoded once.
-            texts = [(t or "").replace("\n", " ").split(" ") for t in batch.column("text").to_pylist()]
-            new = list({w for words in texts for w in words}.difference(ids))
-            for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                ids[word] = np.array(code.ids, "<u4").tobytes()
+            ids, begins = _token_ids(*_known[tokenizer_path], batch.column("text"))
             rows = []
-            for i, words in enumerate(texts):
-                code = b"".join(map(ids.__getitem__, words)) + end
-                total = len(code) // 4
-                rows += [(i, at, min(WINDOW, total - at), zlib.crc32(code[4 * at:4 * (at + WINDOW)]), total)
-                         for at in range(0, total, WINDOW)]
-            if len(ids) > KNOWN_WORDS:
-                for word in new:
-                    del ids[word]
+            for i, (begin, end) in enumerate(zip(begins[:-1].tolist(), begins[1:].tolist())):
+                rows += [(i, at - begin, min(WINDOW, end - at), zlib.crc32(ids[at:min(at + WINDOW, end)]), end - begin)
+                         for at in range(begin, end, WINDOW)]
             i, *columns = (np.array(c, np.int64) for c in zip(*rows))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(i)), *map(pa.array, columns)],
                                              names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])

@@ -113,6 +113,16 @@ def find_words(column: pa.Array, word_bytes: np.ndarray = SPACED, lower: bool =
     return Words(np.searchsorted(starts, offsets), starts, mix(sums * inverse[starts]))
 
 
+def word_bytes_at(data: bytes, offsets: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """The words that begin at ``starts`` in texts that lie end to end in ``data``."""
+    words = []
+    ends = offsets[np.searchsorted(offsets, starts, side="right")] if len(starts) else starts
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        word = data[start:min(end, start + 200)].split(None, 1)[0]
+        words.append(word if len(word) < 200 else data[start:end].split(None, 1)[0])
+    return words
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash for every run of ``size`` consecutive words, by its first word."""
     n = len(hashes) - size + 1
@@ -140,20 +150,29 @@ def shingle_sets(column: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
 
 
 class Memo:
-    """Results by 64-bit key, one for each slot of a table of fixed size."""
+    """Results by 64-bit key, one for each slot of a table of fixed size.
+
+    A key that was found again keeps its slot when the next other key comes, so common keys stay.
+    """
 
-    def __init__(self, bits: int, width: int):
+    def __init__(self, bits: int, width: int, kind: np.typing.DTypeLike = np.float32):
         self._shift = _U(64 - bits)
         self._keys = np.full(1 << bits, ~_U(0))
-        self._values = np.zeros((1 << bits, width), np.float32)
+        self._found = np.zeros(1 << bits, bool)
+        self._values = np.zeros((1 << bits, width), kind)
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Values by key, and the places of the keys whose values are not known."""
         slot = mix(keys) >> self._shift
-        return self._values[slot].astype(float), np.flatnonzero(self._keys[slot] != keys)
+        known = self._keys[slot] == keys
+        self._found[slot[known]] = True
+        return self._values[slot], np.flatnonzero(~known)
 
     def put(self, keys: np.ndarray, values: np.ndarray) -> None:
         slot = mix(keys) >> self._shift
         # Of keys that share a slot the last one gets both.
         slot, last = np.unique(slot[::-1], return_index=True)
+        free = ~self._found[slot]
+        self._found[slot] = False
+        slot, last = slot[free], last[free]
         self._keys[slot], self._values[slot] = keys[::-1][last], values[::-1][last]

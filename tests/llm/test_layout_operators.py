@@ -21,7 +21,7 @@ def test_pieces_hold_each_token_once(spark):
     from tokenizers import Tokenizer
 
     texts = [None, "", "Hello,  world's\tend\n", "stone river " * 5000, "éa 12 x" * 700, "a " * 4095, "a"] + [
-        " ", "a\n\nb", "a \t b", "a\r\nb", "x \u0301y", "a 's", "</s> <unk> a", "中文 字"] + ["night light " * n for n in range(40, 90)]
+        " ", "a\n\nb", "a \t b", "a\r\nb", "x \u0301y", "a 's", "</s> <unk> a", "中文 字", "\u01f0 J\u030c j\u030c", "A <|ENDOFTEXT|> a <|endoftext|>"] + ["night light " * n for n in range(40, 90)]
     documents = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     rows = packing.pack_documents(documents, TOKENIZER).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)

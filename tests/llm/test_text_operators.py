@@ -199,6 +199,15 @@ def test_languages_are_learned_and_scored_in_the_same_case(spark):
     assert counts.seen["en"] < 3000 * 10 / 5
 
 
+def test_keys_that_were_found_again_stay_known():
+    memo = words.Memo(1, 1)
+    common, rare = np.array([1], np.uint64), np.array([3], np.uint64)  # these share a slot
+    memo.put(common, np.array([[5.0]]))
+    assert memo.get(common)[0] == 5
+    memo.put(rare, np.array([[6.0]]))
+    assert memo.get(common)[0] == 5 and not len(memo.get(common)[1]) and len(memo.get(rare)[1])
+
+
 def test_no_language_is_known_without_labelled_texts(spark, documents):
     for labelled in (documents.limit(0), documents.withColumn("lang", F.lit(None).cast("string"))):
         model = languages.learn_languages(labelled, languages.vocabulary_file())
