@@ -171,7 +171,7 @@ def _has_letter(text: bytes) -> bool:
     return any(map(str.isalpha, text.decode("utf-8", "ignore")))
 
 
-def _predict(model: Unigrams):
+def _predict(model: Unigrams, drop: tuple[str, ...] = ("text",)):
     def predict(batches):
         if model.name not in _memo:
             _memo.clear()
@@ -203,7 +203,7 @@ def _predict(model: Unigrams):
                     best = int(totals[i].argmax())
                     langs.append(model.langs[best])
                     sure.append(float(1 / np.exp(np.maximum(totals[i] - totals[i][best], -700)).sum()))
-            yield batch.drop_columns(["text"]).append_column("lang_pred", pa.array(langs, pa.string())).append_column(
+            yield batch.drop_columns(list(drop)).append_column("lang_pred", pa.array(langs, pa.string())).append_column(
                 "score", pa.array(sure, pa.float64()))
     return predict
 
@@ -234,10 +234,12 @@ def identify_languages(documents: DataFrame, model: Unigrams, keep: tuple[str, .
     """
     if not model.langs:
         return documents.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    names = [f"_{i}" for i in range(len(keep))]
-    rows = documents.select(*(F.col(c).alias(n) for c, n in zip(keep, names)), "text")
+    # A kept text goes to the workers and back once, not twice.
+    drop = () if "text" in keep else ("text",)
+    names = [c if c == "text" else f"_{i}" for i, c in enumerate(keep)]
+    rows = documents.select(*(F.col(c).alias(n) for c, n in zip(keep, names)), *drop)
     kinds = "".join(f"{n} {rows.schema[n].dataType.simpleString()}, " for n in names)
-    found = rows.mapInArrow(_predict(model), f"{kinds}lang_pred string, score double")
+    found = rows.mapInArrow(_predict(model, drop), f"{kinds}lang_pred string, score double")
     return found.select(*(F.col(n).alias(c) for c, n in zip(keep, names)), "lang_pred", "score")
 
 

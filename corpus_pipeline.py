@@ -33,8 +33,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no language, null or without a letter, and
     write the predicted language where none is given."""
-    names = [f"column_{i}" for i in range(len(docs.columns))]
-    columns = docs.select(*(F.col(c).alias(n) for c, n in zip(docs.columns, names)), "text")
+    names = [c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)]
+    columns = docs.select(*(F.col(c).alias(n) for c, n in zip(docs.columns, names)))
     found = identify_languages(columns, learn_languages(docs, vocabulary_file()), tuple(names)).where(F.col("lang_pred") != UNKNOWN)
     return found.select(*((F.coalesce(n, "lang_pred") if c == "lang" else F.col(n)).alias(c) for c, n in zip(docs.columns, names)))
 

@@ -199,6 +199,14 @@ def test_languages_are_learned_and_scored_in_the_same_case(spark):
     assert counts.seen["en"] < 3000 * 10 / 5
 
 
+def test_a_kept_text_goes_to_the_workers_once(spark, capsys):
+    texts = spark.createDataFrame([(0, "night light", "en")], "doc_id long, text string, lang string")
+    found = languages.identify_languages(texts, languages.learn_languages(texts, languages.vocabulary_file()), ("doc_id", "text"))
+    assert [(r.doc_id, r.text, r.lang_pred) for r in found.collect()] == [(0, "night light", "en")]
+    found.explain()
+    assert [line.count("text#") for line in capsys.readouterr().out.splitlines() if " AS _0#" in line] == [1]
+
+
 def test_keys_that_were_found_again_stay_known():
     memo = words.Memo(1, 1)
     common, rare = np.array([1], np.uint64), np.array([3], np.uint64)  # these share a slot
