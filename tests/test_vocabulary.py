@@ -94,6 +94,20 @@ def test_large_features_are_looked_up_without_sorting_rows(spark):
     assert all((r.userIndexed, r.cityIndexed) == (idx["user", r.user], idx["city", r.city]) for r in got)
 
 
+def test_rows_travel_with_packed_indices(spark):
+    cleaned = clean_impressions(dirty_frame(spark))
+    vocab = fit_vocabulary(cleaned)
+    sizes = vocabulary_k(vocab)
+    want = apply_vocabulary(cleaned, vocab, sizes, keep_source=True)
+    # Room for all but the largest features, whose lookups shuffle the rows.
+    found = apply_vocabulary(cleaned, vocab, sizes, keep_source=True, broadcast_limit=sum(sizes.values()) - 8, hot_values=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "__pack0" in plan and "__pack1" not in plan
+    names = want.columns
+    assert sorted(found.columns) == sorted(names)
+    assert found.select(names).orderBy("impid").collect() == want.orderBy("impid").collect()
+
+
 def test_unseen_and_null_get_k(spark):
     vocab = spark.createDataFrame([("os", "android", 5, 0), ("os", "ios", 3, 1)],
                                   "feature string, value string, n bigint, idx bigint")
