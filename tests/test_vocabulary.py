@@ -108,6 +108,17 @@ def test_rows_travel_with_packed_indices(spark):
     assert found.select(names).orderBy("impid").collect() == want.orderBy("impid").collect()
 
 
+def test_other_texts_travel_short_and_come_back(spark):
+    # Made-up ids.
+    ids = F.concat(F.substring(F.md5(F.col("id").cast("string")), 1, 8), F.lit("-0000-4444-8888-0123456789ab"))
+    rows = spark.range(300).select(ids.alias("impid"), F.concat(F.lit("u"), F.col("id") % 70).alias("user"))
+    vocab = fit_vocabulary(rows, ["user"])
+    found = apply_vocabulary(rows, vocab, {"user": 70}, ["user"], broadcast_limit=0, hot_values=5)
+    sent = [c for c in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "AS impid" in c]
+    assert len(sent) == 2 and "unhex(" in sent[1]
+    assert sorted(r.impid for r in found.collect()) == sorted(r.impid for r in rows.collect())
+
+
 def test_unseen_and_null_get_k(spark):
     vocab = spark.createDataFrame([("os", "android", 5, 0), ("os", "ios", 3, 1)],
                                   "feature string, value string, n bigint, idx bigint")
