@@ -2,18 +2,19 @@
 
 Each event enters the sums once with its time and leaves them again when the window has
 passed it, so the past of a moment is one running sum over the moments and events of its
-key. The rows travel to that sum themselves, in one shuffle a key column: nothing is
-joined back to them. One shared device id holds a tenth of an impression log. The few
+key. The rows travel to that sum themselves, in one shuffle a key column and once each:
+nothing is joined back to them, and an event's leaving is added where it arrives. One shared device id holds a tenth of an impression log. The few
 such busy keys are summed by day and moved up by the sums of their earlier days, so they
 span as many tasks as their events span days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow import preset
+from clickflow.functions.text import full_text, short_text
 from clickflow.functions.time import SECONDS_PER_DAY
 from clickflow.operators.sketches import heavy_hitters
 from clickflow.session import materialize, small_side
@@ -44,23 +45,39 @@ def past_counts(events: DataFrame, moments: DataFrame, key: str, time: str = "ti
     known = k.isNotNull() & t.isNotNull()
     nothing, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
     click = F.coalesce(F.col(label).cast("bigint"), nothing)
-    enters = F.struct(t.alias(time), one.alias("__n"), click.alias("__c"))
-    leaves = F.struct(F.try_add(t, F.lit(window)).alias(time), (-one).alias("__n"), (-click).alias("__c"))
-    changes = events.where(known).select(key, F.inline(F.array(leaves) if own else F.array(enters, leaves)))
+    texts = [c for c, kind in moments.dtypes if kind == "string"]
     # Fixed here, since a second run of the estimate could tell other keys busy.
     busy = [(r["value"], True) for r in heavy_hitters(events, key, busy_share).select("value").collect()]
     busy = F.broadcast(events.sparkSession.createDataFrame(busy, f"`{key}` string, __busy boolean"))
+    is_busy = F.coalesce("__busy", F.lit(False))
+
+    def with_leaving(rows: DataFrame, which: Column) -> DataFrame:
+        """The rows, and the events ``which`` once more where the window has passed them."""
+        leaves = which & (F.col("__n") == 1) & F.try_add(t, F.lit(window)).isNotNull()
+        rows = rows.withColumn("__left", F.explode(
+            F.when(leaves, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+        left = F.col("__left")
+        changed = {c: F.when(~left, F.col(c)) for c in rows.columns if c not in (key, "__busy", "__block", "__left")}
+        changed |= {time: F.when(left, F.try_add(t, F.lit(window))).otherwise(t)}
+        changed |= {c: F.when(left, -F.col(c)).otherwise(F.col(c)) for c in ("__n", "__c")}
+        return rows.withColumns(changed).drop("__left")
 
     def steps(rows: DataFrame) -> DataFrame:
-        asked = rows.withColumns({
+        """Moments and events, once each. Only the events of busy keys, which may leave on
+        another task than they enter, are there twice."""
+        both = rows.withColumns({
             "__asked": F.lit(True),
             "__n": F.when(known, one).otherwise(nothing) if own else nothing,
             "__c": F.when(known, click).otherwise(nothing) if own else nothing,
         })
-        both = asked.unionByName(changes.where(t.isNotNull()), allowMissingColumns=True).join(busy, key, "left")
+        if not own:
+            both = both.unionByName(events.where(known).select(key, time, one.alias("__n"), click.alias("__c")),
+                                    allowMissingColumns=True)
+        both = with_leaving(both.join(busy, key, "left"), is_busy)
         # Rows without a key spread by their time.
-        return both.withColumn("__block", F.when(k.isNull(), t).when(
-            F.col("__busy"), F.floor(t / SECONDS_PER_DAY)).otherwise(nothing))
+        both = both.withColumn("__block", F.when(k.isNull(), t).when(
+            is_busy, F.floor(t / SECONDS_PER_DAY)).otherwise(nothing))
+        return both.withColumns({c: short_text(c) for c in texts if c in both.columns})
 
     days = steps(moments if times is None else times).where(F.col("__busy") & t.isNotNull()).groupBy(key, "__block").agg(
         F.sum("__n").alias("__n"), F.sum("__c").alias("__c"))
@@ -71,12 +88,13 @@ def past_counts(events: DataFrame, moments: DataFrame, key: str, time: str = "ti
     # Up to and including the row's second, less that second.
     until = Window.partitionBy(key, "__block").orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     second = Window.partitionBy(key, "__block", time)
-    sums = steps(moments).repartition(key, "__block").withColumns({f"__{x}_until": F.sum(f"__{x}").over(until) for x in "nc"})
+    sums = with_leaving(steps(moments).repartition(key, "__block"), ~is_busy)
+    sums = sums.withColumns({f"__{x}_until": F.sum(f"__{x}").over(until) for x in "nc"})
     sums = sums.withColumns({f"__{x}_second": F.sum(f"__{x}").over(second) for x in "nc"})
     sums = sums.where("__asked").join(days, [key, "__block"], "left")
     past = {x: F.when(known, F.col(f"__{x}_until") - F.col(f"__{x}_second") + F.coalesce(f"__{x}_days", nothing))
             for x in "nc"}
-    return sums.select(*moments.columns, past["n"].alias("impressions"), past["c"].alias("clicks"))
+    return sums.select(*(full_text(c).alias(c) if c in texts else c for c in moments.columns), past["n"].alias("impressions"), past["c"].alias("clicks"))
 
 
 def add_click_history(rows: DataFrame, events: DataFrame | None = None, keys: list[str] = HISTORY_KEYS,

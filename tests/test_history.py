@@ -93,3 +93,9 @@ def test_requests_scored_with_history(spark, sf0001):
 def test_features_shuffle_the_log_once_a_key(spark, sf0001):
     plan = history.click_history_features(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_each_event_is_shuffled_once(spark, sf0001):
+    # Events of keys that are not busy leave the window where they arrived.
+    plan = history.click_history_features(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Union" not in plan
