@@ -10,8 +10,8 @@ from clickflow.plans.training import trained
 
 
 def _holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """Scored holdout rows of the folder's click model."""
-    return trained(spark, folder).holdout().select("impid", "label", "probability", "prediction")
+    """Stored scores of the holdout rows of the folder's click model."""
+    return trained(spark, folder).scores
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +51,7 @@ def calibration_by_bin(spark: SparkSession, folder: str) -> DataFrame:
 
 def lift_by_score_decile(spark: SparkSession, folder: str) -> DataFrame:
     """Click rate, lift and cumulative recall per holdout score decile."""
-    return ev.lift_by_decile(_holdout(spark, folder))
+    return ev.lift_by_decile(trained(spark, folder).holdout().select("impid", "label", "probability"))
 
 
 def precision_recall_by_threshold(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,7 +75,7 @@ def train_with_click_history(spark: SparkSession, folder: str) -> DataFrame:
     for each its number of inputs and its ROC area and log loss on the same holdout."""
     scores = []
     for name, result in (("plain", trained(spark, folder)), ("history", trained_with_history(spark, folder))):
-        scored = result.scores()
+        scored = result.scores
         loss = ev.log_loss(scored).first()
         scores.append((name, len(result.model.coefficients), loss["rows"], ev.roc_auc(scored).first()["auc"], loss["log_loss"]))
     return spark.createDataFrame(scores, "model string, n_features bigint, n_test bigint, auc double, log_loss double")

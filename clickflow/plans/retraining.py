@@ -56,7 +56,7 @@ def retrain(impressions: DataFrame, registry: ModelRegistry, current_end: date =
     for name, end in (("current", current_end), ("candidate", candidate_end)):
         result = train_on(rows, seconds < day_start(end), seconds >= day_start(candidate_end))
         registry.save(f"{name}-{end}", result.model)
-        scored = result.scores()
+        scored = result.scores
         scores.append((name, result.counts["n_train"], result.counts["n_test"], ev.roc_auc(scored).first()["auc"],
                        ev.log_loss(scored).first()["log_loss"], f"{name}-{end}"))
     rows.unpersist()
