@@ -10,7 +10,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import CountVectorizerModel, VectorSlicer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,20 +128,18 @@ def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout ROC area and log loss of the click model ('none') and of one refitted
     without each of its inputs.
 
-    Rows are indexed and assembled once; each fit takes its slice of the cached
-    vectors. All models then score the holdout in one pass.
+    Rows are indexed once and stored; each fit reads the inputs it has. A stored table has
+    few parts for its size, and each part reports to the driver in every solver step. All
+    models then score the holdout in one pass.
     """
     result = trained(spark, folder)
     model, inputs = result.model, result.model.inputs()
-    assembled = assemble_features(model.index(_weighted(result), keep_source=False), inputs).select(
-        "features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+    indexed = materialize(model.index(_weighted(result), keep_source=False).select(*inputs, "label", "weight"), "indexed")
     scores = {"none": model.probability()}
     for removed, term in enumerate(preset.MODEL_TERMS):
-        left = [i for i in range(len(inputs)) if i != removed]
-        slices = VectorSlicer(inputCol="features", outputCol="slice", indices=left).transform(assembled)
-        fitted = classifier_settings().fit(slices.select(F.col("slice").alias("features"), "label", "weight"))
-        scores[term] = probability(margin(fitted.intercept, fitted.coefficients.toArray().tolist(), [inputs[i] for i in left]))
-    assembled.unpersist()
+        left = [name for i, name in enumerate(inputs) if i != removed]
+        fitted = classifier_settings().fit(assemble_features(indexed, left).select("features", "label", "weight"))
+        scores[term] = probability(margin(fitted.intercept, fitted.coefficients.toArray().tolist(), left))
     holdout = _scored_by_all(result, scores, "removed")
     return ev.roc_auc(holdout, by=["removed"]).join(ev.log_loss(holdout, by=["removed"]), "removed").select(
         "removed", "auc", "log_loss")
