@@ -62,6 +62,15 @@ def test_distributed_position_matches_sequential(spark):
     assert got == want
 
 
+def test_random_tie_breaker_is_not_stored(spark, monkeypatch):
+    from clickflow.operators import ranking
+    stored, materialize = [], ranking.materialize
+    monkeypatch.setattr(ranking, "materialize", lambda df, *name: stored.append(df.columns) or materialize(df, *name))
+    pos = ranking.position_in_group(spark.range(50).select((F.col("id") % 3).alias("k")), [], [F.col("k")], "pos", spread_ties=True)
+    assert sorted(r["pos"] for r in pos.collect()) == list(range(50))
+    assert stored == [["k", "__row"]]
+
+
 def test_one_hot_key_spreads_and_positions_stay_exact(spark):
     # A third of the rows share one sort key; positions must still be 0..N-1.
     df = spark.range(6000).select((F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))).alias("k"))
