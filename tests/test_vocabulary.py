@@ -124,7 +124,8 @@ def test_other_texts_travel_short_and_come_back(spark):
     vocab = fit_vocabulary(rows, ["user"])
     found = apply_vocabulary(rows, vocab, {"user": 70}, ["user"], broadcast_limit=0, hot_values=5)
     sent = [c for c in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "AS impid" in c]
-    assert len(sent) == 2 and "unhex(" in sent[1]
+    # Written out again, made short, and made up above.
+    assert ["unhex(" in line for line in sent] == [False, True, False]
     assert sorted(r.impid for r in found.collect()) == sorted(r.impid for r in rows.collect())
 
 
